@@ -27,7 +27,7 @@ from cartrec.sources import outputs
 RELAXED_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "FAILFAST"}
 
 # A stored line: the id field inserted right after the opening brace.
-_STORED_LINE = r'^\{"_id":"([0-9a-fA-F]*)",?(.*)$'
+_STORED_LINE = r'^\{"_id":"([0-9a-fA-F]*)"(,?)(.*)$'
 
 
 @dataclass
@@ -119,16 +119,19 @@ def import_collections(table: DataFrame, store: DocumentStore) -> None:
 
 
 def _line_expr(docs: DataFrame) -> F.Column:
+    """The stored line of each document: its text with ``"_id":"<id>"``
+    inserted after the opening brace (and a comma unless the document is
+    empty).  Everything else in the text is kept byte for byte."""
+    doc = F.col("doc")
     doc_id = F.col("doc_id") if "doc_id" in docs.columns else new_doc_ids()
-    body = F.regexp_extract(F.col("doc"), r"^\{\s*(.*)$", 1)
-    empty = F.regexp_like(F.col("doc"), F.lit(r"^\{\s*\}$"))
-    not_object = ~F.regexp_like(F.col("doc"), F.lit(r"^\{"))
+    rest = F.substring(doc, 2, 1 << 30)
+    empty = F.regexp_like(doc, F.lit(r"^\{\s*\}$"))
+    bad = doc.isNull() | ~F.regexp_like(doc, F.lit(r"^\{")) | F.regexp_like(doc, F.lit("[\\r\\n]"))
     prefix = F.concat(F.lit('{"_id":"'), doc_id, F.lit('"'))
-    return (
-        F.when(not_object | F.col("doc").isNull(), F.raise_error(F.lit("a document must be a JSON object")))
-        .otherwise(F.when(empty, F.concat(prefix, F.lit("}"))).otherwise(F.concat(prefix, F.lit(","), body)))
-        .alias("value")
+    line = F.when(bad, F.raise_error(F.lit("a stored document must be one line of JSON object text"))).otherwise(
+        F.when(empty, F.concat(prefix, rest)).otherwise(F.concat(prefix, F.lit(","), rest))
     )
+    return line.alias("value")
 
 
 def read_collection(spark: SparkSession, store: DocumentStore, name: str | None = None, **options: str) -> DataFrame:
@@ -138,10 +141,9 @@ def read_collection(spark: SparkSession, store: DocumentStore, name: str | None
     text_opts = {k: v for k, v in opts.items() if k in ("lineSep", "wholetext")}
     raw = spark.read.options(**text_opts).text(store.path(name))
     m = F.regexp_extract
-    body = m("value", _STORED_LINE, 2)
     return raw.select(
         m("value", _STORED_LINE, 1).alias("doc_id"),
-        F.when(body == "}", F.lit("{}")).otherwise(F.concat(F.lit("{"), body)).alias("doc"),
+        F.concat(F.lit("{"), m("value", _STORED_LINE, 3)).alias("doc"),
     )
 
 
