@@ -1,0 +1,22 @@
+"""DuckDB SQL stating what the streaming jobs hold once the whole input has
+streamed."""
+
+from cartrec.plans import sql_parts as q
+
+# Facts of every receipt day present in the clicks, each day joined to its
+# own snapshots.
+STREAMING_CART_FACTS_SQL = f"""
+SELECT c.browser_uniq_id, c.user_log_acct, p.product_skn, p.brand_id, p.sort_three AS small_sort_id,
+       p.gender, c.time_stamp_click, c.date_id
+FROM ({q.COLLAPSED}) c
+JOIN skc_snapshots v ON c.product_skc = v.product_skc AND c.date_id = v.date_id
+JOIN product_snapshots p ON v.product_skn = p.product_skn AND v.date_id = p.date_id
+"""
+
+# Add-to-cart clicks whose variant or time cannot be read, with the reason.
+STREAMING_CLICK_QUARANTINE_SQL = f"""
+SELECT *, CASE WHEN {q.CLICK_SKC} IS NULL AND ({q.CLICK_TIME}) IS NULL THEN 'both'
+               WHEN {q.CLICK_SKC} IS NULL THEN 'variant' ELSE 'time' END AS reason
+FROM mobile_clicks
+WHERE oper_id = {q.CART_CODE} AND ({q.CLICK_SKC} IS NULL OR ({q.CLICK_TIME}) IS NULL)
+"""
