@@ -32,6 +32,7 @@ from cartrec.sources.tables import (
     create_fact_table,
     overwrite_partition,
     read_table,
+    register_partitions,
     replace_days,
     run_sql,
 )
@@ -344,6 +345,16 @@ def fact_day_copy_job(
     return spark.table(target).where(F.col("date_id") == target_day)
 
 
+def register_fact_table(spark: SparkSession, location: str, name: str | None = None) -> str:
+    """Declare the fact table as a tab-separated text table partitioned by
+    ``date_id`` over existing day folders at ``location`` (nothing happens
+    if it is already declared) and register every day folder, so all stored
+    days are readable.  Returns the table name."""
+    name = create_fact_table(spark, location, name, fmt="text")
+    register_partitions(spark, name)
+    return name
+
+
 TABLE_SCAN_SQL = f"SELECT {q.FACT_COLUMNS} FROM cart_fact_history"
 
 
