@@ -44,12 +44,22 @@ def filter_day(clicks: DataFrame, date_id: int) -> DataFrame:
 
 
 def filter_days(clicks: DataFrame, days: Iterable[int]) -> DataFrame:
-    """Clicks of any of the given receipt days."""
-    cond = None
-    for d in sorted({int(x) for x in days}):
-        c = receipt_day_filter(d)
-        cond = c if cond is None else cond | c
-    return clicks if cond is None else clicks.where(cond)
+    """Clicks of any of the given receipt days.
+
+    A few days are tested one by one with pushable comparisons; many days
+    are tested with one set lookup on the day key, next to a pushable year
+    test (on a log stored by day both act as partition filters).
+    """
+    days = sorted({int(x) for x in days})
+    if not days:
+        return clicks.where(F.lit(False))
+    if len(days) <= 2:
+        cond = receipt_day_filter(days[0])
+        for d in days[1:]:
+            cond = cond | receipt_day_filter(d)
+        return clicks.where(cond)
+    years = sorted({str(d)[:4] for d in days})
+    return clicks.where(F.col("year").isin(years) & click_date_id().isin(days))
 
 
 def filter_event(clicks: DataFrame, oper_id: str = CART_ADD_CODE) -> DataFrame:

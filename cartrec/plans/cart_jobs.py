@@ -152,9 +152,10 @@ def completed_days(spark: SparkSession, ledger: str) -> set[int]:
     return {int(r.date_id) for r in rows}
 
 
-def record_day(spark: SparkSession, ledger: str, date_id: int) -> None:
-    """Mark ``date_id`` complete; written after the day's partition."""
-    spark.createDataFrame([(int(date_id),)], "date_id bigint").coalesce(1).write.mode("append").parquet(ledger)
+def record_days(spark: SparkSession, ledger: str, days: list[int]) -> None:
+    """Mark ``days`` complete; written only after their partitions."""
+    rows = [(int(d),) for d in days]
+    spark.createDataFrame(rows, "date_id bigint").coalesce(1).write.mode("append").parquet(ledger)
 
 
 def resume_backfill(
@@ -169,8 +170,8 @@ def resume_backfill(
     event_code: str = CART_ADD_CODE,
 ) -> list[int]:
     """One run of a restartable backfill: rebuild the days of ``days`` not
-    yet in the ledger (at most ``max_days`` of them), replacing each day's
-    partition whole before recording it.  A day left half-written by a
+    yet in the ledger (at most ``max_days`` of them), replace their
+    partitions whole, then record them.  A day left half-written by a
     stopped run is not in the ledger, so it is rewritten completely.
     Returns the days done by this run."""
     done = completed_days(spark, ledger)
@@ -179,13 +180,8 @@ def resume_backfill(
         todo = todo[:max_days]
     if not todo:
         return []
-    staging = new_work_dir(spark, "staged_facts")
-    rebuilt = cart_facts_all_days(clicks, variants, products, event_code, todo)
-    rebuilt.write.mode("errorifexists").partitionBy("date_id").parquet(staging)
-    staged = spark.read.parquet(staging)
-    for d in todo:
-        overwrite_partition(spark, staged.where(F.col("date_id") == d), table, d)
-        record_day(spark, ledger, d)
+    rebuild_days(spark, table, clicks, variants, products, todo, event_code)
+    record_days(spark, ledger, todo)
     return todo
 
 

@@ -128,6 +128,12 @@ def append_partitions(spark: SparkSession, df: DataFrame, table: str, partition_
     df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(table)
 
 
+def table_layout(spark: SparkSession, table: str) -> tuple[str, str]:
+    """(provider, location) of a catalogue table."""
+    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return info.get("Provider", "").lower(), info.get("Location", "")
+
+
 def replace_days(
     spark: SparkSession,
     df: DataFrame,
@@ -138,15 +144,32 @@ def replace_days(
 ) -> None:
     """Replace every day in ``days`` with the rows of ``df`` for that day.
 
-    ``df`` is computed once, in one job, and stored at ``staging`` partitioned
-    by day; each day is then overwritten from its own staged folder.  Days of
-    ``days`` without rows end up empty, and days outside ``days`` are left
-    alone.
+    ``df`` is computed once and stored at ``staging`` partitioned by day,
+    which also cuts its lineage.  For a Parquet table all days with rows are
+    then replaced in one job by a dynamic partition overwrite of the table's
+    folder; days of ``days`` without rows are emptied on their own, and days
+    outside ``days`` are never touched.
     """
     days = sorted({int(d) for d in days})
     df.where(F.col(partition_col).isin(days)).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
-    for d in days:
+    present = {int(r[0]) for r in staged.select(partition_col).distinct().collect()}
+    provider, location = table_layout(spark, table)
+    if provider == "parquet" and location:
+        target = spark.table(table).schema
+        rows = staged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(location)
+        )
+        register_partitions(spark, table)
+        spark.catalog.refreshTable(table)
+        empty_days = [d for d in days if d not in present]
+    else:
+        empty_days = days
+    for d in empty_days:
         overwrite_partition(spark, staged.where(F.col(partition_col) == d), table, d, partition_col)
 
 
