@@ -1,9 +1,12 @@
-"""Approximate distinct counts and heavy hitters.
+"""Distinct-count estimates and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each group
-keeps a fixed-size sketch that Spark merges map-side, so memory per group
-does not grow with the number of devices, and a device that holds a large
-share of the log costs no more than any other.
+A HyperLogLog++ sketch (``approx_count_distinct``) has a fixed size per
+group, about 13 KB at a 1% relative error, and every map task ships one per
+group it saw.  That pays off for few groups with many rows each (devices per
+day).  For many small groups (devices per product) the sketches outweigh
+the rows, so those counts are exact: Spark first deduplicates (group, value)
+pairs map-side and shuffles them on the full pair, which also spreads a hot
+group over many tasks.
 """
 
 from __future__ import annotations
@@ -28,11 +31,15 @@ def approx_daily_cart_devices(clicks: DataFrame, oper_id: str = CART_ADD_CODE, r
     )
 
 
-def approx_product_reach(facts: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct devices and accounts per product over all facts."""
+def approx_product_reach(facts: DataFrame) -> DataFrame:
+    """Distinct devices and accounts per product over all facts.
+
+    Products are many and each holds few rows per task, so the counts are
+    exact (see the module notes): cheaper than per-product sketches here and
+    within any error bound."""
     return facts.groupBy("product_skn").agg(
-        F.approx_count_distinct("browser_uniq_id", rsd).alias("devices"),
-        F.approx_count_distinct("user_log_acct", rsd).alias("accounts"),
+        F.countDistinct("browser_uniq_id").alias("devices"),
+        F.countDistinct("user_log_acct").alias("accounts"),
     )
 
 

@@ -190,7 +190,7 @@ def cart_facts_resume_job(
     data_dir: str,
     first_day: int = LOG_FIRST_DAY,
     last_day: int = LOG_LAST_DAY,
-    days_per_run: int = 8,
+    days_per_run: int = 10,
 ) -> DataFrame:
     """A backfill run in several restarts of at most ``days_per_run`` days
     each, until the ledger holds every day; returns the final table, which

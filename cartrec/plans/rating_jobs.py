@@ -62,9 +62,8 @@ def rating_pair_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Kept in memory for the passes ALS makes over its input; lost blocks
-    # are recomputed from the lines.
-    return ratings(spark, data_dir).persist()
+    # ALS caches its own rating blocks, so the parsed lines are not kept.
+    return ratings(spark, data_dir)
 
 
 def als_explicit_fit_job(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 2, blocks: int = 4, seed: int = 42) -> DataFrame:
