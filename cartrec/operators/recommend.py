@@ -122,6 +122,38 @@ def mean_squared_error(scored: DataFrame) -> DataFrame:
     return scored.agg(F.avg(err * err).alias("mse"))
 
 
+def pair_stats(ratings: DataFrame) -> DataFrame:
+    """Per (user, item): number of lines, sum of ratings and sum of squared
+    ratings; combined map-side, so repeated pairs cost nothing extra."""
+    r = F.col("rating")
+    return ratings.groupBy("user", "item").agg(
+        F.count("*").alias("n"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2")
+    )
+
+
+def training_error(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean squared error over all rating lines, each line counted once and
+    each distinct pair scored once: per pair, the sum of (r - p)^2 over its
+    lines is s2 - 2 p s1 + n p^2."""
+    stats = pair_stats(ratings)
+    scored = score_pairs(user_factors, item_factors, stats.select("user", "item"))
+    joined = stats.join(scored, ["user", "item"])
+    p = F.col("prediction")
+    sq = F.col("s2") - 2 * p * F.col("s1") + F.col("n") * p * p
+    return joined.agg((F.sum(sq) / F.sum("n")).alias("mse"))
+
+
+def score_lines(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """Each rating line with the dot product of its user and item vectors;
+    lines with an unknown id drop out."""
+    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
+    items = item_factors.select(F.col("id").alias("item"), F.col("features").alias("vf"))
+    joined = join_dimension(
+        join_dimension(ratings, users, ["user"], max_rows=FACTOR_BROADCAST_ROWS), items, ["item"], max_rows=FACTOR_BROADCAST_ROWS
+    )
+    return joined.select("user", "item", "rating", dot("uf", "vf").alias("prediction"))
+
+
 def _ranked(recs: DataFrame, n: int) -> DataFrame:
     flat = recs.select("user", F.explode("recommendations").alias("r")).select(
         "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")

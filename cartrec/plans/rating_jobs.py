@@ -87,7 +87,7 @@ def explicit_als_train_evaluate_job(spark: SparkSession, data_dir: str, model_pa
     model = rec.als_explicit(train)
     model_path = model_path or new_work_dir(spark, "als_explicit_model")
     saved = rec.model_round_trip(model, model_path)
-    return rec.mean_squared_error(rec.join_predictions(train, rec.model_scores(saved, train)))
+    return rec.training_error(saved.userFactors, saved.itemFactors, train)
 
 
 def rating_pair_scores_job(spark: SparkSession, data_dir: str, extra_pairs: DataFrame | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def observed_predicted_pairs_job(spark: SparkSession, data_dir: str) -> DataFram
     """Each rating line with its pair's prediction."""
     train = _training_ratings(spark, data_dir)
     model = rec.als_explicit(train)
-    paired = rec.join_predictions(train, rec.model_scores(model, train))
+    paired = rec.score_lines(train, model.userFactors, model.itemFactors)
     return paired.withColumn("prediction", F.col("prediction").cast("float"))
 
 
@@ -115,14 +115,15 @@ def als_rank_sweep_job(
 ) -> DataFrame:
     """Training error of explicit models over a grid of ranks and
     regularisation values."""
-    train = _training_ratings(spark, data_dir)
-    rows = None
-    for rank, reg, model in rec.als_grid(train, list(ranks), list(regs)):
-        mse = rec.mean_squared_error(rec.join_predictions(train, rec.model_scores(model, train))).select(
-            F.lit(rank).alias("rank"), F.lit(float(reg)).alias("reg"), "mse"
-        )
-        rows = mse if rows is None else rows.unionByName(mse)
-    return rows
+    train = _training_ratings(spark, data_dir).persist()
+    try:
+        results = [
+            (rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train).first().mse)
+            for rank, reg, model in rec.als_grid(train, list(ranks), list(regs))
+        ]
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(results, "rank int, reg double, mse double")
 
 
 def factor_tables_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
