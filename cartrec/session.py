@@ -2,8 +2,9 @@
 
 Jobs that store tables, exports, models or streaming progress write below one
 shared folder: the session setting ``cartrec.work.dir`` if present, otherwise
-the cluster's ``spark.checkpoint.dir``.  Every run takes a fresh sub-folder so
-that concurrent runs never collide and nothing is ever deleted.
+the cluster's ``spark.checkpoint.dir``, otherwise the catalogue's warehouse
+folder.  Every run takes a fresh sub-folder so that concurrent runs never
+collide and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -21,14 +22,12 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder below which jobs write; raises if none is set."""
+    """The shared folder below which jobs write."""
     root = spark.conf.get(WORK_DIR_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"set {WORK_DIR_SETTING} or spark.checkpoint.dir to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/cartrec-work"
     return root.rstrip("/")
 
 

@@ -177,6 +177,11 @@ def match_documents(
     return typed.where(F.col(field) > gt).select("doc_id", F.col(field).alias("value"))
 
 
+def count_rows(df: DataFrame) -> DataFrame:
+    """The number of documents of a whole or filtered collection, as ``n``."""
+    return df.agg(F.count("*").alias("n"))
+
+
 def count_documents(spark: SparkSession, store: DocumentStore) -> DataFrame:
     """Documents per collection of the store."""
     return spark.read.text(store.root).groupBy("collection").agg(F.count("*").alias("docs"))
