@@ -210,23 +210,21 @@ def cart_join_losses(collapsed: DataFrame, variants: DataFrame, products: DataFr
     variant snapshot, else ``no_product`` when none of its products is in
     that day's product snapshot.
 
-    Uses semi and anti joins on distinct snapshot keys, so repeated snapshot
-    keys never multiply the groups.
+    One pass over the events: two left joins on distinct snapshot keys (so
+    repeated snapshot keys never multiply the groups) flag each group, and
+    the groups without a resolvable product are kept.
     """
-    skc_keys = variants.select("product_skc", "date_id").distinct()
-    skc_to_skn = variants.select("product_skc", "date_id", "product_skn").distinct()
+    keys = ["product_skc", "date_id"]
+    known = variants.select(*keys).distinct().withColumn("has_variant", F.lit(True))
     skn_keys = products.select("product_skn", "date_id").distinct()
     resolvable = (
-        join_dimension(skc_to_skn, skn_keys, ["product_skn", "date_id"], "left_semi")
-        .select("product_skc", "date_id")
+        join_dimension(variants.select(*keys, "product_skn").distinct(), skn_keys, ["product_skn", "date_id"], "left_semi")
+        .select(*keys)
         .distinct()
+        .withColumn("has_product", F.lit(True))
     )
-    no_variant = join_dimension(collapsed, skc_keys, ["product_skc", "date_id"], "left_anti").withColumn(
-        "reason", F.lit("no_variant")
+    flagged = join_dimension(join_dimension(collapsed, known, keys, "left"), resolvable, keys, "left")
+    reason = F.when(F.col("has_variant").isNull(), F.lit("no_variant")).otherwise(F.lit("no_product"))
+    return flagged.where(F.col("has_product").isNull()).select(
+        "browser_uniq_id", "product_skc", "date_id", reason.alias("reason")
     )
-    known = join_dimension(collapsed, skc_keys, ["product_skc", "date_id"], "left_semi")
-    no_product = join_dimension(known, resolvable, ["product_skc", "date_id"], "left_anti").withColumn(
-        "reason", F.lit("no_product")
-    )
-    cols = ["browser_uniq_id", "product_skc", "date_id", "reason"]
-    return no_variant.select(cols).unionByName(no_product.select(cols))

@@ -14,6 +14,8 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +72,25 @@ def als_implicit(
 
 
 def als_grid(
-    ratings: DataFrame, ranks: list[int], regs: list[float], iterations: int = 2, blocks: int = 4, seed: int = 42
+    ratings: DataFrame,
+    ranks: list[int],
+    regs: list[float],
+    iterations: int = 2,
+    blocks: int = 4,
+    seed: int = 42,
+    parallelism: int = 2,
 ) -> list[tuple[int, float, ALSModel]]:
-    """Explicit models for every (rank, regularisation) pair."""
-    als = _als(ranks[0], iterations, regs[0], False, 1.0, blocks, seed)
+    """Explicit models for every (rank, regularisation) pair, up to
+    ``parallelism`` of them trained at once so small fits share the
+    cluster."""
     grid = [(r, g) for r in ranks for g in regs]
-    maps = [{als.rank: r, als.regParam: g} for r, g in grid]
-    models = als.fit(ratings, maps)
+
+    def fit(setting: tuple[int, float]) -> ALSModel:
+        rank, reg = setting
+        return _als(rank, iterations, reg, False, 1.0, blocks, seed).fit(ratings)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(fit, grid))
     return [(r, g, m) for (r, g), m in zip(grid, models)]
 
 
@@ -98,11 +112,8 @@ def dot(a: Column | str, b: Column | str) -> Column:
 def score_pairs(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame) -> DataFrame:
     """``prediction`` (double) for each distinct (user, item) pair whose user
     and item both have vectors; other pairs drop out."""
-    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
-    items = item_factors.select(F.col("id").alias("item"), F.col("features").alias("vf"))
     distinct = pairs.select("user", "item").distinct()
-    scored = join_dimension(join_dimension(distinct, users, ["user"], max_rows=FACTOR_BROADCAST_ROWS), items, ["item"], max_rows=FACTOR_BROADCAST_ROWS)
-    return scored.select("user", "item", dot("uf", "vf").alias("prediction"))
+    return _with_factors(distinct, user_factors, item_factors).select("user", "item", dot("uf", "vf").alias("prediction"))
 
 
 def model_scores(model: ALSModel, pairs: DataFrame) -> DataFrame:
@@ -131,26 +142,27 @@ def pair_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _with_factors(df: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
+    items = item_factors.select(F.col("id").alias("item"), F.col("features").alias("vf"))
+    with_users = join_dimension(df, users, ["user"], max_rows=FACTOR_BROADCAST_ROWS)
+    return join_dimension(with_users, items, ["item"], max_rows=FACTOR_BROADCAST_ROWS)
+
+
 def training_error(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean squared error over all rating lines, each line counted once and
     each distinct pair scored once: per pair, the sum of (r - p)^2 over its
     lines is s2 - 2 p s1 + n p^2."""
-    stats = pair_stats(ratings)
-    scored = score_pairs(user_factors, item_factors, stats.select("user", "item"))
-    joined = stats.join(scored, ["user", "item"])
-    p = F.col("prediction")
+    scored = _with_factors(pair_stats(ratings), user_factors, item_factors).withColumn("p", dot("uf", "vf"))
+    p = F.col("p")
     sq = F.col("s2") - 2 * p * F.col("s1") + F.col("n") * p * p
-    return joined.agg((F.sum(sq) / F.sum("n")).alias("mse"))
+    return scored.agg((F.sum(sq) / F.sum("n")).alias("mse"))
 
 
 def score_lines(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Each rating line with the dot product of its user and item vectors;
     lines with an unknown id drop out."""
-    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
-    items = item_factors.select(F.col("id").alias("item"), F.col("features").alias("vf"))
-    joined = join_dimension(
-        join_dimension(ratings, users, ["user"], max_rows=FACTOR_BROADCAST_ROWS), items, ["item"], max_rows=FACTOR_BROADCAST_ROWS
-    )
+    joined = _with_factors(ratings, user_factors, item_factors)
     return joined.select("user", "item", "rating", dot("uf", "vf").alias("prediction"))
 
 

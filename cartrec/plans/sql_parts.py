@@ -1,5 +1,5 @@
 """DuckDB SQL expressions that restate the column functions, for the
-reference queries of the jobs.  DuckDB differs from Spark on bad JSON
+expected-result queries of the jobs.  DuckDB differs from Spark on bad JSON
 (raises), on fractional text cast to integers (rounds) and on NULL in
 ``concat`` (skips), so each expression guards those cases."""
 

@@ -33,7 +33,7 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
-# Options of the tab-separated text layout of the original Hive tables:
+# Options of the Hive-style tab-separated text layout:
 # tab between fields, \N for NULL, no quoting, whitespace kept.
 TEXT_TABLE_OPTIONS = {
     "sep": "\t",
@@ -77,7 +77,7 @@ def create_partitioned_table(
     """Declare a table partitioned by ``partition_by`` over ``location``;
     nothing happens if it already exists.
 
-    ``fmt="text"`` gives the tab-separated layout of the original Hive tables
+    ``fmt="text"`` gives the Hive-style tab-separated text layout
     (an empty string reads back as NULL there); Parquet keeps every value.
     Day folders already under ``location`` become readable after
     :func:`register_partitions`.
