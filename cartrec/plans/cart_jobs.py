@@ -30,6 +30,7 @@ from cartrec.sources.tables import (
     append_partitions,
     copy_partition,
     create_fact_table,
+    create_own_fact_table,
     overwrite_partition,
     read_table,
     register_partitions,
@@ -65,7 +66,7 @@ def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_table_from_history(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
     """Declare a new fact table and load the stored history into it."""
-    table = create_fact_table(spark, new_work_dir(spark, "cart_facts"), fmt=fmt)
+    table = create_own_fact_table(spark, new_work_dir(spark, "cart_facts"), fmt=fmt)
     append_partitions(spark, fact_history(spark, data_dir), table)
     return table
 

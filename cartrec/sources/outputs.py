@@ -6,11 +6,22 @@ the same run; a folder that came from elsewhere is never deleted.
 
 from __future__ import annotations
 
+import re
+
 _OWNED: set[str] = set()
 
+# A URI scheme with its authority (``hdfs://host:8020``), or a bare
+# ``file:`` prefix.
+_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
+
 
 def _norm(path: str) -> str:
-    return path.rstrip("/")
+    """The path part of a location, so qualified and plain forms compare
+    equal; work paths end in a random suffix, so this cannot confuse two
+    folders."""
+    p = _SCHEME.sub("", path)
+    p = re.sub("/+", "/", p)
+    return p.rstrip("/")
 
 
 def claim(path: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartrec.session import unique_name
+from cartrec.sources import outputs
 
 # Columns and types of the add-to-cart fact table; ``date_id`` is the
 # partition column and comes last.
@@ -145,17 +146,18 @@ def replace_days(
     """Replace every day in ``days`` with the rows of ``df`` for that day.
 
     ``df`` is computed once and stored at ``staging`` partitioned by day,
-    which also cuts its lineage.  For a Parquet table all days with rows are
-    then replaced in one job by a dynamic partition overwrite of the table's
-    folder; days of ``days`` without rows are emptied on their own, and days
-    outside ``days`` are never touched.
+    which also cuts its lineage.  For a Parquet table whose folder this
+    process created, all days with rows are then replaced in one job by a
+    dynamic partition overwrite of that folder; other tables get one
+    ``INSERT OVERWRITE`` per day.  Days of ``days`` without rows end up
+    empty, and days outside ``days`` are never touched.
     """
     days = sorted({int(d) for d in days})
     df.where(F.col(partition_col).isin(days)).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     present = {int(r[0]) for r in staged.select(partition_col).distinct().collect()}
     provider, location = table_layout(spark, table)
-    if provider == "parquet" and location:
+    if provider == "parquet" and location and outputs.owns(location):
         target = spark.table(table).schema
         rows = staged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         (
@@ -192,3 +194,10 @@ def create_fact_table(spark: SparkSession, location: str, name: str | None = Non
     name = name or unique_name("cart_facts")
     create_partitioned_table(spark, name, FACT_SCHEMA, location, "date_id", fmt)
     return name
+
+
+def create_own_fact_table(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
+    """Declare a fact table over a new folder that this process owns, so
+    later multi-day replacements may rewrite its day folders in one job."""
+    outputs.claim(location)
+    return create_fact_table(spark, location, fmt=fmt)

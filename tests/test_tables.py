@@ -39,8 +39,10 @@ def test_overwrite_partition_casts_to_table_types(spark, scratch):
     assert rows_of(spark.table(name)) == [("7", 1, 2, None, None, None, 5, 3)]
 
 
-def test_replace_days_empties_days_without_rows(spark, scratch):
-    name = T.create_fact_table(spark, os.path.join(scratch, "t"))
+@pytest.mark.parametrize("own", [True, False])
+def test_replace_days_empties_days_without_rows(spark, scratch, own):
+    create = T.create_own_fact_table if own else T.create_fact_table
+    name = create(spark, os.path.join(scratch, "t"))
     T.append_partitions(spark, facts(spark, [("a", 1, 1, 1, 1, 1, 10, d) for d in (1, 2, 3, 4)]), name)
     new = facts(spark, [("z", 9, 9, 9, 9, 9, 90, 2), ("y", 8, 8, 8, 8, 8, 80, 7)])
     T.replace_days(spark, new, name, [2, 3], os.path.join(scratch, "staging"))
