@@ -32,9 +32,9 @@ from cartrec.sources.tables import FACT_COLUMNS
 EVENT_COLUMNS = ["browser_uniq_id", "user_log_acct", "product_skc", "time_stamp_click"]
 
 
-def click_date_id(clicks_year="year", month="month", day="day") -> Column:
+def click_date_id(year: Column | str = "year", month: Column | str = "month", day: Column | str = "day") -> Column:
     """The receipt day of a click as a ``yyyyMMdd`` bigint."""
-    return date_key(clicks_year, month, day).cast("bigint")
+    return date_key(year, month, day).cast("bigint")
 
 
 def filter_day(clicks: DataFrame, date_id: int) -> DataFrame:

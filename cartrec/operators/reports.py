@@ -32,13 +32,6 @@ def date_to_day(col: Column) -> Column:
     return F.date_format(col, "yyyyMMdd").cast("bigint")
 
 
-def click_counts_by_day_key(clicks: DataFrame) -> DataFrame:
-    """Clicks per receipt-day key (text), repeats counted."""
-    from cartrec.functions.columns import date_key
-
-    return clicks.groupBy(date_key().alias("date_key")).agg(F.count("*").alias("clicks"))
-
-
 def cart_click_quality(clicks: DataFrame, oper_id: str = CART_ADD_CODE) -> DataFrame:
     """Per receipt day, add-to-cart clicks that are unusable (no variant or
     no time), anonymous or exact repeats, and clicks whose code only matches
