@@ -123,10 +123,18 @@ def overwrite_partition(
         spark.catalog.dropTempView(view)
 
 
+def by_partition(df: DataFrame, partition_col: str = "date_id") -> DataFrame:
+    """Group rows by partition value before a partitioned write, letting
+    adaptive execution split large days and merge small ones, so each day
+    gets a few well-sized files instead of one file per upstream task."""
+    return df.hint("rebalance", partition_col)
+
+
 def append_partitions(spark: SparkSession, df: DataFrame, table: str, partition_col: str = "date_id") -> None:
     """Add rows to whichever days of ``table`` they name."""
     target = spark.table(table).schema
-    df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(table)
+    rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    by_partition(rows, partition_col).write.insertInto(table)
 
 
 def table_layout(spark: SparkSession, table: str) -> tuple[str, str]:
@@ -153,7 +161,8 @@ def replace_days(
     empty, and days outside ``days`` are never touched.
     """
     days = sorted({int(d) for d in days})
-    df.where(F.col(partition_col).isin(days)).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    rows = by_partition(df.where(F.col(partition_col).isin(days)), partition_col)
+    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     present = {int(r[0]) for r in staged.select(partition_col).distinct().collect()}
     provider, location = table_layout(spark, table)
