@@ -164,13 +164,18 @@ def number_collections_load_job(spark: SparkSession, data_dir: str, threshold: i
     store = load_store(spark, data_dir, names)
     built = docs.build_documents(spark.range(1, 11).select(F.col("id").alias("test")), ["test"])
     docs.append_collection(built, store, "test")
-    rows = None
+    parts = []
     for name in names:
-        total = docs.read_collection(spark, store, name).agg(F.count("*").alias("docs"))
-        above = docs.match_documents(spark, store, name, name, threshold).agg(F.count("*").alias("above"))
-        row = total.crossJoin(above).select(F.lit(name).alias("collection"), "docs", "above")
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+        total = docs.read_collection(spark, store, name).select(F.lit(1).alias("d"), F.lit(0).alias("a"))
+        above = docs.match_documents(spark, store, name, name, threshold).select(F.lit(0).alias("d"), F.lit(1).alias("a"))
+        parts.append(total.unionByName(above).withColumn("collection", F.lit(name)))
+    # One zero row per collection, so an empty collection still gets its row.
+    tagged = spark.createDataFrame([(0, 0, n) for n in names], "d int, a int, collection string")
+    for part in parts:
+        tagged = tagged.unionByName(part)
+    return tagged.groupBy("collection").agg(
+        F.sum("d").cast("bigint").alias("docs"), F.sum("a").cast("bigint").alias("above")
+    )
 
 
 PEOPLE_COLLECTION_LOAD_SQL = _PEOPLE
