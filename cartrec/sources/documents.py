@@ -115,7 +115,7 @@ def overwrite_collection(docs: DataFrame, store: DocumentStore, name: str, **opt
 def import_collections(table: DataFrame, store: DocumentStore) -> None:
     """Load a table of (doc_id, collection, doc) rows into the store, one
     folder per collection, in one write."""
-    lines = table.select("collection", _line_expr(table)).hint("rebalance", "collection")
+    lines = table.select("collection", _line_expr(table))
     lines.write.mode("append").partitionBy("collection").text(store.root)
 
 
