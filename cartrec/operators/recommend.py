@@ -101,24 +101,38 @@ def factor_tables(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    """Dot product of two float arrays, summed in double precision."""
+def dot(a: Column | str, b: Column | str, size: int | None = None) -> Column:
+    """Dot product of two float arrays, summed in double precision.
+
+    With the vector length known (the model's rank) the sum is written out
+    term by term, which stays inside whole-stage code generation; otherwise
+    it folds over the zipped arrays.
+    """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
+    if size:
+        terms = [F.get(a, i).cast("double") * F.get(b, i).cast("double") for i in range(size)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return F.when(F.size(a) == size, total).otherwise(F.raise_error(F.lit("factor vector of unexpected length")))
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def score_pairs(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame) -> DataFrame:
+def score_pairs(
+    user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame, rank: int | None = None
+) -> DataFrame:
     """``prediction`` (double) for each distinct (user, item) pair whose user
     and item both have vectors; other pairs drop out."""
     distinct = pairs.select("user", "item").distinct()
-    return _with_factors(distinct, user_factors, item_factors).select("user", "item", dot("uf", "vf").alias("prediction"))
+    scored = _with_factors(distinct, user_factors, item_factors)
+    return scored.select("user", "item", dot("uf", "vf", rank).alias("prediction"))
 
 
 def model_scores(model: ALSModel, pairs: DataFrame) -> DataFrame:
     """Scores of distinct observed pairs from a model's factors."""
-    return score_pairs(model.userFactors, model.itemFactors, pairs)
+    return score_pairs(model.userFactors, model.itemFactors, pairs, model.rank)
 
 
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -149,21 +163,25 @@ def _with_factors(df: DataFrame, user_factors: DataFrame, item_factors: DataFram
     return join_dimension(with_users, items, ["item"], max_rows=FACTOR_BROADCAST_ROWS)
 
 
-def training_error(user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame) -> DataFrame:
+def training_error(
+    user_factors: DataFrame, item_factors: DataFrame, ratings: DataFrame, rank: int | None = None
+) -> DataFrame:
     """Mean squared error over all rating lines, each line counted once and
     each distinct pair scored once: per pair, the sum of (r - p)^2 over its
     lines is s2 - 2 p s1 + n p^2."""
-    scored = _with_factors(pair_stats(ratings), user_factors, item_factors).withColumn("p", dot("uf", "vf"))
+    scored = _with_factors(pair_stats(ratings), user_factors, item_factors).withColumn("p", dot("uf", "vf", rank))
     p = F.col("p")
     sq = F.col("s2") - 2 * p * F.col("s1") + F.col("n") * p * p
     return scored.agg((F.sum(sq) / F.sum("n")).alias("mse"))
 
 
-def score_lines(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+def score_lines(
+    ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int | None = None
+) -> DataFrame:
     """Each rating line with the dot product of its user and item vectors;
     lines with an unknown id drop out."""
     joined = _with_factors(ratings, user_factors, item_factors)
-    return joined.select("user", "item", "rating", dot("uf", "vf").alias("prediction"))
+    return joined.select("user", "item", "rating", dot("uf", "vf", rank).alias("prediction"))
 
 
 def _ranked(recs: DataFrame, n: int) -> DataFrame:

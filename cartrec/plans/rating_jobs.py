@@ -87,7 +87,7 @@ def explicit_als_train_evaluate_job(spark: SparkSession, data_dir: str, model_pa
     model = rec.als_explicit(train)
     model_path = model_path or new_work_dir(spark, "als_explicit_model")
     saved = rec.model_round_trip(model, model_path)
-    return rec.training_error(saved.userFactors, saved.itemFactors, train)
+    return rec.training_error(saved.userFactors, saved.itemFactors, train, saved.rank)
 
 
 def rating_pair_scores_job(spark: SparkSession, data_dir: str, extra_pairs: DataFrame | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def observed_predicted_pairs_job(spark: SparkSession, data_dir: str) -> DataFram
     """Each rating line with its pair's prediction."""
     train = _training_ratings(spark, data_dir)
     model = rec.als_explicit(train)
-    paired = rec.score_lines(train, model.userFactors, model.itemFactors)
+    paired = rec.score_lines(train, model.userFactors, model.itemFactors, model.rank)
     return paired.withColumn("prediction", F.col("prediction").cast("float"))
 
 
@@ -118,7 +118,7 @@ def als_rank_sweep_job(
     train = _training_ratings(spark, data_dir).persist()
     try:
         results = [
-            (rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train).first().mse)
+            (rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train, model.rank).first().mse)
             for rank, reg, model in rec.als_grid(train, list(ranks), list(regs))
         ]
     finally:

@@ -99,7 +99,8 @@ def test_training_error_counts_each_line_once(spark, ratings, explicit, local_ra
     assert paired.count() == len(local_ratings) == rec.score_lines(ratings, explicit.userFactors, explicit.itemFactors).count()
     mse = rec.mean_squared_error(paired).first().mse
     by_pairs = rec.training_error(explicit.userFactors, explicit.itemFactors, ratings).first().mse
-    assert abs(by_pairs - mse) <= 1e-9 * mse
+    unrolled = rec.training_error(explicit.userFactors, explicit.itemFactors, ratings, explicit.rank).first().mse
+    assert abs(by_pairs - mse) <= 1e-9 * mse and abs(unrolled - mse) <= 1e-9 * mse
     users, items = factors(explicit.userFactors), factors(explicit.itemFactors)
     pred = np.array([users[u] @ items[i] for u, i in zip(local_ratings.user, local_ratings.item)])
     want = float(np.mean((local_ratings.rating.to_numpy() - pred) ** 2))
