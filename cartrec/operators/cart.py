@@ -193,15 +193,23 @@ def undated(snapshots: DataFrame, date_id: int) -> DataFrame:
     return snapshot(snapshots, date_id).drop("date_id")
 
 
-def cart_export_rows(clicks: DataFrame, variants: DataFrame, products: DataFrame, oper_id: str = CART_ADD_CODE) -> DataFrame:
-    """All add-to-cart clicks collapsed per (device, variant) across days and
-    joined to undated variant and product tables.  Columns are in export
-    order: device, account, product, time, brand, category, gender."""
-    collapsed = collapse_cart_events(cart_events(filter_event(clicks, oper_id)))
+EXPORT_COLUMNS = ["browser_uniq_id", "user_log_acct", "product_skn", "time_stamp_click", "brand_id", "sort_three", "gender"]
+
+
+def cart_export_from_events(events: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
+    """Extracted cart events (device, account, variant, time) collapsed per
+    (device, variant) and joined to undated variant and product tables.
+    Columns are in export order: device, account, product, time, brand,
+    category, gender."""
+    collapsed = collapse_cart_events(events.select(EVENT_COLUMNS))
     joined = join_product_attrs(join_variant_product(collapsed, variants), products)
-    return joined.select(
-        "browser_uniq_id", "user_log_acct", "product_skn", "time_stamp_click", "brand_id", "sort_three", "gender"
-    )
+    return joined.select(EXPORT_COLUMNS)
+
+
+def cart_export_rows(clicks: DataFrame, variants: DataFrame, products: DataFrame, oper_id: str = CART_ADD_CODE) -> DataFrame:
+    """All add-to-cart clicks of every day, in the form of
+    :func:`cart_export_from_events`."""
+    return cart_export_from_events(cart_events(filter_event(clicks, oper_id)), variants, products)
 
 
 def cart_join_losses(collapsed: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:

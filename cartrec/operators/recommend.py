@@ -239,3 +239,21 @@ def model_round_trip(model: ALSModel, path: str) -> ALSModel:
     """Save a model to a new path and load it back."""
     save_model(model, path)
     return load_model(path)
+
+
+def train_and_evaluate(ratings: DataFrame, model_path: str, **als_params) -> DataFrame:
+    """Train an explicit model, save it to ``model_path`` (which must be
+    new), and return its training error computed from the saved vectors."""
+    saved = model_round_trip(als_explicit(ratings, **als_params), model_path)
+    return training_error(saved.userFactors, saved.itemFactors, ratings, saved.rank)
+
+
+def train_and_recommend(
+    ratings: DataFrame, users: DataFrame, n: int = 10, out_dir: str | None = None, **als_params
+) -> DataFrame:
+    """Train an implicit model, export its factors below ``out_dir`` when
+    given, and return the ``n`` best items for each of ``users``."""
+    model = als_implicit(ratings, **als_params)
+    if out_dir is not None:
+        export_factors(model, out_dir)
+    return recommend_top_n(model, users, n).select("user", "item", "score", "rank")

@@ -222,7 +222,4 @@ def collection_materialize_job(
     """Filter a collection to documents aged ``minimum`` or more into a
     replaced collection and read it back with a typed schema."""
     store = load_store(spark, data_dir, [source])
-    table = docs.infer_collection(spark, store, source)
-    kept = docs.filter_threshold(table, "age", minimum, ["name", "age"])
-    docs.overwrite_collection(docs.build_documents(kept, ["name", "age"]), store, target)
-    return docs.read_collection_typed(spark, store, target, PEOPLE_SCHEMA)
+    return docs.materialize_collection(spark, store, source, target, "age", minimum, ["name", "age"], PEOPLE_SCHEMA)

@@ -83,11 +83,8 @@ def explicit_als_train_evaluate_job(spark: SparkSession, data_dir: str, model_pa
     """Train an explicit model, save it to a new path, and measure its mean
     squared error on the training lines, each line once, with predictions
     from the saved vectors."""
-    train = _training_ratings(spark, data_dir)
-    model = rec.als_explicit(train)
     model_path = model_path or new_work_dir(spark, "als_explicit_model")
-    saved = rec.model_round_trip(model, model_path)
-    return rec.training_error(saved.userFactors, saved.itemFactors, train, saved.rank)
+    return rec.train_and_evaluate(_training_ratings(spark, data_dir), model_path)
 
 
 def rating_pair_scores_job(spark: SparkSession, data_dir: str, extra_pairs: DataFrame | None = None) -> DataFrame:
@@ -158,14 +155,12 @@ def implicit_als_recommend_job(
     """Train an implicit model, export its factors, and return the ``n``
     best items for the chosen users (default: the most active user)."""
     train = _training_ratings(spark, data_dir)
-    model = rec.als_implicit(train, blocks=blocks)
-    rec.export_factors(model, out_dir or new_work_dir(spark, "factors"))
     chosen = (
         rec.most_active_user(train)
         if users is None
         else spark.createDataFrame([(int(u),) for u in users], "user int")
     )
-    return rec.recommend_top_n(model, chosen, n).select("user", "item", "score", "rank")
+    return rec.train_and_recommend(train, chosen, n, out_dir or new_work_dir(spark, "factors"), blocks=blocks)
 
 
 def recommend_all_users_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -13,7 +13,6 @@ by passing its ``fmt`` and options; that path is not exercised here.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass, field
 
@@ -199,6 +198,19 @@ def filter_threshold(df: DataFrame, field: str, minimum: float, columns: list[st
     return df.where(F.col(field) >= minimum).select(columns)
 
 
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for local checks."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)
+def materialize_collection(
+    spark: SparkSession,
+    store: DocumentStore,
+    src: str,
+    dst: str,
+    field: str,
+    minimum: float,
+    columns: list[str],
+    schema: str | T.StructType,
+) -> DataFrame:
+    """Filter collection ``src`` (read as the union of its fields) to
+    documents whose ``field`` is at least ``minimum``, replace collection
+    ``dst`` with their ``columns``, and read ``dst`` back with ``schema``."""
+    kept = filter_threshold(infer_collection(spark, store, src), field, minimum, columns)
+    overwrite_collection(build_documents(kept, columns), store, dst)
+    return read_collection_typed(spark, store, dst, schema)
