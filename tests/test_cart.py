@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 from pyspark.sql import functions as F
 
@@ -123,3 +124,22 @@ def test_filter_days_many_and_few(spark):
     assert cart.filter_days(clicks, [20251101]).count() == 2
     assert cart.filter_days(clicks, [20251101, 20251102, 20251103]).count() == 4
     assert cart.filter_days(clicks, []).count() == 0
+
+
+def test_day_filters_prune_a_log_stored_by_day(spark, scratch):
+    import contextlib
+    import io
+
+    code = "GDS_DT_CART_ADD"
+    rows = [("a", 1, '{"PRD_SKC":"1"}', "0", code, "2025", "11", d) for d in ["04", "05", "05", "06", "5"]]
+    path = os.path.join(scratch, "log")
+    _clicks(spark, rows).write.partitionBy("year", "month", "day").parquet(path)
+    log = spark.read.parquet(path)
+    assert dict(log.dtypes)["day"] == "int"
+    one = cart.filter_day(log, 20251105)
+    assert one.count() == 3
+    assert cart.filter_days(log, [20251104, 20251105, 20251107]).count() == 4
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one.explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
