@@ -6,6 +6,8 @@ is a lazy DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,16 +110,25 @@ def observed_predicted_pairs_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def als_rank_sweep_job(
-    spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = (5, 10, 20), regs: tuple[float, ...] = (0.01, 0.1)
+    spark: SparkSession,
+    data_dir: str,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    regs: tuple[float, ...] = (0.01, 0.1),
+    parallelism: int = 6,
 ) -> DataFrame:
     """Training error of explicit models over a grid of ranks and
-    regularisation values."""
+    regularisation values; up to ``parallelism`` settings are trained and
+    evaluated at once."""
     train = _training_ratings(spark, data_dir).persist()
+
+    def evaluate(setting: tuple[int, float]) -> tuple[int, float, float]:
+        rank, reg = setting
+        model = rec.als_explicit(train, rank=rank, reg=reg)
+        return rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train, model.rank).first().mse
+
     try:
-        results = [
-            (rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train, model.rank).first().mse)
-            for rank, reg, model in rec.als_grid(train, list(ranks), list(regs))
-        ]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(evaluate, [(r, g) for r in ranks for g in regs]))
     finally:
         train.unpersist()
     return spark.createDataFrame(results, "rank int, reg double, mse double")
