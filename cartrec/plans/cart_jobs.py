@@ -32,6 +32,7 @@ from cartrec.sources.tables import (
     create_fact_table,
     create_own_fact_table,
     overwrite_partition,
+    partition_values,
     read_table,
     register_partitions,
     replace_days,
@@ -145,18 +146,19 @@ def cart_facts_backfill_job(
 
 
 def completed_days(spark: SparkSession, ledger: str) -> set[int]:
-    """Days a resumable backfill has recorded as complete."""
+    """Days a resumable backfill has recorded as complete (one ledger folder
+    per day, read from the file listing)."""
     try:
-        rows = spark.read.parquet(ledger).select("date_id").distinct().collect()
+        return partition_values(spark.read.parquet(ledger))
     except AnalysisException:
         return set()
-    return {int(r.date_id) for r in rows}
 
 
 def record_days(spark: SparkSession, ledger: str, days: list[int]) -> None:
     """Mark ``days`` complete; written only after their partitions."""
     rows = [(int(d),) for d in days]
-    spark.createDataFrame(rows, "date_id bigint").coalesce(1).write.mode("append").parquet(ledger)
+    marks = spark.createDataFrame(rows, "date_id bigint").withColumn("done", F.lit(True))
+    marks.coalesce(1).write.mode("append").partitionBy("date_id").parquet(ledger)
 
 
 def resume_backfill(

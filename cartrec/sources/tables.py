@@ -9,6 +9,7 @@ it was.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,13 @@ def append_partitions(spark: SparkSession, df: DataFrame, table: str, partition_
     by_partition(rows, partition_col).write.insertInto(table)
 
 
+def partition_values(df: DataFrame, partition_col: str = "date_id") -> set[int]:
+    """The integer partition values of a folder-partitioned dataset, read
+    from its file listing without running a job."""
+    pattern = re.compile(rf"/{re.escape(partition_col)}=(-?\d+)/")
+    return {int(m.group(1)) for f in df.inputFiles() for m in [pattern.search(f)] if m}
+
+
 def table_layout(spark: SparkSession, table: str) -> tuple[str, str]:
     """(provider, location) of a catalogue table."""
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
@@ -164,7 +172,7 @@ def replace_days(
     rows = by_partition(df.where(F.col(partition_col).isin(days)), partition_col)
     rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
-    present = {int(r[0]) for r in staged.select(partition_col).distinct().collect()}
+    present = partition_values(staged, partition_col)
     provider, location = table_layout(spark, table)
     if provider == "parquet" and location and outputs.owns(location):
         target = spark.table(table).schema
