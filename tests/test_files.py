@@ -18,6 +18,8 @@ def test_parse_ratings_types_and_extra_fields(spark):
     assert [tuple(r) for r in got] == [(1, 2, 4.0), (3, 4, 4.5), (5, 6, 4.0)]
 
 
+# Made-up malformed lines: too few fields, non-numeric ids or ratings, a
+# fractional id, an empty line.
 @pytest.mark.parametrize("bad", ["1::2", "a::2::3", "1::2::x", "1.5::2::3", ""])
 def test_parse_ratings_fails_on_malformed_line(spark, bad):
     with pytest.raises(Exception, match="malformed rating line"):
