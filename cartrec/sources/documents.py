@@ -43,12 +43,15 @@ class DocumentStore:
         return f"{self.root.rstrip('/')}/collection={name or self.default_collection}"
 
 
-def open_store(root: str, default_collection: str = "documents", create: bool = False, **options: str) -> DocumentStore:
+def open_store(
+    root: str, default_collection: str = "documents", create: bool = False, fmt: str = "jsonl", **options: str
+) -> DocumentStore:
     """A store at ``root``; ``create=True`` marks it as written by this
-    process, which allows its collections to be replaced."""
+    process, which allows its collections to be replaced.  ``fmt`` names a
+    Spark connector for a document database instead of JSON-lines folders."""
     if create:
         outputs.claim(root)
-    return DocumentStore(root, default_collection, "jsonl", dict(options))
+    return DocumentStore(root, default_collection, fmt, dict(options))
 
 
 def new_doc_ids() -> F.Column:
@@ -86,14 +89,23 @@ def _stored_lines(docs: DataFrame) -> DataFrame:
     return docs.select(_line_expr(docs))
 
 
+def _connector_options(store: DocumentStore, name: str | None, options: dict[str, str]) -> dict[str, str]:
+    return {**store.options, "collection": name or store.default_collection, **options}
+
+
+def _connector_read(spark: SparkSession, store: DocumentStore, name: str | None, options: dict[str, str]) -> DataFrame:
+    return spark.read.format(store.fmt).options(**_connector_options(store, name, options)).load()
+
+
 def _write(docs: DataFrame, store: DocumentStore, name: str | None, mode: str, options: dict[str, str]) -> None:
-    path = store.path(name)
-    opts = {**store.options, **options}
     if store.fmt != "jsonl":
-        docs.write.format(store.fmt).options(**opts).mode(mode).save()
+        # A connector receives the rows as given (records or JSON text, as
+        # the connector expects), with the collection named in its options.
+        docs.write.format(store.fmt).options(**_connector_options(store, name, options)).mode(mode).save()
         return
+    opts = {**store.options, **options}
     text_opts = {k: v for k, v in opts.items() if k in ("compression", "lineSep")}
-    _stored_lines(docs).write.options(**text_opts).mode(mode).text(path)
+    _stored_lines(docs).write.options(**text_opts).mode(mode).text(store.path(name))
 
 
 def append_collection(docs: DataFrame, store: DocumentStore, name: str | None = None, **options: str) -> None:
@@ -105,8 +117,8 @@ def append_collection(docs: DataFrame, store: DocumentStore, name: str | None =
 
 def overwrite_collection(docs: DataFrame, store: DocumentStore, name: str, **options: str) -> None:
     """Replace a collection with the given documents.  Only collections of
-    a store this process created can be replaced."""
-    if not outputs.owns(store.root):
+    a folder store this process created can be replaced."""
+    if store.fmt == "jsonl" and not outputs.owns(store.root):
         raise PermissionError(f"refusing to replace a collection of a store not created by this run: {store.root}")
     _write(docs, store, name, "overwrite", options)
 
@@ -137,6 +149,11 @@ def _line_expr(docs: DataFrame) -> F.Column:
 def read_collection(spark: SparkSession, store: DocumentStore, name: str | None = None, **options: str) -> DataFrame:
     """Documents of a collection as stored: ``doc_id`` and the exact
     ``doc`` text.  Per-call options override the store's defaults."""
+    if store.fmt != "jsonl":
+        df = _connector_read(spark, store, name, options)
+        fields = [c for c in df.columns if c != "_id"]
+        doc_id = F.col("_id").cast("string") if "_id" in df.columns else F.lit(None).cast("string")
+        return df.select(doc_id.alias("doc_id"), F.to_json(F.struct(*fields)).alias("doc"))
     opts = {**store.options, **options}
     text_opts = {k: v for k, v in opts.items() if k in ("lineSep", "wholetext")}
     raw = spark.read.options(**text_opts).text(store.path(name))
@@ -150,6 +167,8 @@ def read_collection(spark: SparkSession, store: DocumentStore, name: str | None
 def infer_collection(spark: SparkSession, store: DocumentStore, name: str | None = None) -> DataFrame:
     """A collection as a table whose columns are the union of its
     documents' fields (an absent field is NULL), without the id."""
+    if store.fmt != "jsonl":
+        return _connector_read(spark, store, name, {}).drop("_id")
     df = spark.read.options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
     return df.drop("_id")
 
@@ -162,7 +181,11 @@ def read_collection_typed(
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     full = T.StructType([T.StructField("_id", T.StringType())] + list(schema.fields))
-    df = spark.read.schema(full).options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
+    if store.fmt != "jsonl":
+        opts = _connector_options(store, name, {})
+        df = spark.read.format(store.fmt).schema(full).options(**opts).load()
+    else:
+        df = spark.read.schema(full).options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
     if with_id:
         return df.withColumnRenamed("_id", "doc_id")
     return df.drop("_id")
