@@ -104,3 +104,10 @@ def test_new_ids_are_unique_hex(spark, scratch):
     ids = [r.doc_id for r in D.read_collection(spark, s, "n").collect()]
     assert len(ids) == 100 == len(set(ids)) and all(len(i) == 24 for i in ids)
     assert D.first_rows(D.read_collection(spark, s, "n"), 3, ["doc_id"]).count() == 3
+
+
+def test_connector_format_receives_rows_and_collection(spark, scratch):
+    store = D.open_store(os.path.join(scratch, "unused"), "people", fmt="noop")
+    docs = spark.createDataFrame([("a", 1)], "name string, age int")
+    D.append_collection(docs, store, "people", writeConcern="majority")
+    D.overwrite_collection(docs, store, "people")
