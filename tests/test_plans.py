@@ -31,6 +31,12 @@ def test_day_filter_and_event_code_pushed_to_scan(spark, sf_mid):
     assert "partial_max(user_log_acct" in p and "partial_min(time_stamp_click" in p
 
 
+def test_snapshot_day_filter_reaches_scan(spark, sf_mid):
+    _, _, products = cart_jobs.cart_inputs(spark, sf_mid)
+    p = plan(cart.snapshot(products, 20251117))
+    assert "EqualTo(date_id,20251117)" in p
+
+
 def test_scan_reads_only_needed_columns(spark, sf_mid):
     clicks, _, _ = cart_jobs.cart_inputs(spark, sf_mid)
     p = plan(cart.collapse_all_days(clicks))
