@@ -49,3 +49,29 @@ def test_epoch_seconds_follows_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(C.epoch_seconds("v")).collect()]
     assert got == [epoch_seconds_rule(t) for t in texts]
+
+
+def padded(text, width=2):
+    """Left-pad with zeros to ``width`` characters, cutting longer text to
+    its first ``width`` characters (the rule of SQL ``lpad``)."""
+    return text[:width] if len(text) >= width else "0" * (width - len(text)) + text
+
+
+# Unpadded, padded and over-long forms of the months and days below, plus
+# random digits.
+PART = st.one_of(
+    st.sampled_from(["1", "01", "11", "110", "011", "5", "05", "050", "15", "150", "31", "12", "123", "", "0", "00"]),
+    st.text(alphabet="0123456789", max_size=3),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["2025", "2024", "25"]), PART, PART), min_size=1, max_size=60),
+    st.sampled_from([20251105, 20251115, 20251101, 20250101, 20241231]),
+)
+def test_receipt_day_filter_equals_padded_key(spark, parts, day):
+    df = spark.createDataFrame(parts, "year string, month string, day string")
+    got = sorted(tuple(r) for r in df.where(C.receipt_day_filter(day)).collect())
+    want = sorted(p for p in parts if p[0] + padded(p[1]) + padded(p[2]) == str(day))
+    assert got == want
