@@ -57,20 +57,26 @@ def padded(text, width=2):
     return text[:width] if len(text) >= width else "0" * (width - len(text)) + text
 
 
-# Unpadded, padded and over-long forms of the months and days below, plus
-# random digits.
-PART = st.one_of(
-    st.sampled_from(["1", "01", "11", "110", "011", "5", "05", "050", "15", "150", "31", "12", "123", "", "0", "00"]),
-    st.text(alphabet="0123456789", max_size=3),
-)
+def variants(part: str):
+    """Forms of a two-digit date part a log may hold: as is, unpadded,
+    padded to three, over-long, or other digits."""
+    return st.sampled_from([part, part.lstrip("0") or "0", "0" + part, part + "0", part[::-1], ""]) | st.text(
+        alphabet="0123456789", max_size=3
+    )
+
+
+@st.composite
+def day_and_rows(draw):
+    day = draw(st.sampled_from([20251105, 20251115, 20251101, 20250101, 20241231]))
+    text = str(day)
+    row = st.tuples(st.sampled_from([text[:4], "2024", "25"]), variants(text[4:6]), variants(text[6:8]))
+    return day, draw(st.lists(row, min_size=1, max_size=60))
 
 
 @settings(max_examples=30, deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from(["2025", "2024", "25"]), PART, PART), min_size=1, max_size=60),
-    st.sampled_from([20251105, 20251115, 20251101, 20250101, 20241231]),
-)
-def test_receipt_day_filter_equals_padded_key(spark, parts, day):
+@given(day_and_rows())
+def test_receipt_day_filter_equals_padded_key(spark, case):
+    day, parts = case
     df = spark.createDataFrame(parts, "year string, month string, day string")
     got = sorted(tuple(r) for r in df.where(C.receipt_day_filter(day)).collect())
     want = sorted(p for p in parts if p[0] + padded(p[1]) + padded(p[2]) == str(day))
