@@ -72,3 +72,25 @@ def test_size_check_counts_at_most_bound(spark):
 def test_no_python_evaluation(spark, sf_mid, job):
     p = plan(job(spark, sf_mid))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def _all_jobs():
+    from cartrec.__main__ import available_jobs
+
+    return sorted(available_jobs().items())
+
+
+# Spark ML's top-k pairs user blocks with item blocks (one matrix product
+# and a bounded top-k per block pair); exact top-n over all items needs
+# every score, and only n rows per user leave the blocks.
+BLOCKED_TOP_K = {"implicit_als_recommend", "recommend_all_users"}
+
+
+@pytest.mark.parametrize("name,job", _all_jobs())
+def test_no_cross_products_or_python_in_any_job(spark, sf_small, name, job):
+    p = plan(job(spark, sf_small))
+    banned = ["EvalPython", "PythonUDF", "BroadcastNestedLoopJoin"]
+    if name not in BLOCKED_TOP_K:
+        banned.append("CartesianProduct")
+    for node in banned:
+        assert node not in p, f"{name}: {node}"
