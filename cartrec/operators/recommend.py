@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartrec.functions.columns import format_factors
-from cartrec.session import join_dimension
+from cartrec.session import join_dimension, new_work_dir, write_and_reread
 
 # Row bound under which a factor table is broadcast to the scoring join.
 FACTOR_BROADCAST_ROWS = 500_000
 
-# Extra candidates taken from the blocked top-n search so that ties at the
-# cut are broken by the smaller item id.
+# Spare candidates asked of the blocked top-n search, so that ties at the
+# cut can be broken by the smaller item id; lists are widened further only
+# for users whose tie group runs past them.
 TIE_SLACK = 5
 
 
@@ -192,17 +193,45 @@ def _ranked(recs: DataFrame, n: int) -> DataFrame:
     return flat.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
+def _exact_top_n(model: ALSModel, first: DataFrame, n: int) -> DataFrame:
+    """Top ``n`` per user with ties at the cut broken by the smaller item.
+
+    Spark ML's blocked top-k breaks ties arbitrarily, so it is asked for a
+    few spare candidates.  Where a user's last candidate still scores the
+    same as the n-th (a tie group may run past the list), that user's list
+    is asked again, four times longer, until the tie group fits or every
+    item is listed; only those users are recomputed.  Candidate lists are
+    stored once in the work folder, so the blocked search is not repeated.
+    """
+    spark = first.sparkSession
+    k = n + TIE_SLACK
+    recs = write_and_reread(first, new_work_dir(spark, "top_k"))
+    n_items = model.itemFactors.count()
+    while k < n_items:
+        cut = F.try_element_at("recommendations", F.lit(n)).rating
+        last = F.try_element_at("recommendations", F.lit(k)).rating
+        open_users = recs.where((F.size("recommendations") >= k) & (cut == last)).select("user")
+        if open_users.limit(1).count() == 0:
+            break
+        k *= 4
+        wider = model.recommendForUserSubset(open_users, k)
+        recs = write_and_reread(
+            recs.join(open_users, "user", "left_anti").unionByName(wider), new_work_dir(spark, "top_k")
+        )
+    return _ranked(recs, n)
+
+
 def recommend_top_n(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-scoring items for each given user, best first, ties to
     the smaller item; items the user rated are included, unknown users give
     no rows."""
-    recs = model.recommendForUserSubset(users.select(F.col("user")).distinct(), n + TIE_SLACK)
-    return _ranked(recs, n)
+    chosen = users.select(F.col("user")).distinct()
+    return _exact_top_n(model, model.recommendForUserSubset(chosen, n + TIE_SLACK), n)
 
 
 def recommend_all(model: ALSModel, n: int = 10) -> DataFrame:
     """The ``n`` best-scoring items for every user of the model."""
-    return _ranked(model.recommendForAllUsers(n + TIE_SLACK), n)
+    return _exact_top_n(model, model.recommendForAllUsers(n + TIE_SLACK), n)
 
 
 def most_active_user(ratings: DataFrame) -> DataFrame:

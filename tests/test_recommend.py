@@ -162,3 +162,25 @@ def test_rank_sweep_rows(spark, sf_mid):
     assert sorted((r.rank, r.reg) for r in rows) == [(5, 0.01), (5, 0.1), (10, 0.01), (10, 0.1)]
     var = rating_jobs.ratings(spark, sf_mid).agg(F.var_pop("rating")).first()[0]
     assert all(r.mse < var for r in rows)
+
+
+def test_ties_longer_than_the_spare_candidates_go_to_smaller_items(spark):
+    # Made-up ratings: items 100-130 are rated only by user 1, all with 1.0,
+    # so their vectors and every user's scores for them are identical.
+    rows = [(1, i, 1.0) for i in range(100, 131)]
+    rows += [(u, i, float(1 + (u * i) % 5)) for u in range(2, 12) for i in range(1, 9)]
+    rows += [(1, 1, 2.0), (2, 100, 1.0)]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating double")
+    model = rec.als_implicit(ratings, rank=4, iterations=5)
+    users, items = factors(model.userFactors), factors(model.itemFactors)
+    got = rec.recommend_all(model, 10).collect()
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user, []).append((r.rank, r.item))
+    vecs = {i: v.astype(np.float32) for i, v in items.items()}
+    for user, ranked in by_user.items():
+        u = users[user].astype(np.float32)
+        scores = sorted((-float(np.dot(u, v)), i) for i, v in vecs.items())
+        assert [i for _, i in sorted(ranked)] == [i for _, i in scores[:10]], user
+    tied = [i for i in range(101, 131)]
+    assert any(set(i for _, i in ranked) & set(tied) for ranked in by_user.values())
