@@ -143,3 +143,9 @@ def test_day_filters_prune_a_log_stored_by_day(spark, scratch):
     with contextlib.redirect_stdout(out):
         one.explain("formatted")
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+
+
+def test_project_by_name_rename_and_position(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    assert cart.project(df, {"b": "y", "a": "x"}).dtypes == [("b", "string"), ("a", "int")]
+    assert cart.project(df, [2, "x"]).columns == ["z", "x"]

@@ -111,3 +111,8 @@ def test_connector_format_receives_rows_and_collection(spark, scratch):
     docs = spark.createDataFrame([("a", 1)], "name string, age int")
     D.append_collection(docs, store, "people", writeConcern="majority")
     D.overwrite_collection(docs, store, "people")
+
+
+def test_count_whole_and_filtered(spark, store):
+    assert D.count_rows(D.read_collection(spark, store, "people")).first().n == 5
+    assert D.count_rows(D.match_documents(spark, store, "test", "test", 4)).first().n == 2
