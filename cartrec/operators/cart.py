@@ -34,7 +34,7 @@ EVENT_COLUMNS = ["browser_uniq_id", "user_log_acct", "product_skc", "time_stamp_
 
 def click_date_id(year: Column | str = "year", month: Column | str = "month", day: Column | str = "day") -> Column:
     """The receipt day of a click as a ``yyyyMMdd`` bigint."""
-    return date_key(year, month, day).cast("bigint")
+    return date_key(year, month, day).try_cast("bigint")
 
 
 def filter_day(clicks: DataFrame, date_id: int) -> DataFrame:

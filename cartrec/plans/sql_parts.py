@@ -17,7 +17,7 @@ CLICK_TIME = (
 
 # Receipt-day key of a click, as text and as a number.
 CLICK_DAY_KEY = "(year || lpad(month, 2, '0') || lpad(day, 2, '0'))"
-CLICK_DAY = f"CAST({CLICK_DAY_KEY} AS BIGINT)"
+CLICK_DAY = f"TRY_CAST({CLICK_DAY_KEY} AS BIGINT)"
 
 CART_CODE = "'GDS_DT_CART_ADD'"
 
