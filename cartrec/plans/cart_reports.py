@@ -353,8 +353,9 @@ def approx_daily_cart_devices_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_product_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct devices and accounts per product over all stored
-    facts."""
+    """Distinct devices and accounts per product over all stored facts,
+    counted exactly (cheaper than per-product sketches, see
+    :mod:`cartrec.operators.sketches`)."""
     return sketches.approx_product_reach(fact_history(spark, data_dir))
 
 
