@@ -107,7 +107,7 @@ def test_user_cart_days_restart_has_no_duplicates(spark, sf_mid, scratch):
         part.unionByName(part.limit(50)).write.parquet(os.path.join(inbox, f"b{i}"))
         stream = spark.readStream.schema(facts.schema).parquet(os.path.join(inbox, "*"))
         ingest.maintain_user_cart_days(stream, out, ck).awaitTermination()
-    got = spark.read.parquet(out)
+    got = ingest.read_user_days(spark, out)
     want = facts.where("user_log_acct IS NOT NULL").select(
         F.col("user_log_acct").alias("uid"), F.col("date_id").alias("view_date")
     ).distinct()
