@@ -111,3 +111,17 @@ def test_static_overwrite_refuses_reading_same_table(spark, scratch):
     T.append_partitions(spark, facts(spark, [("a", 1, 1, 1, 1, 1, 10, 1)]), name)
     with pytest.raises(Exception):
         T.overwrite_partition(spark, spark.table(name).where(F.col("date_id") == 1), name, 2)
+
+
+def test_run_sql_binds_table_and_day_in_dml(spark, scratch):
+    name = T.create_fact_table(spark, os.path.join(scratch, "t"))
+    T.append_partitions(spark, facts(spark, [("keep", 1, 1, 1, 1, 1, 10, 4)]), name)
+    T.run_sql(
+        spark,
+        "INSERT OVERWRITE TABLE IDENTIFIER(:t) PARTITION (date_id = :d) "
+        "SELECT 'x', 7L, 1, 2, 3, 1, 100L",
+        {"t": name, "d": 20251105},
+    )
+    assert rows_of(spark.table(name)) == sorted(
+        [("keep", 1, 1, 1, 1, 1, 10, 4), ("x", 7, 1, 2, 3, 1, 100, 20251105)], key=repr
+    )
