@@ -81,3 +81,30 @@ def test_receipt_day_filter_equals_padded_key(spark, case):
     got = sorted(tuple(r) for r in df.where(C.receipt_day_filter(day)).collect())
     want = sorted(p for p in parts if p[0] + padded(p[1]) + padded(p[2]) == str(day))
     assert got == want
+
+
+FLOAT32 = st.floats(width=32, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(FLOAT32, min_size=1, max_size=12), min_size=1, max_size=20))
+def test_factor_text_reads_back_to_the_same_floats(spark, vectors):
+    import numpy as np
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "id int, f array<float>")
+    for row in df.select("id", C.format_factors("id", "f").alias("line")).collect():
+        head, body = row.line.split(",", 1)
+        assert int(head) == row.id and body[0] == "[" and body[-1] == "]"
+        back = np.array([float(x) for x in body[1:-1].split(", ")], dtype=np.float32)
+        assert np.array_equal(back, np.array(vectors[row.id], dtype=np.float32))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.text(alphabet="ab:.x ", max_size=5)), min_size=1, max_size=5), min_size=1, max_size=20))
+def test_join_then_split_gives_the_fields_back(spark, rows):
+    width = max(len(r) for r in rows)
+    padded_rows = [tuple(r) + (None,) * (width - len(r)) for r in rows]
+    cols = [f"c{i}" for i in range(width)]
+    df = spark.createDataFrame(padded_rows, ", ".join(f"{c} string" for c in cols))
+    got = [r[0] for r in df.select(C.split_fields(C.join_fields(cols, "|"), "|")).collect()]
+    assert got == [["" if v is None else v for v in r] for r in padded_rows]
