@@ -149,3 +149,19 @@ def test_project_by_name_rename_and_position(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
     assert cart.project(df, {"b": "y", "a": "x"}).dtypes == [("b", "string"), ("a", "int")]
     assert cart.project(df, [2, "x"]).columns == ["z", "x"]
+
+
+def test_export_from_events_drops_null_keys_and_multiplies_repeats(spark):
+    events = spark.createDataFrame(
+        [("a", 1, 3, 10), ("a", 2, 3, 5), ("b", None, None, 7), ("c", None, 1, None)], EVENTS
+    )
+    variants, products = _dims(spark)
+    rows = cart.cart_export_from_events(
+        events, cart.undated(variants, 20251105), cart.undated(products, 20251105)
+    ).collect()
+    assert rows[0].__fields__ == cart.EXPORT_COLUMNS
+    got = sorted((tuple(r) for r in rows), key=repr)
+    # variant 3 is listed twice in the snapshot; variant NULL never joins
+    assert got == sorted(
+        [("a", 2, 300, 5, None, 71, None), ("a", 2, 300, 5, None, 71, None), ("c", None, 100, None, 7, 70, 1)], key=repr
+    )
