@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartrec.operators.cart import click_date_id
@@ -9,7 +10,12 @@ from cartrec.functions.columns import variant_id
 from cartrec.plans import cart_reports
 
 
-def test_daily_devices_within_five_percent(spark, sf_mid):
+DATA = pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
+
+
+@DATA
+def test_daily_devices_within_five_percent(spark, request, data):
+    sf_mid = request.getfixturevalue(data)
     got = {r.date_id: r.devices for r in cart_reports.approx_daily_cart_devices_job(spark, sf_mid).collect()}
     clicks = spark.read.parquet(f"{sf_mid}/mobile_clicks.parquet").where(F.col("oper_id") == "GDS_DT_CART_ADD")
     exact = {r.d: r.n for r in clicks.groupBy(click_date_id().alias("d")).agg(F.countDistinct("udid").alias("n")).collect()}
@@ -17,7 +23,9 @@ def test_daily_devices_within_five_percent(spark, sf_mid):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_product_reach_within_bounds(spark, sf_mid):
+@DATA
+def test_product_reach_within_bounds(spark, request, data):
+    sf_mid = request.getfixturevalue(data)
     got = {r.product_skn: (r.devices, r.accounts) for r in cart_reports.approx_product_reach_job(spark, sf_mid).collect()}
     facts = spark.read.parquet(f"{sf_mid}/cart_fact_history.parquet")
     exact = {
@@ -30,7 +38,9 @@ def test_product_reach_within_bounds(spark, sf_mid):
             assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
 
 
-def test_top_variants_thresholds(spark, sf_mid):
+@DATA
+def test_top_variants_thresholds(spark, request, data):
+    sf_mid = request.getfixturevalue(data)
     got = {(r.date_id, r.product_skc): r.clicks for r in cart_reports.approx_top_cart_variants_job(spark, sf_mid).collect()}
     clicks = spark.read.parquet(f"{sf_mid}/mobile_clicks.parquet").where(F.col("oper_id") == "GDS_DT_CART_ADD")
     per = clicks.select(click_date_id().alias("d"), variant_id("param").alias("v")).where("v IS NOT NULL")
