@@ -118,3 +118,13 @@ def test_user_cart_days_restart_has_no_duplicates(spark, sf_mid, scratch):
 def test_parse_ratings_matches_batch(spark, sf_mid):
     lines = spark.read.parquet(f"{sf_mid}/rating_lines.parquet")
     assert parse_ratings(lines).count() == lines.count()
+
+
+def test_rerun_with_same_work_folder_changes_nothing(spark, sf_small, scratch):
+    from cartrec.streaming import jobs
+
+    first = canon(jobs.streaming_cart_facts_job(spark, sf_small, work_dir=scratch).collect())
+    again = canon(jobs.streaming_cart_facts_job(spark, sf_small, work_dir=scratch).collect())
+    assert first == again and len(first) > 0
+    quarantine = canon(jobs.streaming_click_quarantine_job(spark, sf_small, work_dir=scratch + "/q").collect())
+    assert canon(jobs.streaming_click_quarantine_job(spark, sf_small, work_dir=scratch + "/q").collect()) == quarantine
