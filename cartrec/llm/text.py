@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartrec.session import new_work_dir, write_and_reread
 
@@ -88,3 +89,17 @@ def shingles(text: bytes, size: int) -> np.ndarray:
 def record_batch(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
     """An Arrow batch of ``columns`` in the order of ``schema``."""
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key``, a hash of the text.  With doc_id it names a
+    row's content, also where several rows carry one doc_id."""
+    return docs.withColumn("text_key", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
+def only_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and ``text_key`` are in ``chosen``,
+    once each, with the columns of ``docs``."""
+    left, right = keyed(docs).alias("d"), chosen.select("doc_id", "text_key").distinct().alias("c")
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key"))
+    return left.join(right, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
