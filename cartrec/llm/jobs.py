@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import packing
+from cartrec.llm import exact_duplicates, language, packing, quality, url_filter, vector_search
+from cartrec.llm.features import held_out
+
+# Hosts and paths known to be wanted or unwanted.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +33,39 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def packed_sequences_job(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents as pieces of sequences of at most 1024 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path or tokenizer_file())
+
+
+def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal texts, with the newer half of the documents screened
+    against the older half."""
+    docs = _table(spark, data_dir, "documents")
+    return exact_duplicates.duplicate_groups(docs, exact_duplicates.newer_half(docs))
+
+
+def document_quality_job(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """A quality score for every document, learned from ``labels``."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit(docs, _table(spark, data_dir, "labels"))
+    return quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def document_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the ``lang`` column."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify(docs, language.fit(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The nearest vectors of every fiftieth embedding among all others."""
+    return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k)
+
+
+def judged_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on the url of every page."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
