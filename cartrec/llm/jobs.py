@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import exact_duplicates, language, packing, quality, url_filter, vector_search
+from cartrec.llm import exact_duplicates, language, packing, privacy, quality, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -69,3 +69,15 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 def judged_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the url of every page."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, positions and a digest of the personal data in every document."""
+    found = privacy.find_personal_data(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in privacy.KINDS],
+        F.sha2(privacy.span_digest(F.col("spans")), 256).alias("base_sha256"),
+        privacy.span_digest(F.concat("spans", "terms")).alias("spans"),
+    )
