@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import exact_duplicates, language, packing, privacy, quality, shingle_join, url_filter, vector_search
+from cartrec.llm import exact_duplicates, language, packing, privacy, quality, repeated_passages, shingle_join, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -87,3 +87,8 @@ def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 %
     alike."""
     return shingle_join.similar_documents(_table(spark, data_dir, "documents"), size=4, num=85, den=100)
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
