@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import exact_duplicates, language, packing, privacy, quality, repeated_passages, shingle_join, url_filter, vector_search
+from cartrec.llm import exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -92,3 +92,9 @@ def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
+
+
+def sampled_segmentations_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    path = model_path or tokenizer_file("piece_bpe_32k.model")
+    return segmentation.sample_segmentations(_table(spark, data_dir, "documents"), path)
