@@ -80,15 +80,20 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(fingerprint, schema)
 
 
-def _index(sets: DataFrame) -> DataFrame:
+def _index(sets: DataFrame, num: int, den: int) -> DataFrame:
     """The lists of tokens that several sets share, each entry with the set
-    before it and the first set of the list."""
+    before it and the first set of the list.
+
+    Lists are in order of size, so an entry whose neighbours are too small and
+    too large for it matches nothing in the list and is left out.
+    """
     postings = sets.select(F.posexplode("tokens").alias("place", "token"), "set_id", "n")
     entry = F.struct("set_id", "n", "place")
     order = Window.partitionBy("token").orderBy("n", "set_id")
     return (
-        postings.withColumn("before", F.lag(entry).over(order)).withColumn("after", F.lead("set_id").over(order))
-        .withColumn("first", F.first(entry).over(order)).filter("before IS NOT NULL OR after IS NOT NULL").drop("after")
+        postings.withColumn("before", F.lag(entry).over(order)).withColumn("after", F.lead("n").over(order))
+        .withColumn("first", F.first(entry).over(order))
+        .filter((F.col("before.n") * den >= F.col("n") * num) | (F.col("n") * den >= F.col("after") * num)).drop("after")
     )
 
 
@@ -131,18 +136,18 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     named = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"))
     named = stored(named, "distinct-sets")
     distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
-    index = stored(_index(distinct), "shared-shingles")
+    index = stored(_index(distinct, num, den), "shared-shingles")
 
-    wanted = index.select("set_id").distinct().join(rows.select(F.col("row").alias("set_id"), "doc_id", "text_key"), "set_id")
-    same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
-    texts = docs.alias("d").join(wanted.alias("w"), same).select("set_id", "text")
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key")
+    wanted = index.select("set_id").distinct().join(rows.select(F.col("row").alias("set_id"), id_key, "text_key"), "set_id")
+    texts = docs.select(id_key, "text_key", "text").join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
     arrow = pa.schema([("set_id", pa.int64()), ("members", pa.binary())])
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield record_batch(arrow, [batch["set_id"], [shingles(t, size).tobytes() for t in utf8(batch["text"])]])
 
-    sets = stored(texts.mapInArrow(members, "set_id long, members binary").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = stored(texts.select("set_id", "text").mapInArrow(members, "set_id long, members binary"), "shingle-sets")
 
     near = lambda other: index.filter(
         (F.col(f"{other}.set_id") != F.col("set_id")) & _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
