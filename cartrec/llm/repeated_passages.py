@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartrec.llm.text import keyed, prefix_sums, range_hashes, record_batch, stored, utf8
+from cartrec.llm.text import keyed, prefix_sums, range_hashes, record_batch, utf8
 
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 1 << 20
+KNOWN_PARTS = 500_000
 _INDEX_BITS = 21
 
 
@@ -41,7 +42,7 @@ def anchors(text: bytes) -> np.ndarray:
         return np.zeros(0, np.int64)
     sums = prefix_sums(np.frombuffer(text, np.uint8))
     runs = range_hashes(sums, slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, None))
-    return _slide(runs, LENGTH - ANCHOR + 1).view(np.int64)
+    return (_slide(runs, LENGTH - ANCHOR + 1) >> np.uint64(16)).view(np.int64)
 
 
 def _differs(values: np.ndarray) -> np.ndarray:
@@ -135,7 +136,10 @@ def _repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     shard, anchor, known = _Shard(), None, {}
     for batch in batches:
         found = []
-        for now, doc_id, text_key, start, text in zip(*[c.to_pylist() for c in batch.columns]):
+        for now, doc_id, text_key, start, stop, text in zip(*[c.to_pylist() for c in batch.columns]):
+            if text is None:
+                found.append((doc_id, text_key, start, stop))
+                continue
             if now != anchor:
                 if shard.size >= SHARD_BYTES or len(shard.stretches):
                     found += shard.close(goes_on=False)
@@ -165,8 +169,13 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
 
 def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of all stretches that share one of the listed anchors."""
-    arrow = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("part", pa.binary())])
+    """The text of all stretches that share one of the listed anchors.
+
+    Text that an earlier document of the same task has too is known to be
+    repeated; only its place is passed on.
+    """
+    arrow = pa.schema([*[(c, pa.int64()) for c in ("anchor", "doc_id", "text_key", "start", "stop")], ("part", pa.binary())])
+    known: dict[bytes, int] = {}
     for batch in batches:
         rows = []
         for doc_id, text_key, text, shared in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["anchors"]):
@@ -174,9 +183,21 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if not len(own):
                 continue
             begins = np.flatnonzero(_differs(own))
-            ends = np.append(begins[1:], len(own))
+            ends = np.append(begins[1:], len(own)) + LENGTH - 1
             kept = np.isin(own[begins], shared.values.to_numpy())
-            rows += [(int(own[b]), doc_id, text_key, int(b), text[b : e + LENGTH - 1]) for b, e in zip(begins[kept], ends[kept])]
+            place = None
+            for anchor, begin, end in zip(own[begins[kept]].tolist(), begins[kept].tolist(), ends[kept].tolist()):
+                part = text[begin:end]
+                if known.setdefault(part, doc_id) >= doc_id:
+                    known[part] = doc_id
+                    rows.append((anchor, doc_id, text_key, begin, end, part))
+                elif place and begin <= place[4]:
+                    place[4] = end
+                else:
+                    place = [anchor, doc_id, text_key, begin, end, None]
+                    rows.append(place)
+        if len(known) > KNOWN_PARTS:
+            known.clear()
         if rows:
             yield record_batch(arrow, zip(*rows))
 
@@ -199,12 +220,12 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
         .filter("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     )
     around = named.join(shared, "doc_id").select("doc_id", "text_key", "text", "anchors").mapInArrow(
-        _around_anchors, "anchor long, doc_id long, text_key long, start long, part binary"
+        _around_anchors, "anchor long, doc_id long, text_key long, start long, stop long, part binary"
     )
     parts = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
         _repeated_parts, "doc_id long, text_key long, start long, stop long"
     )
-    removed = stored(parts.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("parts")), "repeated-parts")
+    removed = parts.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "stop")).alias("parts"))
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text_key long" + ", kept binary" * keep_text
     arrow = pa.schema([
@@ -217,7 +238,7 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
             rows = []
             for doc_id, text_key, text, parts in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["parts"].to_pylist()):
                 kept, at, spans = [], 0, 0
-                for part in sorted((p["start"], p["stop"]) for p in parts or []):
+                for part in sorted((p["start"], p["stop"]) for p in parts or [] if p["text_key"] == text_key):
                     if part[0] > at or not spans:
                         kept.append(text[at : part[0]])
                         spans += 1
@@ -227,4 +248,7 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
             if rows:
                 yield record_batch(arrow, zip(*rows))
 
-    return docs.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "parts").mapInArrow(cut, schema)
+    # Both joins deal the texts out by doc_id alone, so Spark does it once.
+    rows = named.join(removed, "doc_id", "left").select("doc_id", "text_key", "text", "parts")
+    unnamed = docs.filter("doc_id IS NULL").select("doc_id", "text_key", "text", F.lit(None).cast(rows.schema["parts"].dataType).alias("parts"))
+    return rows.unionByName(unnamed).mapInArrow(cut, schema)
