@@ -21,6 +21,7 @@ from cartrec.llm.components import components
 from cartrec.llm.text import keyed, mix, record_batch, shingles, stored, utf8
 
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
+FLIP_BITS = 1024
 _CHUNK = 1 << 14
 
 
@@ -58,11 +59,12 @@ def _chunks(items) -> Iterator[pa.RecordBatch]:
 
 
 def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """Each row's set size, a 128-bit key of its set, and the tokens among
-    which it must share one with every set that reaches the threshold."""
+    """Each row's set size, a 128-bit key of its set, the tokens among which it
+    must share one with every set that reaches the threshold, and a bitmap in
+    which each member of the set flips one bit."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, size))
-    schema = "doc_id long, text_key long, n long, set_key binary, tokens array<long>"
-    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64()))])
+    schema = "doc_id long, text_key long, n long, set_key binary, tokens array<long>, flips binary"
+    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64())), ("flips", pa.binary())])
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +76,8 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
                 level = levels.value[(own % np.uint64(FREQUENCY_CELLS)).astype(np.int64)].astype(np.uint64)
                 order = (level << np.uint64(57)) | (own >> np.uint64(7))
                 order.sort()
-                rows.append((n, key, order[: n + (num * n // -den) + 1 if n else 0].astype(np.int64)))
+                flips = np.packbits(np.bincount((own >> np.uint64(40)).astype(np.int64) % FLIP_BITS, minlength=FLIP_BITS) % 2 == 1)
+                rows.append((n, key, order[: n + (num * n // -den) + 1 if n else 0].astype(np.int64), flips.tobytes()))
             yield record_batch(arrow, [batch["doc_id"], batch["text_key"], *zip(*rows)])
 
     return docs.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(fingerprint, schema)
@@ -103,22 +106,48 @@ def _possible(n: Column, place: Column, m: Column, other_place: Column, num: int
     return (F.least(n, m) * den >= F.greatest(n, m) * num) & (most * (num + den) >= (n + m) * num)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps do not rule out the threshold: two sets
+    differ in at least as many members as their bitmaps differ in bits."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
+            different = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = batch["n"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(different * (num + den) <= total * (den - num)))
+
+    side = lambda key, bits, n: rows.select(F.col("row").alias(key), F.col("flips").alias(bits), F.col("n").alias(n))
+    both = pairs.join(side("a", "x", "n1"), "a").join(side("b", "y", "n2"), "b")
+    return both.select("a", "b", "x", "y", (F.col("n1") + F.col("n2")).alias("n")).mapInArrow(compare, "a long, b long")
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, by their members."""
+    pairs = stored(_plausible(pairs, rows, num, den), "plausible-pairs")
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key")
+    wanted = stored(rows.select("row", id_key, "text_key").join(sets, "row"), "compared-sets")
+    texts = docs.select(id_key, "text_key", "text").join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = pa.schema([("row", pa.int64()), ("members", pa.binary())])
+        for batch in batches:
+            yield record_batch(arrow, [batch["row"], [shingles(t, size).tobytes() for t in utf8(batch["text"])]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
+                both = np.frombuffer(x.as_py() + y.as_py(), np.uint64)
+                both = np.sort(both, kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(den * common >= num * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    rows = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return rows.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    found = stored(texts.select("row", "text").mapInArrow(members, "row long, members binary"), "shingle-sets")
+    both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar-pairs")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -138,22 +167,11 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
     index = stored(_index(distinct, num, den), "shared-shingles")
 
-    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key")
-    wanted = index.select("set_id").distinct().join(rows.select(F.col("row").alias("set_id"), id_key, "text_key"), "set_id")
-    texts = docs.select(id_key, "text_key", "text").join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
-    arrow = pa.schema([("set_id", pa.int64()), ("members", pa.binary())])
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield record_batch(arrow, [batch["set_id"], [shingles(t, size).tobytes() for t in utf8(batch["text"])]])
-
-    sets = stored(texts.select("set_id", "text").mapInArrow(members, "set_id long, members binary"), "shingle-sets")
-
     near = lambda other: index.filter(
         (F.col(f"{other}.set_id") != F.col("set_id")) & _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
     ).select(F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b"))
     tried = stored(near("before").union(near("first")).distinct(), "neighbour-pairs")
-    links = stored(_linked(tried, sets, num, den), "similar-pairs")
+    links = _linked(tried, rows, docs, size, num, den)
     groups = stored(components(links), "similar-groups")
 
     # Pairs in one list that are not yet in one group, by blocks of sizes: a
@@ -169,7 +187,7 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
         (F.col("l.set_id") < F.col("r.set_id")) & (F.col("l.component") != F.col("r.component"))
         & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_linked(open_pairs, sets, num, den), "similar-pairs")
+    more = _linked(open_pairs, rows, docs, size, num, den)
     if more.limit(1).count():
         groups = stored(components(links.union(more)), "similar-groups")
 
