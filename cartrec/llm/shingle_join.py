@@ -21,7 +21,7 @@ from cartrec.llm.components import components
 from cartrec.llm.text import keyed, mix, record_batch, shingles, stored, utf8
 
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
-FLIP_BITS = 1024
+FLIP_BITS = 1024  # in the smallest bitmaps
 _CHUNK = 1 << 14
 
 
@@ -60,8 +60,8 @@ def _chunks(items) -> Iterator[pa.RecordBatch]:
 
 def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     """Each row's set size, a 128-bit key of its set, the tokens among which it
-    must share one with every set that reaches the threshold, and a bitmap in
-    which each member of the set flips one bit."""
+    must share one with every set that reaches the threshold, and a bitmap of
+    at least as many bits as members in which each member flips one bit."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, size))
     schema = "doc_id long, text_key long, n long, set_key binary, tokens array<long>, flips binary"
     arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64())), ("flips", pa.binary())])
@@ -76,7 +76,8 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
                 level = levels.value[(own % np.uint64(FREQUENCY_CELLS)).astype(np.int64)].astype(np.uint64)
                 order = (level << np.uint64(57)) | (own >> np.uint64(7))
                 order.sort()
-                flips = np.packbits(np.bincount((own >> np.uint64(40)).astype(np.int64) % FLIP_BITS, minlength=FLIP_BITS) % 2 == 1)
+                bits = max(FLIP_BITS, 1 << n.bit_length())
+                flips = np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1)
                 rows.append((n, key, order[: n + (num * n // -den) + 1 if n else 0].astype(np.int64), flips.tobytes()))
             yield record_batch(arrow, [batch["doc_id"], batch["text_key"], *zip(*rows)])
 
@@ -112,10 +113,13 @@ def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFra
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
-            different = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            total = batch["n"].to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(different * (num + den) <= total * (den - num)))
+            keep = []
+            for x, y, total in zip(batch["x"], batch["y"], batch["n"].to_pylist()):
+                short, long = sorted((np.frombuffer(b.as_py(), np.uint64) for b in (x, y)), key=len)
+                while len(long) > len(short):  # as if made with half the bits
+                    long = long[: len(long) // 2] ^ long[len(long) // 2 :]
+                keep.append(int(np.bitwise_count(short ^ long).sum()) * (num + den) <= total * (den - num))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda key, bits, n: rows.select(F.col("row").alias(key), F.col("flips").alias(bits), F.col("n").alias(n))
     both = pairs.join(side("a", "x", "n1"), "a").join(side("b", "y", "n2"), "b")
