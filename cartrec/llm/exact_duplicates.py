@@ -93,8 +93,9 @@ def duplicate_groups(docs: DataFrame, in_batch: Column) -> DataFrame:
     repeated = found.unionByName(within.join(found.select("digest"), "digest", "left_anti"))
     repeated = stored(repeated, "repeated-digests")
 
-    # Equal digests are confirmed on the bytes themselves.
-    folded = _digests(docs, with_text=True).join(repeated.select("digest"), "digest", "left_semi")
+    # Equal digests are confirmed on the bytes themselves.  Repeated digests
+    # grow with the table, so this join is a shuffled one at every size.
+    folded = _digests(docs, with_text=True).join(repeated.select("digest").hint("merge"), "digest", "left_semi")
     differing = folded.groupBy("digest").agg((F.min("folded") == F.max("folded")).alias("same")).filter(~F.col("same"))
     if differing.limit(1).count():
         raise ValueError("two different texts share a SHA-256 digest")
