@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartrec.llm.features import LETTER_DIMS, held_out, letter_trigrams, training_counts
 from cartrec.llm.text import record_batch
 
-SAMPLE_PER_LANGUAGE = 600  # labelled documents learned from for each language
+SAMPLE_PER_LANGUAGE = 400  # labelled documents learned from for each language
 MIN_CODE_BITS = 15
 RIDGE = 0.3
 SHARPNESS = 6.0

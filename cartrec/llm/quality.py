@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartrec.llm.features import SHAPE_DIMS, held_out, shape_fourgrams, training_counts
 
-SAMPLE_PER_LABEL = 2_000  # labelled documents kept for each of the two labels
+SAMPLE_PER_LABEL = 1_000  # labelled documents kept for each of the two labels
 LATENT_DIMS = 64
 NEIGHBOURS = 15
 SHARPNESS = 4  # power of the cosine by which a neighbour's vote counts
