@@ -121,8 +121,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         return pairs.select("entity", "word", F.lit(0.0).alias("disclosure"))
     total = docs.count()
     used = (
-        docs.select(F.explode(_words(F.col("text"))).alias("word"))
-        .join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
+        docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     )
     information = F.log(F.lit(float(total)) / F.col("with_entity"))
     shared = F.log(F.least("together", "with_word", "with_entity") * float(total) / (F.col("with_word") * F.col("with_entity")))
