@@ -2,8 +2,8 @@
 
 Jobs that store tables, exports, models or streaming progress write below one
 shared folder: the session setting ``cartrec.work.dir`` if present, otherwise
-the cluster's ``spark.checkpoint.dir``, otherwise the catalogue's warehouse
-folder.  Every run takes a fresh sub-folder so that concurrent runs never
+the cluster's ``spark.checkpoint.dir``, otherwise, in local mode only, the
+catalogue's warehouse folder.  Every run takes a fresh sub-folder so that concurrent runs never
 collide and nothing is ever deleted.
 """
 
@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {WORK_DIR_SETTING} or spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/cartrec-work"
     return root.rstrip("/")
 

@@ -55,14 +55,14 @@ def open_store(
 
 
 def new_doc_ids() -> F.Column:
-    """24-hex document ids: 8 hex of the insert time in seconds, 6 random
-    hex for this write and 10 hex of a per-row counter."""
+    """30-hex document ids: 8 hex of the insert time in seconds, 6 random
+    hex for this write and the whole per-row counter in 16 hex."""
     write_tag = uuid.uuid4().hex[:6]
     return F.lower(
         F.concat(
             F.lpad(F.hex(F.unix_seconds(F.current_timestamp())), 8, "0"),
             F.lit(write_tag),
-            F.lpad(F.hex(F.monotonically_increasing_id()), 10, "0"),
+            F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"),
         )
     )
 

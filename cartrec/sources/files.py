@@ -16,13 +16,14 @@ def parse_ratings(lines: DataFrame, sep: str = RATING_SEPARATOR, col: str = "lin
     line split on the literal ``sep``; later fields are ignored.
 
     A line with fewer than three fields, or whose fields are not an int, an
-    int and a number, fails the job with the line in the message.
+    int and a finite number, fails the job with the line in the message once
+    its values are read; counting the rows alone does not read them.
     """
     fields = split_fields(col, sep)
     user = F.get(fields, 0).try_cast("int")
     item = F.get(fields, 1).try_cast("int")
     rating = F.get(fields, 2).try_cast("double")
-    bad = (F.size(fields) < 3) | user.isNull() | item.isNull() | rating.isNull()
+    bad = (F.size(fields) < 3) | user.isNull() | item.isNull() | ~F.coalesce(F.abs(rating) < float("inf"), F.lit(False))
     fail = F.raise_error(F.concat(F.lit("malformed rating line: "), F.coalesce(F.col(col), F.lit("NULL"))))
 
     def checked(c: Column) -> Column:

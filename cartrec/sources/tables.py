@@ -171,7 +171,7 @@ def replace_days(
     days = sorted({int(d) for d in days})
     rows = by_partition(df.where(F.col(partition_col).isin(days)), partition_col)
     rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)  # holds no files if all days are empty
     present = partition_values(staged, partition_col)
     provider, location = table_layout(spark, table)
     if provider == "parquet" and location and outputs.owns(location):

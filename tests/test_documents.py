@@ -102,7 +102,7 @@ def test_new_ids_are_unique_hex(spark, scratch):
     D.append_collection(docs, s, "n")
     D.append_collection(docs, s, "n")
     ids = [r.doc_id for r in D.read_collection(spark, s, "n").collect()]
-    assert len(ids) == 100 == len(set(ids)) and all(len(i) == 24 for i in ids)
+    assert len(ids) == 100 == len(set(ids)) and all(len(i) == 30 for i in ids)
     assert D.first_rows(D.read_collection(spark, s, "n"), 3, ["doc_id"]).count() == 3
 
 
@@ -116,3 +116,12 @@ def test_connector_format_receives_rows_and_collection(spark, scratch):
 def test_count_whole_and_filtered(spark, store):
     assert D.count_rows(D.read_collection(spark, store, "people")).first().n == 5
     assert D.count_rows(D.match_documents(spark, store, "test", "test", 4)).first().n == 2
+
+
+def test_ids_stay_distinct_over_many_partitions(spark, scratch):
+    """Two appends of documents from 200 partitions each."""
+    s = D.open_store(scratch, create=True)
+    for _ in range(2):
+        docs = spark.range(0, 2000, 1, 200).select(F.to_json(F.struct("id")).alias("doc"))
+        D.append_collection(docs, s, "many")
+    assert D.read_collection(spark, s, "many").select("doc_id").distinct().count() == 4000
