@@ -4,7 +4,8 @@ Every stretch of ``LENGTH`` bytes has an anchor: the smallest hash among its
 short runs of bytes.  Equal stretches have equal anchors, so only the text
 around anchors that several documents share has to be compared.  That text is
 dealt out by anchor, and each shard sorts its suffixes to find equal stretches
-and the earliest document that holds them.
+and the earliest document that holds them.  Of equal texts only the earliest is
+compared; the others are repeated from end to end.
 """
 
 from __future__ import annotations
@@ -92,15 +93,15 @@ class _Shard:
         self.size = 0
         self.stretches, self.holders = np.zeros(0, f"S{LENGTH}"), np.zeros(0, np.int64)
 
-    def add(self, doc_id: int, text_key: int, start: int, text: bytes) -> None:
-        self.rows.append((doc_id, text_key, start, text))
+    def add(self, doc_id: int, text_no: int, start: int, text: bytes) -> None:
+        self.rows.append((doc_id, text_no, start, text))
         self.size += len(text)
 
     def close(self, goes_on: bool) -> Iterator[tuple[int, int, int, int]]:
-        """The repeated parts, as (doc_id, text_key, start, stop)."""
+        """The repeated parts, as (doc_id, text_no, start, stop)."""
         if not self.rows:
             return
-        doc_ids, text_keys, starts, texts = zip(*self.rows)
+        doc_ids, text_nos, starts, texts = zip(*self.rows)
         lengths = np.array([len(t) for t in texts])
         data = np.frombuffer(b"".join(texts), np.uint8)
         begins = np.cumsum(lengths) - lengths
@@ -125,31 +126,31 @@ class _Shard:
         rows = np.searchsorted(begins, edges[::2], "right") - 1
         for row, begin, end in zip(rows, edges[::2], edges[1::2]):
             start = starts[row] + int(begin - begins[row])
-            yield doc_ids[row], text_keys[row], start, start + int(end - begin) + LENGTH - 1
+            yield doc_ids[row], text_nos[row], start, start + int(end - begin) + LENGTH - 1
         self.rows, self.size = [], 0
 
 
-_PARTS = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_key", "start", "stop")])
+_PARTS = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_no", "start", "stop")])
 
 
 def _repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard, anchor, known = _Shard(), None, {}
     for batch in batches:
         found = []
-        for now, doc_id, text_key, start, stop, text in zip(*[c.to_pylist() for c in batch.columns]):
+        for now, doc_id, text_no, start, stop, text in zip(*[c.to_pylist() for c in batch.columns]):
             if text is None:
-                found.append((doc_id, text_key, start, stop))
+                found.append((doc_id, text_no, start, stop))
                 continue
             if now != anchor:
                 if shard.size >= SHARD_BYTES or len(shard.stretches):
                     found += shard.close(goes_on=False)
                 anchor, known = now, {}
             if known.setdefault(text, doc_id) < doc_id:  # an earlier document has all of it
-                found.append((doc_id, text_key, start, start + len(text)))
+                found.append((doc_id, text_no, start, start + len(text)))
                 continue
             if shard.size + len(text) > 1.5 * SHARD_BYTES:
                 found += shard.close(goes_on=True)
-            shard.add(doc_id, text_key, start, text)
+            shard.add(doc_id, text_no, start, text)
         if found:
             yield record_batch(_PARTS, zip(*found))
     if found := list(shard.close(goes_on=False)):
@@ -172,13 +173,13 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The text of all stretches that share one of the listed anchors.
 
     Text that an earlier document of the same task has too is known to be
-    repeated; only its place is passed on.
+    repeated; only its place is passed on, from ``start`` to ``stop``.
     """
-    arrow = pa.schema([*[(c, pa.int64()) for c in ("anchor", "doc_id", "text_key", "start", "stop")], ("part", pa.binary())])
+    arrow = pa.schema([*[(c, pa.int64()) for c in ("anchor", "doc_id", "text_no", "start", "stop")], ("part", pa.binary())])
     known: dict[bytes, int] = {}
     for batch in batches:
         rows = []
-        for doc_id, text_key, text, shared in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["anchors"]):
+        for doc_id, text_no, text, shared in zip(batch["doc_id"].to_pylist(), batch["text_no"].to_pylist(), utf8(batch["text"]), batch["anchors"]):
             own = anchors(text)
             if not len(own):
                 continue
@@ -190,11 +191,11 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 part = text[begin:end]
                 if known.setdefault(part, doc_id) >= doc_id:
                     known[part] = doc_id
-                    rows.append((anchor, doc_id, text_key, begin, end, part))
+                    rows.append((anchor, doc_id, text_no, begin, 0, part))
                 elif place and begin <= place[4]:
                     place[4] = end
                 else:
-                    place = [anchor, doc_id, text_key, begin, end, None]
+                    place = [anchor, doc_id, text_no, begin, end, None]
                     rows.append(place)
         if len(known) > KNOWN_PARTS:
             known.clear()
@@ -212,20 +213,24 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     table gives no rows.  Columns: doc_id, n_bytes, n_removed, n_spans,
     kept_sha256, text_key and, with ``keep_text``, the remaining bytes.
     """
-    docs = keyed(docs.select("doc_id", "text"))
+    docs = docs.select("doc_id", "text").withColumn("digest", F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256))
     named = docs.filter("doc_id IS NOT NULL")
+    first = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("digest").alias("first"))
+    # Numbers the texts of a doc_id that no smaller doc_id has; 0 for copies.
+    text_no = F.coalesce(F.array_position(F.array_sort("first"), F.col("digest")), F.lit(0)).cast("long")
+    earliest = named.join(first, "doc_id").withColumn("text_no", text_no).filter("text_no > 0")
     by_anchor = Window.partitionBy("anchor")
     shared = (
-        _anchored(named).withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
+        _anchored(earliest).withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
         .filter("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     )
-    around = named.join(shared, "doc_id").select("doc_id", "text_key", "text", "anchors").mapInArrow(
-        _around_anchors, "anchor long, doc_id long, text_key long, start long, stop long, part binary"
+    around = earliest.join(shared, "doc_id").select("doc_id", "text_no", "text", "anchors").mapInArrow(
+        _around_anchors, "anchor long, doc_id long, text_no long, start long, stop long, part binary"
     )
     parts = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
-        _repeated_parts, "doc_id long, text_key long, start long, stop long"
+        _repeated_parts, "doc_id long, text_no long, start long, stop long"
     )
-    removed = parts.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "start", "stop")).alias("parts"))
+    removed = parts.groupBy("doc_id").agg(F.collect_list(F.struct("text_no", "start", "stop")).alias("parts"))
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text_key long" + ", kept binary" * keep_text
     arrow = pa.schema([
@@ -236,9 +241,12 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text_key, text, parts in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["parts"].to_pylist()):
+            for doc_id, text_key, text, text_no, parts in zip(
+                batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["text_no"].to_pylist(), batch["parts"].to_pylist()
+            ):
                 kept, at, spans = [], 0, 0
-                for part in sorted((p["start"], p["stop"]) for p in parts or [] if p["text_key"] == text_key):
+                own = [(p["start"], p["stop"]) for p in parts or [] if p["text_no"] == text_no]
+                for part in [(0, len(text))] if text_no == 0 and len(text) >= LENGTH else sorted(own):
                     if part[0] > at or not spans:
                         kept.append(text[at : part[0]])
                         spans += 1
@@ -248,7 +256,9 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
             if rows:
                 yield record_batch(arrow, zip(*rows))
 
-    # Both joins deal the texts out by doc_id alone, so Spark does it once.
-    rows = named.join(removed, "doc_id", "left").select("doc_id", "text_key", "text", "parts")
-    unnamed = docs.filter("doc_id IS NULL").select("doc_id", "text_key", "text", F.lit(None).cast(rows.schema["parts"].dataType).alias("parts"))
-    return rows.unionByName(unnamed).mapInArrow(cut, schema)
+    # All joins deal the same columns out by doc_id alone, so Spark does it once.
+    rows = named.join(first, "doc_id", "left").join(removed, "doc_id", "left").select("doc_id", "text", text_no.alias("text_no"), "parts")
+    unnamed = docs.filter("doc_id IS NULL").select(
+        "doc_id", "text", F.lit(None).cast("long").alias("text_no"), F.lit(None).cast(rows.schema["parts"].dataType).alias("parts")
+    )
+    return keyed(rows.unionByName(unnamed)).mapInArrow(cut, schema)

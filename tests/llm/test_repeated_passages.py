@@ -62,7 +62,7 @@ def test_an_anchor_over_many_shards(monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 400)
     rng = random.Random(3)
     rows = [(7, i, 0, 0, 0, bytes(rng.choice(b"ab") for _ in range(rng.choice([0, 3]))) + b"m" * 55 + bytes([97 + i % 5])) for i in range(200)]
-    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], names=["anchor", "doc_id", "text_key", "start", "stop", "part"])
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], names=["anchor", "doc_id", "text_no", "start", "stop", "part"])
     gone = {i: np.zeros(70, bool) for i in range(200)}
     for out in repeated_passages._repeated_parts(iter([batch])):
         for r in out.to_pylist():
