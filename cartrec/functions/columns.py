@@ -29,9 +29,13 @@ def _col(c: Column | str) -> Column:
 
 
 def json_field(col: Column | str, path: str) -> Column:
-    """Text at ``path`` of JSON text; NULL for bad JSON or an absent key.
+    """Text at ``path`` of JSON text; NULL for an absent key and for text that
+    is not one valid JSON value: single quotes, trailing text, repeated keys.
     Keys are case-sensitive and a bare number yields its text."""
-    return F.get_json_object(_col(col), path)
+    text = _col(col)
+    # In brackets, trailing text is an error or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get_json_object(text, path))
 
 
 def lenient_int(col: Column | str) -> Column:

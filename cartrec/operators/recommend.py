@@ -14,7 +14,6 @@ read back from storage.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
@@ -52,11 +51,17 @@ def _als(
     )
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Blocks of factors to train in: one for each task the cluster runs at
+    once.  Factors repeat exactly only with an equal number of blocks."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def als_explicit(
-    ratings: DataFrame, rank: int = 10, iterations: int = 2, reg: float = 0.01, blocks: int = 4, seed: int = 42
+    ratings: DataFrame, rank: int = 10, iterations: int = 2, reg: float = 0.01, blocks: int | None = None, seed: int = 42
 ) -> ALSModel:
     """Factorise observed ratings; every rating line counts, repeats too."""
-    return _als(rank, iterations, reg, False, 1.0, blocks, seed).fit(ratings)
+    return _als(rank, iterations, reg, False, 1.0, blocks or _parallelism(ratings), seed).fit(ratings)
 
 
 def als_implicit(
@@ -65,34 +70,11 @@ def als_implicit(
     iterations: int = 10,
     reg: float = 0.01,
     alpha: float = 1.0,
-    blocks: int = 4,
+    blocks: int | None = None,
     seed: int = 42,
 ) -> ALSModel:
     """Factorise ratings read as confidence-weighted preferences."""
-    return _als(rank, iterations, reg, True, alpha, blocks, seed).fit(ratings)
-
-
-def als_grid(
-    ratings: DataFrame,
-    ranks: list[int],
-    regs: list[float],
-    iterations: int = 2,
-    blocks: int = 4,
-    seed: int = 42,
-    parallelism: int = 2,
-) -> list[tuple[int, float, ALSModel]]:
-    """Explicit models for every (rank, regularisation) pair, up to
-    ``parallelism`` of them trained at once so small fits share the
-    cluster."""
-    grid = [(r, g) for r in ranks for g in regs]
-
-    def fit(setting: tuple[int, float]) -> ALSModel:
-        rank, reg = setting
-        return _als(rank, iterations, reg, False, 1.0, blocks, seed).fit(ratings)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(fit, grid))
-    return [(r, g, m) for (r, g), m in zip(grid, models)]
+    return _als(rank, iterations, reg, True, alpha, blocks or _parallelism(ratings), seed).fit(ratings)
 
 
 def factor_tables(model: ALSModel) -> DataFrame:

@@ -68,13 +68,13 @@ def _training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings(spark, data_dir)
 
 
-def als_explicit_fit_job(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 2, blocks: int = 4, seed: int = 42) -> DataFrame:
+def als_explicit_fit_job(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 2, blocks: int | None = None, seed: int = 42) -> DataFrame:
     """Explicit ALS factors, one row per user and per item."""
     return rec.factor_tables(rec.als_explicit(_training_ratings(spark, data_dir), rank, iterations, 0.01, blocks, seed))
 
 
 def als_implicit_fit_job(
-    spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 10, alpha: float = 1.0, blocks: int = 4, seed: int = 42
+    spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 10, alpha: float = 1.0, blocks: int | None = None, seed: int = 42
 ) -> DataFrame:
     """Implicit ALS factors, one row per user and per item."""
     model = rec.als_implicit(_training_ratings(spark, data_dir), rank, iterations, 0.01, alpha, blocks, seed)
@@ -160,7 +160,7 @@ def implicit_als_recommend_job(
     data_dir: str,
     users: list[int] | None = None,
     n: int = 10,
-    blocks: int = 4,
+    blocks: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Train an implicit model, export its factors, and return the ``n``

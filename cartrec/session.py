@@ -46,10 +46,9 @@ def unique_name(label: str) -> str:
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.
+    Every task counts its own rows, so only counts are exchanged.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_dimension(

@@ -2,7 +2,7 @@
 
 ``<root>/collection=<name>/`` holds one document per line.  Each stored line
 is the document's own JSON text with its id added as the first field
-``_id``, so collections read as tables through Spark's JSON source: fields
+``_stored_id``, so collections read as tables through Spark's JSON source: fields
 of all documents are unioned, comparisons on top-level fields are pushed
 into the scan, and reading one collection prunes the others.  Relaxed JSON
 (bare keys, single quotes) is accepted everywhere.
@@ -25,8 +25,13 @@ from cartrec.sources import outputs
 # Parser options for relaxed JSON documents.
 RELAXED_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "FAILFAST"}
 
-# A stored line: the id field inserted right after the opening brace.
-_STORED_LINE = r'^\{"_id":"([0-9a-fA-F]*)"(,?)(.*)$'
+# Name of the field that holds the id in a stored line; documents may have an
+# ``_id`` of their own.
+ID_FIELD = "_stored_id"
+
+# A stored line: the id field inserted right after the opening brace.  Texts
+# may hold any character but a line break, such as U+2028.
+_STORED_LINE = r'(?s)^(\{"_stored_id":"(?:[^"\\]|\\.)*+"),?(.*)$'
 
 
 @dataclass
@@ -80,7 +85,10 @@ def parse_documents(df: DataFrame, schema: str | T.StructType, col: str = "doc")
     fails the job."""
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    parsed = F.from_json(F.col(col), schema, RELAXED_JSON)
+    # In brackets, text after the document is an error or a second element.
+    found = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema), RELAXED_JSON)
+    fail = F.raise_error(F.concat(F.lit("not one JSON document: "), F.col(col)))
+    parsed = F.when(F.col(col).isNull() | (F.size(found) == 1), F.get(found, F.lit(0))).otherwise(fail)
     keep = [c for c in df.columns if c != col]
     return df.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
 
@@ -131,15 +139,15 @@ def import_collections(table: DataFrame, store: DocumentStore) -> None:
 
 
 def _line_expr(docs: DataFrame) -> F.Column:
-    """The stored line of each document: its text with ``"_id":"<id>"``
+    """The stored line of each document: its text with ``"_stored_id":"<id>"``
     inserted after the opening brace (and a comma unless the document is
     empty).  Everything else in the text is kept byte for byte."""
     doc = F.col("doc")
     doc_id = F.col("doc_id") if "doc_id" in docs.columns else new_doc_ids()
-    rest = F.substring(doc, 2, 1 << 30)
+    rest = F.expr("substring(doc, 2)")
     empty = F.regexp_like(doc, F.lit(r"^\{\s*\}$"))
     bad = doc.isNull() | ~F.regexp_like(doc, F.lit(r"^\{")) | F.regexp_like(doc, F.lit("[\\r\\n]"))
-    prefix = F.concat(F.lit('{"_id":"'), doc_id, F.lit('"'))
+    prefix = F.rtrim(F.to_json(F.struct(F.coalesce(doc_id, F.lit("")).alias(ID_FIELD))), F.lit("}"))
     line = F.when(bad, F.raise_error(F.lit("a stored document must be one line of JSON object text"))).otherwise(
         F.when(empty, F.concat(prefix, rest)).otherwise(F.concat(prefix, F.lit(","), rest))
     )
@@ -159,8 +167,8 @@ def read_collection(spark: SparkSession, store: DocumentStore, name: str | None
     raw = spark.read.options(**text_opts).text(store.path(name))
     m = F.regexp_extract
     return raw.select(
-        m("value", _STORED_LINE, 1).alias("doc_id"),
-        F.concat(F.lit("{"), m("value", _STORED_LINE, 3)).alias("doc"),
+        F.get_json_object(F.concat(m("value", _STORED_LINE, 1), F.lit("}")), f"$.{ID_FIELD}").alias("doc_id"),
+        F.concat(F.lit("{"), m("value", _STORED_LINE, 2)).alias("doc"),
     )
 
 
@@ -170,7 +178,7 @@ def infer_collection(spark: SparkSession, store: DocumentStore, name: str | None
     if store.fmt != "jsonl":
         return _connector_read(spark, store, name, {}).drop("_id")
     df = spark.read.options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
-    return df.drop("_id")
+    return df.drop(ID_FIELD)
 
 
 def read_collection_typed(
@@ -180,15 +188,16 @@ def read_collection_typed(
     ignored."""
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    full = T.StructType([T.StructField("_id", T.StringType())] + list(schema.fields))
+    id_field = ID_FIELD if store.fmt == "jsonl" else "_id"
+    full = T.StructType([T.StructField(id_field, T.StringType()), *schema.fields])
     if store.fmt != "jsonl":
         opts = _connector_options(store, name, {})
         df = spark.read.format(store.fmt).schema(full).options(**opts).load()
     else:
         df = spark.read.schema(full).options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
     if with_id:
-        return df.withColumnRenamed("_id", "doc_id")
-    return df.drop("_id")
+        return df.withColumnRenamed(id_field, "doc_id")
+    return df.drop(id_field)
 
 
 def match_documents(
@@ -207,7 +216,7 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 def count_documents(spark: SparkSession, store: DocumentStore) -> DataFrame:
     """Documents per collection of the store."""
-    return spark.read.text(store.root).groupBy("collection").agg(F.count("*").alias("docs"))
+    return spark.read.schema("value string, collection string").text(store.root).groupBy("collection").agg(F.count("*").alias("docs"))
 
 
 def first_rows(df: DataFrame, n: int = 1, order_by: list[str] | None = None) -> DataFrame:

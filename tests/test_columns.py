@@ -76,3 +76,9 @@ def test_format_factors_reads_back(spark):
     back = spark.createDataFrame([(parsed,)], "f array<double>").select(F.col("f").cast("array<float>")).first()[0]
     expect = df.select("f").first()[0]
     assert back == expect
+
+
+def test_field_of_invalid_json_is_null(spark):
+    rows = ["{'PRD_SKC':'5'}", '{"PRD_SKC":"5"} xx', '{"PRD_SKC":"5"},{}', '{"PRD_SKC":"5","PRD_SKC":"6"}', "", '{"PRD_SKC":"5"}']
+    df = spark.createDataFrame([(r,) for r in rows], "param string")
+    assert [r[0] for r in df.select(C.variant_id("param")).collect()] == [None] * 5 + [5]

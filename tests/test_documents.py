@@ -125,3 +125,20 @@ def test_ids_stay_distinct_over_many_partitions(spark, scratch):
         docs = spark.range(0, 2000, 1, 200).select(F.to_json(F.struct("id")).alias("doc"))
         D.append_collection(docs, s, "many")
     assert D.read_collection(spark, s, "many").select("doc_id").distinct().count() == 4000
+
+
+def test_odd_ids_and_texts_read_back_as_stored(spark, scratch):
+    s = D.open_store(os.path.join(scratch, "odd-store"), create=True)
+    rows = [('a "b"\\c}', "01", '{"_id": 7, "t": "x y\u0085z"}'), ("", "01", "{}"), ("order-5}", "1", '{"t": "}"}')]
+    D.import_collections(spark.createDataFrame(rows, "doc_id string, collection string, doc string"), s)
+    assert sorted(tuple(r) for r in D.read_collection(spark, s, "01").collect()) == sorted((i, d) for i, c, d in rows if c == "01")
+    assert [tuple(r) for r in D.read_collection(spark, s, "1").collect()] == [("order-5}", '{"t": "}"}')]
+    assert sorted(D.infer_collection(spark, s, "01").columns) == ["_id", "t"]
+    assert sorted(tuple(r) for r in D.count_documents(spark, s).collect()) == [("01", 2), ("1", 1)]
+
+
+@pytest.mark.parametrize("text", ["", "{name: 'x'} garbage", "{name: 'x'}, {name: 'y'}"])
+def test_text_that_is_not_one_document_fails(spark, text):
+    docs = spark.createDataFrame([(text,)], "doc string")
+    with pytest.raises(Exception):
+        D.parse_documents(docs, "name string").collect()
