@@ -1,9 +1,10 @@
 """Jobs that build and maintain the day-partitioned add-to-cart fact table
 and the exports made from it.
 
-Every job reads the project tables from ``data_dir`` and writes below the
-session's shared work folder (see :mod:`cartrec.session`), in a fresh
-sub-folder per run.
+Every job reads the project tables from ``data_dir``.  Jobs that maintain the
+fact table take the name and location of a lasting one, which is created if
+absent.  Without a name they work on a new table below the session's shared
+work folder (see :mod:`cartrec.session`) that starts with the stored history.
 """
 
 from __future__ import annotations
@@ -12,25 +13,26 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartrec.functions.columns import CART_ADD_CODE
 from cartrec.operators.cart import (
     cart_export_rows,
     cart_facts_all_days,
+    click_date_id,
     daily_cart_facts,
     undated,
 )
 from cartrec.operators.history import user_cart_history
 from cartrec.plans import sql_parts as q
-from cartrec.session import new_work_dir, unique_name
+from cartrec.session import new_work_dir, read_if_present, unique_name
 from cartrec.sources.files import export_parts, export_single_file, read_lines, to_lines
 from cartrec.sources.tables import (
     FACT_COLUMNS,
     append_partitions,
+    compact_days,
     copy_partition,
     create_fact_table,
-    create_own_fact_table,
+    open_fact_table,
     overwrite_partition,
     partition_values,
     read_table,
@@ -67,11 +69,18 @@ def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_table_from_history(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> str:
     """Declare a new fact table and load the stored history into it."""
-    table = create_own_fact_table(spark, new_work_dir(spark, "cart_facts"), fmt=fmt)
+    table = create_fact_table(spark, new_work_dir(spark, "cart_facts"), fmt=fmt)
     append_partitions(spark, fact_history(spark, data_dir), table)
     return table
 
 
+def maintained_table(spark: SparkSession, data_dir: str, table: str | None, location: str | None) -> str:
+    """The lasting table a job was given, else a new one with the history."""
+    if table is None:
+        return fact_table_from_history(spark, data_dir)
+    return open_fact_table(spark, table, location or new_work_dir(spark, "cart_facts"))
+
+
 # --- one day ---------------------------------------------------------------
 
 DAILY_CART_FACTS_SQL = f"""
@@ -99,12 +108,12 @@ def daily_cart_facts_job(
     day: int = DEFAULT_DAY,
     event_code: str = CART_ADD_CODE,
     table: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Build day ``day`` of the fact table and store it as that day's
     partition, creating the table if needed; returns the stored day."""
     clicks, variants, products = cart_inputs(spark, data_dir)
-    if table is None:
-        table = create_fact_table(spark, new_work_dir(spark, "cart_facts"))
+    table = open_fact_table(spark, table or unique_name("cart_facts"), location or new_work_dir(spark, "cart_facts"))
     overwrite_partition(spark, daily_cart_facts(clicks, variants, products, day, event_code), table, day)
     return spark.table(table).where(F.col("date_id") == day)
 
@@ -127,7 +136,7 @@ def rebuild_days(
     clicks; all days are computed in one job and days without facts end up
     empty."""
     rebuilt = cart_facts_all_days(clicks, variants, products, event_code, days)
-    replace_days(spark, rebuilt, table, days, new_work_dir(spark, "staged_facts"))
+    replace_days(spark, rebuilt, table, days)
 
 
 def cart_facts_backfill_job(
@@ -136,11 +145,13 @@ def cart_facts_backfill_job(
     first_day: int = LOG_FIRST_DAY,
     last_day: int = LOG_LAST_DAY,
     event_code: str = CART_ADD_CODE,
+    table: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Rebuild every day of the click log into the stored fact table,
     replacing those days and keeping all older days; returns the table."""
     clicks, variants, products = cart_inputs(spark, data_dir)
-    table = fact_table_from_history(spark, data_dir)
+    table = maintained_table(spark, data_dir, table, location)
     rebuild_days(spark, table, clicks, variants, products, day_range(first_day, last_day), event_code)
     return spark.table(table)
 
@@ -148,10 +159,7 @@ def cart_facts_backfill_job(
 def completed_days(spark: SparkSession, ledger: str) -> set[int]:
     """Days a resumable backfill has recorded as complete (one ledger folder
     per day, read from the file listing)."""
-    try:
-        return partition_values(spark.read.parquet(ledger))
-    except AnalysisException:
-        return set()
+    return partition_values(read_if_present(spark, ledger, schema="done boolean, date_id bigint"))
 
 
 def record_days(spark: SparkSession, ledger: str, days: list[int]) -> None:
@@ -194,19 +202,56 @@ def cart_facts_resume_job(
     first_day: int = LOG_FIRST_DAY,
     last_day: int = LOG_LAST_DAY,
     days_per_run: int = 10,
+    table: str | None = None,
+    location: str | None = None,
+    ledger: str | None = None,
 ) -> DataFrame:
     """A backfill run in several restarts of at most ``days_per_run`` days
     each, until the ledger holds every day; returns the final table, which
-    equals one uninterrupted backfill."""
+    equals one uninterrupted backfill.  Given the table and ledger folder of
+    a stopped run, it goes on where that run ended."""
     clicks, variants, products = cart_inputs(spark, data_dir)
-    table = fact_table_from_history(spark, data_dir)
-    ledger = new_work_dir(spark, "backfill_ledger")
+    table = maintained_table(spark, data_dir, table, location)
+    ledger = ledger or new_work_dir(spark, "backfill_ledger")
     days = day_range(first_day, last_day)
     while resume_backfill(spark, table, clicks, variants, products, days, ledger, days_per_run):
         pass
     return spark.table(table)
 
 
+CART_FACTS_CATCH_UP_SQL = f"""
+SELECT {q.FACT_COLUMNS} FROM cart_fact_history
+UNION ALL
+SELECT {q.FACT_COLUMNS} FROM ({q.rebuilt_facts(0, 99999999)}) r
+WHERE date_id NOT IN (SELECT date_id FROM cart_fact_history)
+"""
+
+
+def cart_facts_catch_up_job(
+    spark: SparkSession, data_dir: str, table: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Load the click days for which the fact table holds no row yet; stored
+    days stay as they are.  Each day appears whole when the load commits, so
+    the next run completes what a stopped one left.  Returns the table."""
+    clicks, variants, products = cart_inputs(spark, data_dir)
+    table = maintained_table(spark, data_dir, table, location)
+    held = spark.table(table).select("date_id").distinct()
+    seen = clicks.select(click_date_id().alias("date_id")).distinct()
+    missing = [r.date_id for r in seen.join(held, "date_id", "left_anti").collect() if r.date_id is not None]
+    if missing:
+        rebuild_days(spark, table, clicks, variants, products, missing)
+    return spark.table(table)
+
+
+def cart_facts_compaction_job(
+    spark: SparkSession, table: str, first_day: int = 20251001, last_day: int = 20251031
+) -> DataFrame:
+    """Gather the small files of each stored day from ``first_day`` to
+    ``last_day`` into fewer, larger ones; returns the table."""
+    compact_days(spark, table, first_day, last_day, new_work_dir(spark, "compacted_facts"))
+    return spark.table(table)
+
+
 # --- exports -----------------------------------------------------------------
 
 SNAPSHOT_DAY = 20251115
@@ -282,13 +327,14 @@ WHERE date_id > 20251101 AND date_id <= 20251115 AND user_log_acct IS NOT NULL
 
 
 def cart_history_refresh_job(
-    spark: SparkSession, data_dir: str, as_of: str = REFRESH_AS_OF, rebuild_days_back: int = 7, window_days: int = 14
+    spark: SparkSession, data_dir: str, as_of: str = REFRESH_AS_OF, rebuild_days_back: int = 7, window_days: int = 14,
+    table: str | None = None, location: str | None = None,
 ) -> DataFrame:
     """Daily run: rebuild the ``rebuild_days_back`` days before ``as_of``
     from clicks into the stored table, then export each account's cart days
     over the trailing ``window_days`` days and return them."""
     clicks, variants, products = cart_inputs(spark, data_dir)
-    table = fact_table_from_history(spark, data_dir)
+    table = maintained_table(spark, data_dir, table, location)
     a = dt.date.fromisoformat(as_of)
     days = [int((a - dt.timedelta(days=k)).strftime("%Y%m%d")) for k in range(rebuild_days_back, 0, -1)]
     rebuild_days(spark, table, clicks, variants, products, days)
@@ -392,8 +438,14 @@ PROJECT_TABLES = ["mobile_clicks", "skc_snapshots", "product_snapshots", "cart_f
 
 
 def dated_sql_run_job(spark: SparkSession, data_dir: str, sql: str = DAY_FACT_COUNTS, run_date: int = RUN_DATE) -> DataFrame:
-    """Run one caller-supplied statement over the project tables (visible
-    under their own names) with ``:run_date`` bound as a parameter."""
-    for t in PROJECT_TABLES:
-        read_table(spark, data_dir, t).createOrReplaceTempView(t)
-    return run_sql(spark, sql, {"run_date": run_date})
+    """Run one caller-supplied statement with ``:run_date`` bound as a
+    parameter.  The project tables are visible under their own names while it
+    runs, except where the session has a table or view of that name."""
+    free = [t for t in PROJECT_TABLES if not spark.catalog.tableExists(t)]
+    try:
+        for t in free:
+            read_table(spark, data_dir, t).createOrReplaceTempView(t)
+        return run_sql(spark, sql, {"run_date": run_date})
+    finally:
+        for t in free:
+            spark.catalog.dropTempView(t)

@@ -1,9 +1,9 @@
 """Document-collection jobs: load, parse, build, filter, count and
 materialize collections of the shop's document store.
 
-The given ``doc_collections`` table is loaded into a JSON-lines store (one
-folder per collection, see :mod:`cartrec.sources.documents`) created for
-the run; each job then reads and writes collections through the store.
+Each job reads and writes the collections of the lasting ``store`` it is
+given (see :mod:`cartrec.sources.documents`).  Without one, the given
+``doc_collections`` table is first loaded into a store created for the run.
 """
 
 from __future__ import annotations
@@ -50,24 +50,24 @@ FROM doc_collections WHERE collection = 'people'
 COLLECTION_READ_RAW_SQL = "SELECT doc_id, doc FROM doc_collections WHERE collection = 'people'"
 
 
-def collection_read_raw_job(spark: SparkSession, data_dir: str, collection: str = "people", **options: str) -> DataFrame:
+def collection_read_raw_job(spark: SparkSession, data_dir: str, collection: str = "people", store: docs.DocumentStore | None = None, **options: str) -> DataFrame:
     """One collection's documents as stored: id and exact text."""
-    store = load_store(spark, data_dir, [collection])
+    store = store or load_store(spark, data_dir, [collection])
     return docs.read_collection(spark, store, collection, **options)
 
 
-def collection_infer_job(spark: SparkSession, data_dir: str, collection: str = "people") -> DataFrame:
+def collection_infer_job(spark: SparkSession, data_dir: str, collection: str = "people", store: docs.DocumentStore | None = None) -> DataFrame:
     """A collection as a table of the union of its documents' fields."""
-    store = load_store(spark, data_dir, [collection])
+    store = store or load_store(spark, data_dir, [collection])
     return docs.infer_collection(spark, store, collection)
 
 
 COLLECTION_TYPED_READ_SQL = f"SELECT name, age FROM ({_PEOPLE}) p"
 
 
-def collection_typed_read_job(spark: SparkSession, data_dir: str, collection: str = "people", schema: str = PEOPLE_SCHEMA) -> DataFrame:
+def collection_typed_read_job(spark: SparkSession, data_dir: str, collection: str = "people", schema: str = PEOPLE_SCHEMA, store: docs.DocumentStore | None = None) -> DataFrame:
     """A collection read with a given schema; other fields are ignored."""
-    store = load_store(spark, data_dir, [collection])
+    store = store or load_store(spark, data_dir, [collection])
     return docs.read_collection_typed(spark, store, collection, schema)
 
 
@@ -75,11 +75,11 @@ DOCUMENT_MATCH_GT_SQL = f"SELECT doc_id, {_NUMBER} AS value FROM doc_collections
 
 
 def document_match_gt_job(
-    spark: SparkSession, data_dir: str, collection: str = "test", field: str = "test", bound: int = 5
+    spark: SparkSession, data_dir: str, collection: str = "test", field: str = "test", bound: int = 5, store: docs.DocumentStore | None = None
 ) -> DataFrame:
     """Documents whose numeric field is strictly above ``bound``, filtered in
     the scan."""
-    store = load_store(spark, data_dir, [collection])
+    store = store or load_store(spark, data_dir, [collection])
     return docs.match_documents(spark, store, collection, field, bound)
 
 
@@ -98,17 +98,17 @@ def document_threshold_select_job(
 DOCUMENT_COUNT_SQL = "SELECT collection, count(*) AS docs FROM doc_collections GROUP BY collection"
 
 
-def document_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_count_job(spark: SparkSession, data_dir: str, store: docs.DocumentStore | None = None) -> DataFrame:
     """Documents per collection of the store."""
-    return docs.count_documents(spark, load_store(spark, data_dir))
+    return docs.count_documents(spark, store or load_store(spark, data_dir))
 
 
 FIRST_ROWS_PREVIEW_SQL = "SELECT doc_id, doc FROM doc_collections WHERE collection = 'people' ORDER BY doc_id LIMIT 5"
 
 
-def first_rows_preview_job(spark: SparkSession, data_dir: str, collection: str = "people", n: int = 5) -> DataFrame:
+def first_rows_preview_job(spark: SparkSession, data_dir: str, collection: str = "people", n: int = 5, store: docs.DocumentStore | None = None) -> DataFrame:
     """The first ``n`` documents of a collection in insertion (id) order."""
-    store = load_store(spark, data_dir, [collection])
+    store = store or load_store(spark, data_dir, [collection])
     return docs.first_rows(docs.read_collection(spark, store, collection), n, ["doc_id"])
 
 
@@ -119,10 +119,10 @@ SELECT {_NUMBER} AS spark FROM doc_collections WHERE collection = 'spark'
 """
 
 
-def collection_append_job(spark: SparkSession, data_dir: str, source: str = "spark", target: str = "spark_copy") -> DataFrame:
+def collection_append_job(spark: SparkSession, data_dir: str, source: str = "spark", target: str = "spark_copy", store: docs.DocumentStore | None = None) -> DataFrame:
     """Append a collection's documents twice to a new collection, the second
     time overriding a store default per call, and read the copy back."""
-    store = load_store(spark, data_dir, [source], compression="none")
+    store = store or load_store(spark, data_dir, [source], compression="none")
     source_docs = docs.read_collection(spark, store, source).select("doc")
     docs.append_collection(source_docs, store, target)
     docs.append_collection(source_docs, store, target, compression="gzip")
@@ -133,11 +133,11 @@ COLLECTION_OVERWRITE_SQL = f"SELECT {_NUMBER} AS test FROM doc_collections WHERE
 
 
 def collection_overwrite_job(
-    spark: SparkSession, data_dir: str, source: str = "test", target: str = "test_high", minimum: int = 10
+    spark: SparkSession, data_dir: str, source: str = "test", target: str = "test_high", minimum: int = 10, store: docs.DocumentStore | None = None
 ) -> DataFrame:
     """Replace a collection, twice, with the source numbers at least
     ``minimum``; the second write leaves the same contents."""
-    store = load_store(spark, data_dir, [source])
+    store = store or load_store(spark, data_dir, [source])
     high = docs.filter_threshold(
         docs.read_collection_typed(spark, store, source, f"`{source}` bigint"), source, minimum, [source]
     )
@@ -156,12 +156,12 @@ SELECT collection, count(*) AS docs, count(*) FILTER (WHERE v > 5) AS above FROM
 """
 
 
-def number_collections_load_job(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
+def number_collections_load_job(spark: SparkSession, data_dir: str, threshold: int = 5, store: docs.DocumentStore | None = None) -> DataFrame:
     """Append the documents {test: 1} to {test: 10} to collection test, then
     count each number collection in full and above ``threshold`` (filtered
     in the scan)."""
     names = ["test", "spark"]
-    store = load_store(spark, data_dir, names)
+    store = store or load_store(spark, data_dir, names)
     built = docs.build_documents(spark.range(1, 11).select(F.col("id").alias("test")), ["test"])
     docs.append_collection(built, store, "test")
     parts = []
@@ -181,12 +181,12 @@ def number_collections_load_job(spark: SparkSession, data_dir: str, threshold: i
 PEOPLE_COLLECTION_LOAD_SQL = _PEOPLE
 
 
-def people_collection_load_job(spark: SparkSession, data_dir: str, target: str = "people_clean") -> DataFrame:
+def people_collection_load_job(spark: SparkSession, data_dir: str, target: str = "people_clean", store: docs.DocumentStore | None = None) -> DataFrame:
     """Parse people documents into (doc_id, name, age), failing on text that
     is not relaxed JSON, and append them to a clean collection."""
     people = doc_table(spark, data_dir).where(F.col("collection") == "people").select("doc_id", "doc")
     parsed = docs.parse_documents(people, PEOPLE_SCHEMA)
-    store = docs.open_store(new_work_dir(spark, "doc_store"), "people", create=True)
+    store = store or docs.open_store(new_work_dir(spark, "doc_store"), "people", create=True)
     docs.append_collection(docs.build_documents(parsed, ["name", "age"]), store, target)
     return docs.read_collection_typed(spark, store, target, PEOPLE_SCHEMA, with_id=True).select("doc_id", "name", "age")
 
@@ -217,9 +217,9 @@ COLLECTION_MATERIALIZE_SQL = f"SELECT name, age FROM ({_PEOPLE}) p WHERE age >=
 
 
 def collection_materialize_job(
-    spark: SparkSession, data_dir: str, source: str = "people", target: str = "people_centenarian", minimum: int = 100
+    spark: SparkSession, data_dir: str, source: str = "people", target: str = "people_centenarian", minimum: int = 100, store: docs.DocumentStore | None = None
 ) -> DataFrame:
     """Filter a collection to documents aged ``minimum`` or more into a
     replaced collection and read it back with a typed schema."""
-    store = load_store(spark, data_dir, [source])
+    store = store or load_store(spark, data_dir, [source])
     return docs.materialize_collection(spark, store, source, target, "age", minimum, ["name", "age"], PEOPLE_SCHEMA)

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 WORK_DIR_SETTING = "cartrec.work.dir"
 
@@ -64,6 +66,21 @@ def join_dimension(
     return facts.join(side, on=on, how=how)
 
 
+def read_if_present(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: str | T.StructType | None = None, **options: str
+) -> DataFrame:
+    """The files at ``path``, or no rows if nothing has been written there."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema or T.StructType())
+
+
 def write_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting lineage
     so that later stages and retries start from stored files."""

@@ -1,6 +1,7 @@
-"""A document store kept as JSON lines, one folder per collection.
+"""A document store kept as JSON text files, one folder per collection.
 
-``<root>/collection=<name>/`` holds one document per line.  Each stored line
+``<root>/collection=<name>/`` holds one record per document, ended by the
+record separator U+001E so that documents may span lines.  Each stored record
 is the document's own JSON text with its id added as the first field
 ``_stored_id``, so collections read as tables through Spark's JSON source: fields
 of all documents are unioned, comparisons on top-level fields are pushed
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartrec.session import read_if_present
 from cartrec.sources import outputs
 
 # Parser options for relaxed JSON documents.
@@ -29,9 +31,11 @@ RELAXED_JSON = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true",
 # ``_id`` of their own.
 ID_FIELD = "_stored_id"
 
-# A stored line: the id field inserted right after the opening brace.  Texts
-# may hold any character but a line break, such as U+2028.
-_STORED_LINE = r'(?s)^(\{"_stored_id":"(?:[^"\\]|\\.)*+"),?(.*)$'
+# Ends each stored document; JSON text cannot hold this control character.
+RECORD_END = "\x1e"
+
+# A stored record: the id field inserted right after the opening brace.
+_STORED_LINE = r'(?s)^(\s*)(\{"_stored_id":"(?:[^"\\]|\\.)*+"),?(.*)$'
 
 
 @dataclass
@@ -97,6 +101,10 @@ def _stored_lines(docs: DataFrame) -> DataFrame:
     return docs.select(_line_expr(docs))
 
 
+def _file_options(store: DocumentStore, **options: str) -> dict[str, str]:
+    return {"lineSep": RECORD_END, **store.options, **options}
+
+
 def _connector_options(store: DocumentStore, name: str | None, options: dict[str, str]) -> dict[str, str]:
     return {**store.options, "collection": name or store.default_collection, **options}
 
@@ -111,8 +119,7 @@ def _write(docs: DataFrame, store: DocumentStore, name: str | None, mode: str, o
         # the connector expects), with the collection named in its options.
         docs.write.format(store.fmt).options(**_connector_options(store, name, options)).mode(mode).save()
         return
-    opts = {**store.options, **options}
-    text_opts = {k: v for k, v in opts.items() if k in ("compression", "lineSep")}
+    text_opts = {k: v for k, v in _file_options(store, **options).items() if k in ("compression", "lineSep")}
     _stored_lines(docs).write.options(**text_opts).mode(mode).text(store.path(name))
 
 
@@ -135,7 +142,7 @@ def import_collections(table: DataFrame, store: DocumentStore) -> None:
     """Load a table of (doc_id, collection, doc) rows into the store, one
     folder per collection, in one write."""
     lines = table.select("collection", _line_expr(table))
-    lines.write.mode("append").partitionBy("collection").text(store.root)
+    lines.write.mode("append").partitionBy("collection").text(store.root, lineSep=_file_options(store)["lineSep"])
 
 
 def _line_expr(docs: DataFrame) -> F.Column:
@@ -144,12 +151,13 @@ def _line_expr(docs: DataFrame) -> F.Column:
     empty).  Everything else in the text is kept byte for byte."""
     doc = F.col("doc")
     doc_id = F.col("doc_id") if "doc_id" in docs.columns else new_doc_ids()
-    rest = F.expr("substring(doc, 2)")
-    empty = F.regexp_like(doc, F.lit(r"^\{\s*\}$"))
-    bad = doc.isNull() | ~F.regexp_like(doc, F.lit(r"^\{")) | F.regexp_like(doc, F.lit("[\\r\\n]"))
+    space = F.regexp_extract(doc, r"^(\s*)\{", 1)
+    rest = F.substring(doc, F.length(space) + 2, F.length(doc))
+    empty = F.regexp_like(doc, F.lit(r"^\s*\{\s*\}\s*$"))
+    bad = doc.isNull() | ~F.regexp_like(doc, F.lit(r"^\s*\{")) | F.contains(doc, F.lit(RECORD_END))
     prefix = F.rtrim(F.to_json(F.struct(F.coalesce(doc_id, F.lit("")).alias(ID_FIELD))), F.lit("}"))
-    line = F.when(bad, F.raise_error(F.lit("a stored document must be one line of JSON object text"))).otherwise(
-        F.when(empty, F.concat(prefix, rest)).otherwise(F.concat(prefix, F.lit(","), rest))
+    line = F.when(bad, F.raise_error(F.lit("a stored document must be the text of a JSON object"))).otherwise(
+        F.when(empty, F.concat(space, prefix, rest)).otherwise(F.concat(space, prefix, F.lit(","), rest))
     )
     return line.alias("value")
 
@@ -162,13 +170,12 @@ def read_collection(spark: SparkSession, store: DocumentStore, name: str | None
         fields = [c for c in df.columns if c != "_id"]
         doc_id = F.col("_id").cast("string") if "_id" in df.columns else F.lit(None).cast("string")
         return df.select(doc_id.alias("doc_id"), F.to_json(F.struct(*fields)).alias("doc"))
-    opts = {**store.options, **options}
-    text_opts = {k: v for k, v in opts.items() if k in ("lineSep", "wholetext")}
-    raw = spark.read.options(**text_opts).text(store.path(name))
+    text_opts = {k: v for k, v in _file_options(store, **options).items() if k in ("lineSep", "wholetext")}
+    raw = read_if_present(spark, store.path(name), "text", "value string", **text_opts)
     m = F.regexp_extract
     return raw.select(
-        F.get_json_object(F.concat(m("value", _STORED_LINE, 1), F.lit("}")), f"$.{ID_FIELD}").alias("doc_id"),
-        F.concat(F.lit("{"), m("value", _STORED_LINE, 2)).alias("doc"),
+        F.get_json_object(F.concat(m("value", _STORED_LINE, 2), F.lit("}")), f"$.{ID_FIELD}").alias("doc_id"),
+        F.concat(m("value", _STORED_LINE, 1), F.lit("{"), m("value", _STORED_LINE, 3)).alias("doc"),
     )
 
 
@@ -177,7 +184,7 @@ def infer_collection(spark: SparkSession, store: DocumentStore, name: str | None
     documents' fields (an absent field is NULL), without the id."""
     if store.fmt != "jsonl":
         return _connector_read(spark, store, name, {}).drop("_id")
-    df = spark.read.options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
+    df = read_if_present(spark, store.path(name), "json", **RELAXED_JSON, **_file_options(store))
     return df.drop(ID_FIELD)
 
 
@@ -194,7 +201,7 @@ def read_collection_typed(
         opts = _connector_options(store, name, {})
         df = spark.read.format(store.fmt).schema(full).options(**opts).load()
     else:
-        df = spark.read.schema(full).options(**{**RELAXED_JSON, **store.options}).json(store.path(name))
+        df = read_if_present(spark, store.path(name), "json", full, **RELAXED_JSON, **_file_options(store))
     if with_id:
         return df.withColumnRenamed(id_field, "doc_id")
     return df.drop(id_field)
@@ -216,7 +223,9 @@ def count_rows(df: DataFrame) -> DataFrame:
 
 def count_documents(spark: SparkSession, store: DocumentStore) -> DataFrame:
     """Documents per collection of the store."""
-    return spark.read.schema("value string, collection string").text(store.root).groupBy("collection").agg(F.count("*").alias("docs"))
+    line_sep = _file_options(store)["lineSep"]
+    found = read_if_present(spark, store.root, "text", "value string, collection string", lineSep=line_sep)
+    return found.groupBy("collection").agg(F.count("*").alias("docs"))
 
 
 def first_rows(df: DataFrame, n: int = 1, order_by: list[str] | None = None) -> DataFrame:

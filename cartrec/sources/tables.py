@@ -10,14 +10,14 @@ it was.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartrec.session import unique_name
-from cartrec.sources import outputs
+from cartrec.session import read_if_present, unique_name
 
 # Columns and types of the add-to-cart fact table; ``date_id`` is the
 # partition column and comes last.
@@ -145,51 +145,69 @@ def partition_values(df: DataFrame, partition_col: str = "date_id") -> set[int]:
     return {int(m.group(1)) for f in df.inputFiles() for m in [pattern.search(f)] if m}
 
 
-def table_layout(spark: SparkSession, table: str) -> tuple[str, str]:
-    """(provider, location) of a catalogue table."""
-    info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return info.get("Provider", "").lower(), info.get("Location", "")
+@contextmanager
+def _only_written_days(spark: SparkSession) -> Iterator[None]:
+    """Let overwriting inserts replace just the partitions they write."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def replace_days(
-    spark: SparkSession,
-    df: DataFrame,
-    table: str,
-    days: Iterable[int],
-    staging: str,
-    partition_col: str = "date_id",
+    spark: SparkSession, df: DataFrame, table: str, days: Iterable[int], partition_col: str = "date_id"
 ) -> None:
     """Replace every day in ``days`` with the rows of ``df`` for that day.
 
-    ``df`` is computed once and stored at ``staging`` partitioned by day,
-    which also cuts its lineage.  For a Parquet table whose folder this
-    process created, all days with rows are then replaced in one job by a
-    dynamic partition overwrite of that folder; other tables get one
-    ``INSERT OVERWRITE`` per day.  Days of ``days`` without rows end up
-    empty, and days outside ``days`` are never touched.
+    All days with rows are written in one job straight to the table, each
+    swapped in whole when the job commits.  Days of ``days`` without rows end
+    up empty, and days outside ``days`` are never touched.
     """
     days = sorted({int(d) for d in days})
-    rows = by_partition(df.where(F.col(partition_col).isin(days)), partition_col)
-    rows.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)  # holds no files if all days are empty
-    present = partition_values(staged, partition_col)
-    provider, location = table_layout(spark, table)
-    if provider == "parquet" and location and outputs.owns(location):
-        target = spark.table(table).schema
-        rows = staged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(location)
-        )
-        register_partitions(spark, table)
-        spark.catalog.refreshTable(table)
-        empty_days = [d for d in days if d not in present]
-    else:
-        empty_days = days
-    for d in empty_days:
-        overwrite_partition(spark, staged.where(F.col(partition_col) == d), table, d, partition_col)
+    target = spark.table(table).schema
+    rows = df.where(F.col(partition_col).isin(days)).select(
+        [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]
+    )
+    written = Observation()
+    rows = by_partition(rows, partition_col).observe(written, F.collect_set(partition_col).alias("days"))
+    with _only_written_days(spark):
+        rows.write.insertInto(table, overwrite=True)
+    stale = stored_days(spark, table, partition_col).intersection(days).difference(written.get["days"])
+    for d in sorted(stale):
+        overwrite_partition(spark, spark.createDataFrame([], target), table, d, partition_col)
+
+
+def stored_days(spark: SparkSession, table: str, partition_col: str = "date_id") -> set[int]:
+    """The days registered in the catalogue for ``table``."""
+    pattern = re.compile(rf"{re.escape(partition_col)}=(-?\d+)")
+    found = (pattern.fullmatch(r.partition) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    return {int(m.group(1)) for m in found if m}
+
+
+def compact_days(
+    spark: SparkSession, table: str, first_day: int, last_day: int, folder: str, small_file_bytes: int = 32 << 20
+) -> list[int]:
+    """Rewrite each day of a Parquet table, from ``first_day`` to
+    ``last_day``, that lies in several files of less than
+    ``small_file_bytes`` on average into fewer files; returns those days.
+
+    The new files go to ``folder``, which must not exist.  Only when all are
+    written is each day pointed at its new folder, so a stop at any moment
+    loses and repeats nothing.  The old files stay where they are.
+    """
+    stored = spark.table(table).where(F.col("date_id").between(first_day, last_day))
+    files = stored.select("date_id", "_metadata.file_path", "_metadata.file_size").distinct()
+    small = files.groupBy("date_id").agg(F.count("*").alias("n"), F.avg("file_size").alias("size"))
+    days = sorted(r.date_id for r in small.where((F.col("n") > 1) & (F.col("size") < small_file_bytes)).collect())
+    if days:
+        rows = by_partition(stored.where(F.col("date_id").isin(days)))
+        rows.write.mode("errorifexists").partitionBy("date_id").parquet(folder)
+    for d in days:
+        spark.sql(f"ALTER TABLE {table} PARTITION (date_id = {d}) SET LOCATION '{folder}/date_id={d}'")
+    return days
 
 
 def copy_partition(
@@ -213,8 +231,16 @@ def create_fact_table(spark: SparkSession, location: str, name: str | None = Non
     return name
 
 
-def create_own_fact_table(spark: SparkSession, location: str, fmt: str = "parquet") -> str:
-    """Declare a fact table over a new folder that this process owns, so
-    later multi-day replacements may rewrite its day folders in one job."""
-    outputs.claim(location)
-    return create_fact_table(spark, location, fmt=fmt)
+def open_fact_table(spark: SparkSession, name: str, location: str) -> str:
+    """The lasting fact table ``name``; if the catalogue does not know it, it
+    is declared over ``location`` with every day already stored there."""
+    if not spark.catalog.tableExists(name):
+        create_fact_table(spark, location, name)
+        if stored_anything(spark, location):
+            register_partitions(spark, name)
+    return name
+
+
+def stored_anything(spark: SparkSession, location: str) -> bool:
+    """Whether any day folder lies at ``location``."""
+    return bool(read_if_present(spark, location, schema=FACT_SCHEMA).inputFiles())

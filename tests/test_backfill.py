@@ -48,3 +48,37 @@ def test_resume_replaces_half_written_day_and_skips_done_days(spark, sf_small, s
     plain = cj.fact_table_from_history(spark, sf_small)
     cj.rebuild_days(spark, plain, clicks, variants, products, days)
     assert canon(got.where("browser_uniq_id <> 'kept' OR browser_uniq_id IS NULL").collect()) == canon(spark.table(plain).collect())
+
+
+def test_lasting_table_survives_its_catalogue_entry(spark, sf_small, scratch):
+    place = {"location": os.path.join(scratch, "facts"), "ledger": os.path.join(scratch, "ledger")}
+    cj.cart_facts_resume_job(spark, sf_small, 20251101, 20251102, table="lasting_a", **place)
+    # Another session knows the files, not the name.
+    both = cj.cart_facts_resume_job(spark, sf_small, 20251101, 20251104, 1, table="lasting_b", **place)
+    whole = cj.cart_facts_backfill_job(spark, sf_small, 20251101, 20251104, table="lasting_c", location=os.path.join(scratch, "c"))
+    assert canon(both.collect()) == canon(whole.collect()) != []
+
+
+def test_rebuilds_of_days_without_facts(spark, sf_small):
+    for day in (20251117, 20251231):
+        table = cj.fact_table_from_history(spark, sf_small)
+        stored = cj.cart_facts_backfill_job(spark, sf_small, day, day, table=table)
+        assert stored.where(F.col("date_id") == day).count() == cj.daily_cart_facts_job(spark, sf_small, day).count()
+    assert cj.cart_facts_resume_job(spark, sf_small, 20251116, 20251118, 1).count() > 0
+    assert cj.cart_history_refresh_job(spark, sf_small, as_of="2025-10-20").columns == ["uid", "view_date"]
+
+
+def test_catch_up_twice_changes_nothing(spark, sf_small):
+    table = cj.fact_table_from_history(spark, sf_small)
+    first = canon(cj.cart_facts_catch_up_job(spark, sf_small, table).collect())
+    assert canon(cj.cart_facts_catch_up_job(spark, sf_small, table).collect()) == first
+
+
+def test_dated_sql_leaves_views_of_the_session_alone(spark, sf_small):
+    spark.range(3).createOrReplaceTempView("rating_lines")
+    try:
+        assert cj.dated_sql_run_job(spark, sf_small, "SELECT * FROM rating_lines").count() == 3
+        assert spark.table("rating_lines").count() == 3
+        assert not spark.catalog.tableExists("mobile_clicks")
+    finally:
+        spark.catalog.dropTempView("rating_lines")

@@ -39,17 +39,38 @@ def test_overwrite_partition_casts_to_table_types(spark, scratch):
     assert rows_of(spark.table(name)) == [("7", 1, 2, None, None, None, 5, 3)]
 
 
-@pytest.mark.parametrize("own", [True, False])
-def test_replace_days_empties_days_without_rows(spark, scratch, own):
-    create = T.create_own_fact_table if own else T.create_fact_table
-    name = create(spark, os.path.join(scratch, "t"))
+@pytest.mark.parametrize("fmt", ["parquet", "text"])
+def test_replace_days_empties_days_without_rows(spark, scratch, fmt):
+    name = T.create_fact_table(spark, os.path.join(scratch, "t"), fmt=fmt)
     T.append_partitions(spark, facts(spark, [("a", 1, 1, 1, 1, 1, 10, d) for d in (1, 2, 3, 4)]), name)
     new = facts(spark, [("z", 9, 9, 9, 9, 9, 90, 2), ("y", 8, 8, 8, 8, 8, 80, 7)])
-    T.replace_days(spark, new, name, [2, 3], os.path.join(scratch, "staging"))
+    T.replace_days(spark, new, name, [2, 3])
     got = rows_of(spark.table(name))
     assert got == sorted([("a", 1, 1, 1, 1, 1, 10, 1), ("z", 9, 9, 9, 9, 9, 90, 2), ("a", 1, 1, 1, 1, 1, 10, 4)], key=repr)
 
 
+def test_replace_days_by_nothing(spark, scratch):
+    name = T.create_fact_table(spark, os.path.join(scratch, "t"))
+    T.append_partitions(spark, facts(spark, [("a", 1, 1, 1, 1, 1, 10, d) for d in (1, 2)]), name)
+    for _ in range(2):
+        T.replace_days(spark, facts(spark, []), name, [2, 3])
+        assert rows_of(spark.table(name)) == [("a", 1, 1, 1, 1, 1, 10, 1)]
+
+
+def test_compaction_gathers_small_files_of_chosen_days(spark, scratch):
+    name = T.create_fact_table(spark, os.path.join(scratch, "t"))
+    for run in range(3):
+        T.append_partitions(spark, facts(spark, [("a", run, 1, 1, 1, 1, 10, d) for d in (1, 2, 5)]), name)
+    before, files = rows_of(spark.table(name)), spark.table(name).inputFiles()
+    assert T.compact_days(spark, name, 1, 3, os.path.join(scratch, "first")) == [1, 2]
+    assert rows_of(spark.table(name)) == before
+    after = spark.table(name).inputFiles()
+    assert len(after) == 5 and {f for f in files if "date_id=5" in f} <= set(after)
+    assert T.compact_days(spark, name, 1, 3, os.path.join(scratch, "second")) == []
+    T.replace_days(spark, facts(spark, [("new", 1, 1, 1, 1, 1, 10, 1)]), name, [1, 2])
+    assert rows_of(spark.table(name).where("date_id < 5")) == [("new", 1, 1, 1, 1, 1, 10, 1)]
+
+
 def test_copy_partition_needs_no_change_elsewhere(spark, scratch):
     src = unique_name("src")
     facts(spark, [("a", 1, 1, 1, 1, 1, 10, 5), ("a", 1, 1, 1, 1, 1, 10, 5), ("b", 2, 2, 2, 2, 2, 20, 6)]).createOrReplaceTempView(src)
