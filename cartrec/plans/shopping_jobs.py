@@ -14,7 +14,8 @@ CART_CONVERSION_FUNNEL_SQL = f"""
 WITH e AS (SELECT {q.CLICK_DAY} AS date_id, udid, oper_id, {q.CLICK_SKC} AS skc FROM mobile_clicks),
 p AS (
   SELECT DISTINCT e.date_id, udid, oper_id, product_skn
-  FROM e JOIN skc_snapshots s ON e.skc = s.product_skc AND e.date_id = s.date_id WHERE udid IS NOT NULL
+  FROM e JOIN skc_snapshots s ON e.skc = s.product_skc AND e.date_id = s.date_id
+  WHERE udid IS NOT NULL AND product_skn IS NOT NULL
 ),
 viewed AS (SELECT DISTINCT date_id, udid FROM p WHERE oper_id = 'GDS_DT_VIEW'),
 carted AS (
