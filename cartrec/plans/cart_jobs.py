@@ -244,10 +244,16 @@ def cart_facts_catch_up_job(
 
 
 def cart_facts_compaction_job(
-    spark: SparkSession, table: str, first_day: int = 20251001, last_day: int = 20251031
+    spark: SparkSession,
+    data_dir: str,
+    first_day: int = 20251001,
+    last_day: int = 20251031,
+    table: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Gather the small files of each stored day from ``first_day`` to
     ``last_day`` into fewer, larger ones; returns the table."""
+    table = maintained_table(spark, data_dir, table, location)
     compact_days(spark, table, first_day, last_day, new_work_dir(spark, "compacted_facts"))
     return spark.table(table)
 

@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from cartrec.plans import document_jobs
+from cartrec.sources import documents as docs
 
 _BARE_KEY = re.compile(r"([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)\s*:")
 
@@ -52,3 +53,20 @@ def test_typed_read_ignores_other_fields(spark, sf_mid):
     assert typed.where(F.col("age").isNull()).count() == sum(
         1 for d in people(spark, sf_mid).values() if d.get("age") is None
     )
+
+
+def test_loads_into_a_lasting_store_add_up(spark, sf_small, scratch):
+    store = docs.open_store(scratch)
+    for run in (1, 2):
+        counts = {r.collection: (r.docs, r.above) for r in document_jobs.number_collections_load_job(spark, sf_small, store=store).collect()}
+        assert counts == {"test": (10 * run, 5 * run), "spark": (0, 0)}
+
+
+def test_texts_with_breaks_and_leading_space_come_back_as_stored(spark, scratch):
+    store = docs.open_store(scratch)
+    texts = ['  {"a": 1}', '\n{\n "a": 2,\r\n "_id": "own"}\n', "{ }", " { }"]
+    docs.append_collection(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, doc string"), store, "01")
+    assert sorted((r.doc_id, r.doc) for r in docs.read_collection(spark, store, "01").collect()) == [(str(i), t) for i, t in enumerate(texts)]
+    assert sorted(r.a or 0 for r in docs.read_collection_typed(spark, store, "01", "a int").collect()) == [0, 0, 1, 2]
+    assert [tuple(r) for r in docs.count_documents(spark, store).collect()] == [("01", 4)]
+    assert docs.read_collection(spark, store, "absent").count() == 0
