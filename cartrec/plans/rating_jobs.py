@@ -81,12 +81,14 @@ def als_implicit_fit_job(
     return rec.factor_tables(model)
 
 
-def explicit_als_train_evaluate_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def explicit_als_train_evaluate_job(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, blocks: int | None = None
+) -> DataFrame:
     """Train an explicit model, save it to a new path, and measure its mean
     squared error on the training lines, each line once, with predictions
     from the saved vectors."""
     model_path = model_path or new_work_dir(spark, "als_explicit_model")
-    return rec.train_and_evaluate(_training_ratings(spark, data_dir), model_path)
+    return rec.train_and_evaluate(_training_ratings(spark, data_dir), model_path, blocks=blocks)
 
 
 def rating_pair_scores_job(spark: SparkSession, data_dir: str, extra_pairs: DataFrame | None = None) -> DataFrame:
@@ -115,6 +117,7 @@ def als_rank_sweep_job(
     ranks: tuple[int, ...] = (5, 10, 20),
     regs: tuple[float, ...] = (0.01, 0.1),
     parallelism: int = 6,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Training error of explicit models over a grid of ranks and
     regularisation values; up to ``parallelism`` settings are trained and
@@ -123,7 +126,7 @@ def als_rank_sweep_job(
 
     def evaluate(setting: tuple[int, float]) -> tuple[int, float, float]:
         rank, reg = setting
-        model = rec.als_explicit(train, rank=rank, reg=reg)
+        model = rec.als_explicit(train, rank=rank, reg=reg, blocks=blocks)
         return rank, float(reg), rec.training_error(model.userFactors, model.itemFactors, train, model.rank).first().mse
 
     try:
