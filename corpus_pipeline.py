@@ -41,8 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens into sequences."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Place all tokens into sequences, with the token ids of every piece."""
+    return packing.pack_documents(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from cartrec.llm.packing import sequences
 
 
 def test_stages_keep_the_columns_and_rerun_on_odd_rows(spark, sf_small, odd_dir):
@@ -16,3 +17,5 @@ def test_stages_keep_the_columns_and_rerun_on_odd_rows(spark, sf_small, odd_dir)
                 before = docs.count()
         assert docs.select("doc_id").distinct().count() <= before
         assert docs.groupBy("sequence_id").agg({"length": "sum"}).toDF("s", "n").filter("n > 1024").count() == 0
+        lengths = docs.groupBy("sequence_id").agg({"length": "sum"}).toDF("sequence_id", "n")
+        assert sequences(docs).join(lengths, "sequence_id").filter("length(ids) = 4 * n").count() == lengths.count()
