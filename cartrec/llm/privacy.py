@@ -192,5 +192,6 @@ def redact(docs: DataFrame, found: DataFrame | None = None) -> DataFrame:
     cut = F.aggregate("marks", start, step)
     rest = F.substring(text, (cut["at"] + 1).cast("int"), F.length(text))
     clean = F.when(F.col("marks").isNull(), text).otherwise(F.array_join(F.concat(cut["parts"], F.array(rest)), ""))
-    rows = keyed(docs).join(spans, ["doc_id", "text_key"], "left")
+    rows, spans = keyed(docs), spans.select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_text"), "marks")
+    rows = rows.join(spans, rows["doc_id"].eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_text")), "left")
     return rows.select(*[clean.alias(c) if c == "text" else F.col(c) for c in docs.columns])

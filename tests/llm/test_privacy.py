@@ -67,4 +67,5 @@ def test_words_that_reveal_an_address_are_masked(spark):
     assert (0, "the red letter of  to <email> about reds") in texts
     assert (10, "the letter about nothing, of 10") in texts
     assert (300, "the <email> Quimby") in texts and (301, None) in texts and (301, "<ip>, <ip>") in texts
+    assert (None, "<email>") in texts
     assert redact(docs.limit(0)).count() == 0
