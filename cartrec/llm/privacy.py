@@ -1,9 +1,9 @@
 """Find and remove personal data, and words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each distinct value is a protected entity.  Words that stand near an entity far
-more often than chance reveal it even after it is masked; the corpus's own
-counts tell how much.  Everything runs as SQL expressions.
+Each distinct value is a protected entity.  Words that share documents with an
+entity far more often than chance reveal it even after it is masked; the
+corpus's own counts tell how much.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ PATTERNS = {
 KINDS = [*PATTERNS]
 TERM = "term"
 
-CONTEXT_CHARS = 80  # text on each side of an entity whose words are counted
-MIN_CONTEXTS = 3  # different surroundings in which a word must meet an entity
 GENERALISE_AT = 0.5  # share of an entity's information that a word gives away
 REMOVE_AT = 0.8
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
@@ -75,86 +73,80 @@ def personal_spans(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Distinct lower-case words of at least three letters."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 3))
+    """Distinct lower-case words of at least three letters outside of e-mail
+    addresses, the only personal data that holds letters."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.filter(F.split(F.lower(plain), r"[^\p{L}]+"), lambda w: F.length(w) >= 3))
+
+
+def _disclosure(with_word: Column, total: int) -> Column:
+    """The share of an entity's information that a word gives away.
+
+    This is their pointwise mutual information over the entity's own
+    information, from smoothed counts: the word counts as if it stood in one
+    more text without the entity, and n texts with both weigh n / (n + 1).
+    """
+    chance = F.col("with_entity") / F.lit(float(total))
+    share = F.col("together") / (with_word + F.col("together") / F.col("texts"))
+    weight = F.col("texts") / (F.col("texts") + 1)
+    return F.when(chance < 1, weight * F.log(share / chance) / -F.log(chance)).otherwise(0.0)
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Words that give protected entities away, with their ``disclosure``.
+    """Words that give protected entities away, by the row of ``found`` that
+    holds both, with their ``disclosure``: 1 if a word occurs nowhere else, 0
+    if it is independent.
 
-    A word's disclosure of an entity is their pointwise mutual information over
-    all documents as a share of the entity's own information: 1 if the word
-    occurs nowhere else, 0 if it is independent.  Copies of a passage count as
-    one context, so a word must meet the entity in ``MIN_CONTEXTS`` different
-    surroundings before it can be judged.
+    Every entity is judged with every word of its documents.  Entities that
+    occur in the same rows are judged as one, and copies of a text are one
+    piece of evidence.
     """
-    mentions = (
-        found.select("doc_id", "text_key", F.explode("spans").alias("span"))
-        .select("doc_id", "text_key", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"), "span.start", "span.end")
-    )
-    # Entities that occur once cannot meet a word in several surroundings.
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id", "text_key").alias("with_entity")).filter(F.col("with_entity") >= MIN_CONTEXTS)
-    entities = stored(entities, "repeated-entities")
-    near = (
-        mentions.join(entities, "entity").groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("entity", "with_entity", "start", "end")).alias("mentions"))
-    )
-    contexts = (
-        docs.join(near, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", F.explode("mentions").alias("m"))
-        .select(
-            "doc_id", "text_key", "m.entity", "m.with_entity",
-            F.concat_ws(
-                " ",
-                F.expr(f"substring(text, greatest(1, m.start + 1 - {CONTEXT_CHARS}), least(m.start, {CONTEXT_CHARS}))"),
-                F.expr(f"substring(text, m.end + 1, {CONTEXT_CHARS})"),
-            ).alias("context"),
-        )
+    private = found.filter(F.size("spans") > 0)
+    entity = lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))
+    mentions = private.select("row", F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity"))
+    places = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")
     )
+    places = places.select("entity", "with_entity", F.xxhash64("with_entity", "x", "y").alias("place"))
+    placed = stored(mentions.join(places, "entity").select("row", "place", "with_entity").distinct(), "entity-places")
+    words = private.select("row", "text_key", F.explode(_words(F.col("text"))).alias("word")).join(placed, "row")
+    total = docs.count()
     pairs = (
-        contexts.groupBy("entity", "with_entity", "context").agg(F.count_distinct("doc_id", "text_key").alias("docs"))
-        .select("entity", "with_entity", "docs", F.explode(_words(F.col("context"))).alias("word"))
-        .groupBy("entity", "with_entity", "word").agg(F.count("*").alias("contexts"), F.sum("docs").alias("together"))
-        .filter(F.col("contexts") >= MIN_CONTEXTS)
+        words.groupBy("place", "with_entity", "word", "text_key").agg(F.count("*").alias("rows"))
+        .groupBy("place", "with_entity", "word").agg(F.count("*").alias("texts"), F.sum("rows").alias("together"))
+        # What the word would disclose if it stood nowhere else.
+        .filter(_disclosure(F.col("together"), total) >= GENERALISE_AT)
     )
     pairs = stored(pairs, "entity-words")
     if not pairs.limit(1).count():
-        return pairs.select("entity", "word", F.lit(0.0).alias("disclosure"))
-    total = docs.count()
-    used = (
-        docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    )
-    information = F.log(F.lit(float(total)) / F.col("with_entity"))
-    shared = F.log(F.least("together", "with_word", "with_entity") * float(total) / (F.col("with_word") * F.col("with_entity")))
-    return (
-        pairs.join(used, "word")
-        .select("entity", "word", F.when(information > 0, shared / information).otherwise(0.0).alias("disclosure"))
-        .filter(F.col("disclosure") >= GENERALISE_AT)
-    )
+        return words.select("row", "word", F.lit(0.0).alias("disclosure")).limit(0)
+    used = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    terms = pairs.join(used, "word").select("place", "word", _disclosure(F.col("with_word"), total).alias("disclosure"))
+    terms = stored(terms.filter(F.col("disclosure") >= GENERALISE_AT), "revealing-words")
+    return words.join(terms, ["place", "word"]).select("row", "word", "disclosure")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The spans of personal data and of revealing words in each document.
 
     NULL text counts as empty.  Repeated rows are returned as often as they
-    occur; rows with a NULL doc_id get the pattern spans alone; an empty table
-    gives no rows.  Columns: doc_id, text_key, ``spans`` by kind and start, and
-    ``terms`` of kind ``term``, whose value is ``remove`` or ``generalise``.
+    occur, also without a doc_id; an empty table gives no rows.  Columns:
+    doc_id, text_key, ``spans`` by kind and start, and ``terms`` of kind
+    ``term``, whose value is ``remove`` or ``generalise``.
     """
     docs = keyed(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
-    found = stored(docs.select("doc_id", "text_key", personal_spans(F.col("text")).alias("spans")), "personal-spans")
-    terms = revealing_terms(docs, found)
-    told = (
-        found.select("doc_id", "text_key", F.explode("spans").alias("span"))
-        .select("doc_id", "text_key", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"))
-        .join(terms, "entity").groupBy("doc_id", "text_key")
-        .agg(F.collect_set("word").alias("words"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_AT, F.col("word"))).alias("gone"))
+    found = docs.withColumn("spans", personal_spans(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
+    # Only texts with personal data are read again.
+    found = stored(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-spans")
+    told = revealing_terms(docs, found).groupBy("row").agg(
+        F.collect_set("word").alias("words"), F.collect_set(F.when(F.col("disclosure") >= REMOVE_AT, F.col("word"))).alias("gone")
     )
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    placed = docs.join(told, ["doc_id", "text_key"]).select("doc_id", "text_key", "gone", _matches(F.col("text"), pattern, TERM).alias("terms"))
+    placed = found.select("row", "text").join(told, "row").select("row", "gone", _matches(F.col("text"), pattern, TERM).alias("terms"))
     action = lambda s: F.when(F.array_contains("gone", F.lower(s["value"])), "remove").otherwise("generalise")
-    placed = placed.select("doc_id", "text_key", F.transform("terms", lambda s: s.withField("value", action(s))).alias("terms"))
-    return found.join(placed.dropDuplicates(["doc_id", "text_key"]), ["doc_id", "text_key"], "left").withColumn(
-        "terms", F.coalesce("terms", F.array().cast(SPAN))
+    placed = placed.select("row", F.transform("terms", lambda s: s.withField("value", action(s))).alias("terms"))
+    return found.select("row", "doc_id", "text_key", "spans").join(placed, "row", "left").select(
+        "doc_id", "text_key", "spans", F.coalesce("terms", F.array().cast(SPAN)).alias("terms")
     )
 
 

@@ -69,3 +69,17 @@ def test_words_that_reveal_an_address_are_masked(spark):
     assert (300, "the <email> Quimby") in texts and (301, None) in texts and (301, "<ip>, <ip>") in texts
     assert (None, "<email>") in texts
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_words_far_from_a_rarely_named_address_are_masked(spark):
+    """Two texts name one made-up address and, far away, the same person; a
+    word that only copies of one text share with an address is left alone."""
+    filler = "the letter about nothing " * 20
+    rows = [(i, f"Zorblax {w} {filler} zor@mail.example") for i, w in enumerate(["red", "blue"])]
+    rows += [(i, f"Quimby {filler} once@only.example") for i in (5, 6, 7)] + [(None, f"{filler} zor@mail.example zorblax")]
+    rows += [(i, f"{filler} of {i}") for i in range(10, 200)]
+    texts = {(r.doc_id, r.text) for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, word in enumerate(["red", "blue"]):
+        assert (i, f"<term> {word} {filler} <email>") in texts
+    assert (None, f"{filler} <email> <term>") in texts
+    assert {(i, f"Quimby {filler} <email>") for i in (5, 6, 7)} <= texts
