@@ -6,6 +6,7 @@ of those shingles by size and position; whole blocks of a list whose sizes
 cannot match are skipped.  Within a list each set is first compared with the
 one before it and with the first one, and takes over what is known of a set it
 is similar to, so only pairs that this leaves open are compared afterwards.
+Links are then counted by comparing all sets of a group, block by block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from cartrec.llm.text import keyed, mix, record_batch, shingles, stored, utf8
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
 FLIP_BITS = 1024  # in the smallest bitmaps
 _CHUNK = 1 << 14
+BLOCK_SETS = 512  # sets of a group, and their members, that are compared with
+BLOCK_MEMBERS = 1 << 20  # as many others at once
+_COLUMNS = 4096
 
 
 def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
@@ -126,8 +130,9 @@ def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFra
     return both.select("a", "b", "x", "y", (F.col("n1") + F.col("n2")).alias("n")).mapInArrow(compare, "a long, b long")
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, by their members."""
+def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num: int, den: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) whose sets reach the threshold, by their members, and
+    the members (row, members) of all sets compared."""
     pairs = stored(_plausible(pairs, rows, num, den), "plausible-pairs")
     sets = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key")
@@ -151,10 +156,57 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num:
 
     found = stored(texts.select("row", "text").mapInArrow(members, "row long, members binary"), "shingle-sets")
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
-    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar-pairs")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar-pairs"), found
 
 
-def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
+def _linked_rows(groups: DataFrame, named: DataFrame, members: DataFrame, num: int, den: int) -> DataFrame:
+    """For each set of a group, how many rows have another set that reaches
+    the threshold with it (set_id, linked).
+
+    Large groups are dealt into blocks, and each task compares two blocks, so
+    what is moved grows with the number of blocks and not with that of pairs.
+    """
+    sets = groups.withColumnRenamed("node", "set_id").join(named.select("set_id", "copies", "n"), "set_id")
+    sizes = stored(sets.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n").alias("total"), F.sum("copies").alias("rows")), "group-sizes")
+    sets = stored(sets.join(sizes, "component"), "grouped-sets")
+    pairs = sets.filter("sets = 2").select("set_id", (F.col("rows") - F.col("copies")).alias("linked"))
+
+    def count(block: pa.Table) -> pa.Table:
+        ids, copies, part = (block[c].to_numpy() for c in ("set_id", "copies", "part"))
+        low, high = block["low"][0].as_py(), block["high"][0].as_py()
+        own = [np.frombuffer(m.as_buffer(), np.uint64) for m in block["members"]]
+        n = np.array([len(x) for x in own])
+        _, code, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        shared = times[code] > 1
+        owner, code = np.repeat(np.arange(len(n)), n)[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+        order = np.argsort(code, kind="stable")
+        owner, code = owner[order], code[order]
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        common = np.zeros((len(left), len(right)), np.int64)
+        for start in range(0, int(code[-1]) + 1 if len(code) else 0, _COLUMNS):
+            a, b = np.searchsorted(code, [start, start + _COLUMNS])
+            held = np.zeros((len(n), _COLUMNS), np.float32)
+            held[owner[a:b], code[a:b] - start] = 1
+            common += (held[left] @ held[right].T).astype(np.int64)
+        linked = den * common >= num * (n[left][:, None] + n[right] - common)
+        if low == high:
+            np.fill_diagonal(linked, False)
+            return pa.table({"set_id": ids[left], "linked": linked @ copies[right]})
+        found = np.concatenate([linked @ copies[right], linked.T @ copies[left]])
+        return pa.table({"set_id": np.concatenate([ids[left], ids[right]]), "linked": found})
+
+    parts = F.floor(F.greatest(F.col("sets") / BLOCK_SETS, F.col("total") / BLOCK_MEMBERS)).cast("long") + 1
+    dealt = (
+        sets.filter("sets > 2").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+        .join(members.withColumnRenamed("row", "set_id"), "set_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set_id", "copies", "members")
+    )
+    blocks = dealt.groupBy("component", "low", "high").applyInArrow(count, "set_id long, linked long")
+    return pairs.unionByName(blocks.groupBy("set_id").agg(F.sum("linked").alias("linked")))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100, count_links: bool = True) -> DataFrame:
     """Groups of documents linked by shingle sets with a Jaccard similarity of
     at least ``num / den``.
 
@@ -162,11 +214,12 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     shorter.  Texts that are NULL or hold no word are linked with nothing.
     Repeated rows stay, rows with a NULL doc_id get the smallest doc_id of
     their group if it has one, an empty table gives no rows.  Columns: doc_id,
-    n_shingles, component_id (the group's smallest doc_id), text_key.
+    n_shingles, component_id (the group's smallest doc_id), text_key and, with
+    ``count_links``, links: how many other rows reach the threshold with it.
     """
     docs = keyed(docs.select("doc_id", "text"))
     rows = stored(_fingerprints(docs, size, num, den).withColumn("row", F.monotonically_increasing_id()), "set-fingerprints")
-    named = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"))
+    named = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("n").alias("n"))
     named = stored(named, "distinct-sets")
     distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
     index = stored(_index(distinct, num, den), "shared-shingles")
@@ -175,7 +228,7 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
         (F.col(f"{other}.set_id") != F.col("set_id")) & _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
     ).select(F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b"))
     tried = stored(near("before").union(near("first")).distinct(), "neighbour-pairs")
-    links = _linked(tried, rows, docs, size, num, den)
+    links, members = _linked(tried, rows, docs, size, num, den)
     groups = stored(components(links), "similar-groups")
 
     # Pairs in one list that are not yet in one group, by blocks of sizes: a
@@ -191,13 +244,19 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
         (F.col("l.set_id") < F.col("r.set_id")) & (F.col("l.component") != F.col("r.component"))
         & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = _linked(open_pairs, rows, docs, size, num, den)
+    more, others = _linked(open_pairs, rows, docs, size, num, den)
     if more.limit(1).count():
         groups = stored(components(links.union(more)), "similar-groups")
 
     grouped = named.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = grouped.join(smallest, "component").select("set_key", "component_id")
+    by_set = grouped.join(smallest, "component").select("set_key", "set_id", "component_id", "copies")
+    if count_links:
+        members = members.unionByName(others.join(members.select("row"), "row", "left_anti"))
+        by_set = by_set.join(_linked_rows(groups, named, members, num, den), "set_id", "left")
+        by_set = by_set.withColumn("links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
+    links = [F.coalesce("links", F.lit(0).cast("long")).alias("links")] * count_links
+    by_set = by_set.drop("set_id", "copies", "linked")
     return rows.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key")).join(by_set, "set_key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", *links
     )

@@ -31,7 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group linked by
     five-word shingle sets that are at least 80 % alike."""
-    groups = shingle_join.similar_documents(docs)
+    groups = shingle_join.similar_documents(docs, count_links=False)
     return only_rows(docs, groups.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 

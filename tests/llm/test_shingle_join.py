@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from cartrec.llm import shingle_join
 from cartrec.llm.components import components
 from cartrec.llm.shingle_join import similar_documents
 
@@ -49,6 +52,20 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [2, 512])
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, block):
+    """A chain in which only near members are linked, a pair and copies, also
+    when a group is compared in several blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", block)
+    sets = [range(i, i + 40) for i in (*range(0, 24, 2), 4, 4, 500, 501, 900)] + [[], []]
+    rows = [(i, " ".join(f"w{x}" for x in s)) for i, s in enumerate(sets)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    close = lambda a, b: bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
+    sets = [set(s) for s in sets]
+    want = {i: sum(close(a, b) for j, b in enumerate(sets) if j != i) for i, a in enumerate(sets)}
+    assert {r.doc_id: r.links for r in similar_documents(docs, size=1).collect()} == want
+
+
 def test_table_of_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
