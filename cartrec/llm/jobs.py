@@ -86,7 +86,7 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 %
     alike."""
-    return shingle_join.similar_documents(_table(spark, data_dir, "documents"), size=4, num=85, den=100)
+    return shingle_join.similar_documents(_table(spark, data_dir, "documents"), size=4, num=85, den=100).drop("group_id")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,8 +214,9 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     shorter.  Texts that are NULL or hold no word are linked with nothing.
     Repeated rows stay, rows with a NULL doc_id get the smallest doc_id of
     their group if it has one, an empty table gives no rows.  Columns: doc_id,
-    n_shingles, component_id (the group's smallest doc_id), text_key and, with
-    ``count_links``, links: how many other rows reach the threshold with it.
+    n_shingles, component_id (the group's smallest doc_id), text_key, group_id
+    (one number per group, also where doc_ids are missing or repeated) and,
+    with ``count_links``, links: how many other rows reach the threshold with it.
     """
     docs = keyed(docs.select("doc_id", "text"))
     rows = stored(_fingerprints(docs, size, num, den).withColumn("row", F.monotonically_increasing_id()), "set-fingerprints")
@@ -250,13 +251,13 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
 
     grouped = named.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = grouped.join(smallest, "component").select("set_key", "set_id", "component_id", "copies")
+    by_set = grouped.join(smallest, "component").select("set_key", "set_id", "component_id", "component", "copies")
     if count_links:
         members = members.unionByName(others.join(members.select("row"), "row", "left_anti"))
         by_set = by_set.join(_linked_rows(groups, named, members, num, den), "set_id", "left")
         by_set = by_set.withColumn("links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
     links = [F.coalesce("links", F.lit(0).cast("long")).alias("links")] * count_links
     by_set = by_set.drop("set_id", "copies", "linked")
-    return rows.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key")).join(by_set, "set_key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", *links
+    return rows.select("row", "doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key")).join(by_set, "set_key", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key", F.coalesce("component", "row").alias("group_id"), *links
     )

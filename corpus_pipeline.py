@@ -29,10 +29,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group linked by
-    five-word shingle sets that are at least 80 % alike."""
+    """Keep one document of each group linked by five-word shingle sets that
+    are at least 80 % alike: the one with the smallest doc_id, if any has one."""
     groups = shingle_join.similar_documents(docs, count_links=False)
-    return only_rows(docs, groups.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("first")
+    return only_rows(docs, groups.groupBy("group_id").agg(first).select("first.*"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
