@@ -95,6 +95,9 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, each with a digest
+    of the text that its ids decode to."""
     path = model_path or tokenizer_file("piece_bpe_32k.model")
-    return segmentation.sample_segmentations(_table(spark, data_dir, "documents"), path)
+    samples = segmentation.sample_segmentations(_table(spark, data_dir, "documents"), path)
+    decoded = segmentation.decode(samples.withColumn("kept_ids", F.col("ids")), path)
+    return decoded.select("doc_id", "sample", F.col("kept_ids").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("text_sha256"))

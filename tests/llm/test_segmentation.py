@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from cartrec.llm import jobs
 from cartrec.llm.segmentation import Lattice, decode, sample_segmentations
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -52,3 +54,10 @@ def test_round_trip_of_whole_texts(spark, sf_small):
     again = sample_segmentations(docs.repartition(7), PATH)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, found.collect()))
     assert sample_segmentations(docs.limit(0), PATH).count() == 0
+
+
+def test_job_decodes_every_sample(spark, sf_small):
+    digest = lambda text: hashlib.sha256((text or "").replace("▁", " ").encode()).hexdigest()
+    want = {(r.doc_id, digest(r.text)) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    rows = jobs.sampled_segmentations_job(spark, sf_small, PATH).select("doc_id", "text_sha256").collect()
+    assert {tuple(r) for r in rows} == want
