@@ -107,6 +107,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .select("host", "segments", F.aggregate("nodes", F.lit(float(overall)), correct).alias("share"))
     )
     method = F.when(F.col("share") >= BLOCK_SHARE, "block").otherwise("allow")
-    return urls.join(shares, ["host", "segments"], "left").select(
+    # Hosts without a page that a rule fits have only the share of all pages.
+    judged = urls.join(shares, ["host", "segments"], "left").withColumn("share", F.coalesce("share", F.lit(float(overall))))
+    return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", method).alias("verdict"), "share"
     )

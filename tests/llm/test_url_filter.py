@@ -46,3 +46,10 @@ def test_all_pages_get_a_verdict(spark, sf_mid, odd_dir):
         rows = jobs.judged_urls_job(spark, sf)
         assert rows.count() == spark.read.parquet(f"{sf}/pages.parquet").count()
         assert rows.filter("verdict IS NULL OR verdict NOT IN ('allow', 'block')").count() == 0
+
+
+def test_hosts_without_a_rule_follow_all_pages(spark):
+    urls = ["http://a.org/1", "http://a.org/2", "http://b.com/1", "http://new.net/x", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: (r.verdict, r.share) for r in judge_urls(pages, [("org", "/", "block"), ("com", "/", "allow")]).collect()}
+    assert found[3] == found[4] == ("block", 2 / 3)
