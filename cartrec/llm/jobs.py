@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, url_filter, vector_search
+from cartrec.llm import clustering, exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -101,3 +101,8 @@ def sampled_segmentations_job(spark: SparkSession, data_dir: str, model_path: st
     samples = segmentation.sample_segmentations(_table(spark, data_dir, "documents"), path)
     decoded = segmentation.decode(samples.withColumn("kept_ids", F.col("ids")), path)
     return decoded.select("doc_id", "sample", F.col("kept_ids").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("text_sha256"))
+
+
+def clustered_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding of 64 components in one of 40 clusters."""
+    return clustering.cluster(_table(spark, data_dir, "embeddings"))
