@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import clustering, exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, url_filter, vector_search
+from cartrec.llm import clustering, exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, text_search, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -106,3 +106,8 @@ def sampled_segmentations_job(spark: SparkSession, data_dir: str, model_path: st
 def clustered_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding of 64 components in one of 40 clusters."""
     return clustering.cluster(_table(spark, data_dir, "embeddings"))
+
+
+def ranked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return text_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
