@@ -44,22 +44,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
+def label_sample(labels: DataFrame, per_label: int) -> DataFrame:
+    """Of each label the ``per_label`` rows (doc_id, label) with the smallest
+    hash of doc_id, so the sample does not depend on order or partitions.
+
+    Only rows below a hash bound that leaves a few more than needed are ranked,
+    however many carry one label.
+    """
+    known = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
+    share = (per_label + 8 * per_label**0.5 + 8) / F.col("size")
+    low = known.join(known.groupBy("label").agg(F.count("*").alias("size")), "label").filter(
+        F.xxhash64("doc_id").cast("double") <= (2 * share - 1) * float(1 << 63)
+    )
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return low.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).select("doc_id", "label")
+
+
 def training_counts(
     docs: DataFrame, labels: DataFrame, counts: Callable[[str], np.ndarray], per_label: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Count vectors and labels of a bounded training sample.
 
-    ``labels`` (doc_id, label) are the rows that may be learned from; of each
-    label the ``per_label`` documents with the smallest hash of doc_id are
-    taken, so the sample does not depend on the table's order or partitions.
+    ``labels`` (doc_id, label) are the rows that may be learned from; see
+    ``label_sample`` for those taken.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labels.filter("doc_id IS NOT NULL AND label IS NOT NULL")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= per_label)
-        .select("doc_id", "label")
-    )
+    sample = label_sample(labels, per_label)
     arrow = pa.schema([("doc_id", pa.string()), ("label", pa.string()), ("counts", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

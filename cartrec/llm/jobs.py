@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartrec.llm import clustering, exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, text_search, url_filter, vector_search
+from cartrec.llm import clustering, exact_duplicates, language, packing, privacy, quality, repeated_passages, segmentation, shingle_join, text_search, toxicity, url_filter, vector_search
 from cartrec.llm.features import held_out
 
 # Hosts and paths known to be wanted or unwanted.
@@ -111,3 +111,14 @@ def clustered_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     return text_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """A toxicity score for every document, learned from ``labels``."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity.fit(docs, _table(spark, data_dir, "labels"))).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
+    )
