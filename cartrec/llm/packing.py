@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\
 # Texts holding a special token, or a character on which white-space classes
 # differ between regular-expression libraries, go through the full tokenizer.
 UNUSUAL = r"<\|endoftext\|>|[\x1c-\x1f\x85]"
+# So do texts with so long a blank run, which the pattern above cannot split.
+LONG_RUN = 10_000
 RANK_GROUP_ROWS = 2_000
 
 
@@ -55,9 +57,10 @@ class Encoder:
         ranks.pop(b"<|endoftext|>", None)
         self.merge = tiktoken.Encoding("merges", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.unusual = re.compile(UNUSUAL).search
+        self.long_run = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}").search
 
     def encode(self, text: str) -> np.ndarray:
-        if self.unusual(text):
+        if self.unusual(text) or (len(text) > LONG_RUN and self.long_run(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.merge(text), "<u4")
 

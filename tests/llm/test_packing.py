@@ -77,5 +77,11 @@ def test_packed_ids_round_trip(spark, tokenizer):
         assert got == (want * 2 if doc_id == 5 else want)
 
 
+@pytest.mark.parametrize("blanks", [" " * 3_000_000, "\n" * 1_200_000, " x" + "\t " * 600_000])
+def test_long_blank_runs(tokenizer, blanks):
+    text = f"a{blanks}b"
+    assert ENCODER.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
