@@ -1,13 +1,16 @@
 """Find and remove personal data, and words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each distinct value is a protected entity.  Words that share documents with an
+Each distinct value is a protected entity, and so is the mail domain, network,
+issuer or area it belongs to.  Words that share documents with an
 entity far more often than chance reveal it even after it is masked; the
 corpus's own counts tell how much.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,26 +29,55 @@ TERM = "term"
 
 GENERALISE_AT = 0.5  # share of an entity's information that a word gives away
 REMOVE_AT = 0.8
+CHUNK = 1_000  # characters of a text that are copied to reach one of them
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _before(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number the result of ``add`` over 0 and all numbers before it.
+
+    Arrays can only grow by copying, so blocks of about the square root of the
+    array's size are totalled first and then gone through apart.
+    """
+    zero = F.lit(0).cast("long")
+
+    def run(part: Column, start: Column) -> Column:
+        state = F.struct(start.alias("at"), F.array().cast("array<long>").alias("done"))
+        step = lambda s, x: F.struct(add(s["at"], x).alias("at"), F.concat(s["done"], F.array(s["at"])).alias("done"))
+        return F.aggregate(part, state, step)["done"]
+
+    def blocks(v: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(v))), F.lit(1)).cast("int")
+        last = F.greatest(F.ceil(F.size(v) / size) - 1, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(v, i * size + 1, size))
+
+    totals = lambda parts: F.transform(parts, lambda part: F.aggregate(part, zero, add))
+    return _with(_with(numbers, blocks), lambda parts: F.flatten(F.zip_with(parts, run(totals(parts), zero), run)))
+
+
 def _matches(text: Column, pattern: Column, kind: str) -> Column:
     """All valid matches with their positions in code points, end exclusive.
 
     The text between the matches gives the positions.
     """
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(_valid(kind, pair["value"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def placed(m: Column) -> Column:
+        pairs = F.zip_with(m["values"], F.slice(m["gaps"], 1, F.size(m["values"])), lambda v, g: F.struct(v.alias("value"), F.length(g).alias("gap")))
+        lengths = F.transform(pairs, lambda p: (p["gap"] + F.length(p["value"])).cast("long"))
+
+        def span(p: Column, before: Column) -> Column:
+            start = before + p["gap"]
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(p["value"])).alias("end"), p["value"].alias("value"))
+
+        found = F.filter(F.zip_with(pairs, _before(lengths, lambda x, y: x + y), span), lambda s: _valid(kind, s["value"]))
+        return F.when(F.size(m["values"]) > 0, found).otherwise(F.array().cast(SPAN))
 
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step)["spans"]).otherwise(F.array().cast(SPAN))
+    return _with(F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps")), placed)
 
 
 def _luhn(digits: Column) -> Column:
@@ -92,18 +124,31 @@ def _disclosure(with_word: Column, total: int) -> Column:
     return F.when(chance < 1, weight * F.log(share / chance) / -F.log(chance)).otherwise(0.0)
 
 
+def _circle(span: Column) -> Column:
+    """The wider entity that a value belongs to: a mail domain, a network, a
+    card's issuer or the area of a phone number."""
+    digits = F.regexp_replace(span["value"], "[^0-9]", "")
+    wider = (
+        F.when(span["kind"] == "email", F.lower(F.substring_index(span["value"], "@", -1)))
+        .when(span["kind"] == "ip", F.substring_index(span["value"], ".", 2))
+        .when(span["kind"] == "card", F.left(digits, F.lit(6))).otherwise(F.left(digits, F.lit(4)))
+    )
+    return F.concat_ws(":", F.lit("circle"), span["kind"], wider)
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Words that give protected entities away, by the row of ``found`` that
     holds both, with their ``disclosure``: 1 if a word occurs nowhere else, 0
     if it is independent.
 
-    Every entity is judged with every word of its documents.  Entities that
-    occur in the same rows are judged as one, and copies of a text are one
-    piece of evidence.
+    Every entity is judged with every word of its documents, and so is the
+    wider one it belongs to, for which the evidence of several values adds up.
+    Entities that occur in the same rows are judged as one, and copies of a text
+    are one piece of evidence.
     """
     private = found.filter(F.size("spans") > 0)
-    entity = lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))
-    mentions = private.select("row", F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity"))
+    names = F.flatten(F.transform("spans", lambda s: F.array(F.concat_ws(":", s["kind"], F.lower(s["value"])), _circle(s))))
+    mentions = private.select("row", F.explode(F.array_distinct(names)).alias("entity"))
     places = mentions.groupBy("entity").agg(
         F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")
     )
@@ -169,21 +214,24 @@ def redact(docs: DataFrame, found: DataFrame | None = None) -> DataFrame:
         )).alias("marks"))
         .filter(F.size("marks") > 0).dropDuplicates(["doc_id", "text_key"])
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col("text").cast("string")
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def masked(chunks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            """The text from ``start`` to ``end``, by the chunks it lies in."""
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.array_join(F.slice(chunks, first + 1, F.floor((end - 1) / CHUNK).cast("int") - first + 1), "")
+            return F.when(end > start, F.substring(near, (start - first * CHUNK + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+        def replaced(mark: Column, done: Column) -> Column:
+            label = F.when((mark["kind"] == TERM) & (mark["value"] == "remove"), "").otherwise(F.concat(F.lit("<"), mark["kind"], F.lit(">")))
+            return F.when(mark["start"] < done, "").otherwise(F.concat(part(done, mark["start"]), label))
+
+        ends = F.transform("marks", lambda m: -m["back"])
+        return F.concat(F.array_join(F.zip_with("marks", _before(ends, lambda x, y: F.greatest(x, y)), replaced), ""), part(F.array_max(ends), F.length(text).cast("long")))
 
-    def step(done: Column, mark: Column) -> Column:
-        label = F.when((mark["kind"] == TERM) & (mark["value"] == "remove"), "").otherwise(F.concat(F.lit("<"), mark["kind"], F.lit(">")))
-        before = F.substring(text, (done["at"] + 1).cast("int"), (mark["start"] - done["at"]).cast("int"))
-        inside = mark["start"] < done["at"]
-        return F.struct(
-            F.greatest(done["at"], -mark["back"]).alias("at"),
-            F.when(inside, done["parts"]).otherwise(F.concat(done["parts"], F.array(before, label))).alias("parts"),
-        )
-
-    cut = F.aggregate("marks", start, step)
-    rest = F.substring(text, (cut["at"] + 1).cast("int"), F.length(text))
-    clean = F.when(F.col("marks").isNull(), text).otherwise(F.array_join(F.concat(cut["parts"], F.array(rest)), ""))
+    clean = F.when(F.col("marks").isNull(), text).otherwise(_with(chunks, masked))
     rows, spans = keyed(docs), spans.select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_text"), "marks")
     rows = rows.join(spans, rows["doc_id"].eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_text")), "left")
     return rows.select(*[clean.alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from cartrec.llm import jobs
 from cartrec.llm.privacy import find_personal_data, redact
@@ -83,3 +84,12 @@ def test_words_far_from_a_rarely_named_address_are_masked(spark):
         assert (i, f"<term> {word} {filler} <email>") in texts
     assert (None, f"{filler} <email> <term>") in texts
     assert {(i, f"Quimby {filler} <email>") for i in (5, 6, 7)} <= texts
+
+
+def test_many_addresses_in_one_text(spark):
+    """Time grows little faster than the number of made-up addresses."""
+    text = " ".join(f"name{i}@mail{i % 7}.example" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, "nothing here")], "doc_id long, text string")
+    start = time.monotonic()
+    assert {r.doc_id: r.text for r in redact(docs).collect()} == {1: " ".join(["<email>"] * 100_000), 2: "nothing here"}
+    assert time.monotonic() - start < 60
