@@ -5,7 +5,9 @@ an order that puts frequent shingles last.  An index lists the sets under each
 of those shingles by size and position; whole blocks of a list whose sizes
 cannot match are skipped.  Within a list each set is first compared with the
 one before it and with the first one, and takes over what is known of a set it
-is similar to, so only pairs that this leaves open are compared afterwards.
+is similar to.  Rounds of one comparison with the nearest set of another group
+merge what belongs together, and only pairs that these leave open are compared
+afterwards.
 Links are then counted by comparing all sets of a group, block by block.
 """
 
@@ -130,11 +132,15 @@ def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFra
     return both.select("a", "b", "x", "y", (F.col("n1") + F.col("n2")).alias("n")).mapInArrow(compare, "a long, b long")
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num: int, den: int) -> tuple[DataFrame, DataFrame]:
+def _linked(
+    pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num: int, den: int, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The pairs (a, b) whose sets reach the threshold, by their members, and
-    the members (row, members) of all sets compared."""
+    the members (row, members) of all sets compared, those ``known`` included."""
     pairs = stored(_plausible(pairs, rows, num, den), "plausible-pairs")
     sets = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    if known is not None:
+        sets = sets.join(known.select("row"), "row", "left_anti")
     id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key")
     wanted = stored(rows.select("row", id_key, "text_key").join(sets, "row"), "compared-sets")
     texts = docs.select(id_key, "text_key", "text").join(wanted, ["id_key", "text_key"]).dropDuplicates(["id_key", "text_key"])
@@ -155,10 +161,24 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, num:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     found = stored(texts.select("row", "text").mapInArrow(members, "row long, members binary"), "shingle-sets")
+    if known is not None:
+        found = known.unionByName(found)
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
     return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar-pairs"), found
 
 
+def _open_lists(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of lists that hold sets of several groups, with their
+    ``component`` and, as ``other``, the last entry before them of another."""
+    entries = index.select("token", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "set_id"))
+    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    order = Window.partitionBy("token").orderBy("n", "set_id")
+    changed = F.when(F.lag("component").over(order) != F.col("component"), F.lag(F.struct("set_id", "n", "place")).over(order))
+    entries = entries.join(mixed.select("token"), "token", "left_semi").withColumn("changed", changed)
+    return stored(entries.withColumn("other", F.last("changed", ignorenulls=True).over(order)).drop("changed"), "open-lists")
+
+
 def _linked_rows(groups: DataFrame, named: DataFrame, members: DataFrame, num: int, den: int) -> DataFrame:
     """For each set of a group, how many rows have another set that reaches
     the threshold with it (set_id, linked).
@@ -225,27 +245,37 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
     index = stored(_index(distinct, num, den), "shared-shingles")
 
-    near = lambda other: index.filter(
-        (F.col(f"{other}.set_id") != F.col("set_id")) & _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
-    ).select(F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b"))
-    tried = stored(near("before").union(near("first")).distinct(), "neighbour-pairs")
+    def near(entries: DataFrame, other: str) -> DataFrame:
+        possible = _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
+        pairs = entries.filter((F.col(f"{other}.set_id") != F.col("set_id")) & possible)
+        return pairs.select(F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b"))
+
+    tried = stored(near(index, "before").union(near(index, "first")).distinct(), "neighbour-pairs")
     links, members = _linked(tried, rows, docs, size, num, den)
     groups = stored(components(links), "similar-groups")
-
-    # Pairs in one list that are not yet in one group, by blocks of sizes: a
-    # set can only match sets of its own block and the next one.
+    # Each round compares every set with one set of another group in each of
+    # its lists, so the pairs of a large group are not all compared.
+    while True:
+        entries = _open_lists(index, groups)
+        fresh = stored(near(entries, "other").distinct().join(tried, ["a", "b"], "left_anti"), "neighbour-pairs")
+        more, members = _linked(fresh, rows, docs, size, num, den, members)
+        tried = tried.union(fresh)
+        if not more.limit(1).count():
+            break
+        links = links.union(more)
+        groups = stored(components(links), "similar-groups")
+
+    # What is still open: pairs in one list and of two groups, by blocks of
+    # sizes, as a set can only match sets of its own block and the next one.
     block = F.floor(F.log(F.col("n").cast("double")) / float(np.log(den / num)) + 1e-9) if num < den else F.col("n")
-    entries = index.select("token", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    entries = entries.withColumn("component", F.coalesce("component", "set_id")).withColumn("block", block.cast("long"))
-    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    entries = stored(entries.join(mixed.select("token"), "token", "left_semi"), "open-lists")
+    entries = entries.withColumn("block", block.cast("long"))
     left = entries.alias("l")
     right = entries.withColumn("block", F.explode(F.array("block", F.col("block") - 1, F.col("block") + 1))).alias("r")
     open_pairs = left.join(right, ["token", "block"]).filter(
         (F.col("l.set_id") < F.col("r.set_id")) & (F.col("l.component") != F.col("r.component"))
         & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more, others = _linked(open_pairs, rows, docs, size, num, den)
+    more, members = _linked(open_pairs, rows, docs, size, num, den, members)
     if more.limit(1).count():
         groups = stored(components(links.union(more)), "similar-groups")
 
@@ -253,7 +283,6 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = grouped.join(smallest, "component").select("set_key", "set_id", "component_id", "component", "copies")
     if count_links:
-        members = members.unionByName(others.join(members.select("row"), "row", "left_anti"))
         by_set = by_set.join(_linked_rows(groups, named, members, num, den), "set_id", "left")
         by_set = by_set.withColumn("links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
     links = [F.coalesce("links", F.lit(0).cast("long")).alias("links")] * count_links

@@ -66,6 +66,28 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: r.links for r in similar_documents(docs, size=1).collect()} == want
 
 
+def test_links_found_grow_with_the_group(spark, monkeypatch):
+    """Near copies of one text, each with other changes: four times the copies
+    give about four times the links between groups, not sixteen times."""
+    found_links = []
+    whole = shingle_join.components
+    monkeypatch.setattr(shingle_join, "components", lambda links: found_links.append(links.count()) or whole(links))
+    most = []
+    for copies in (100, 400):
+        rng = random.Random(copies)
+        rows = []
+        for i in range(copies):
+            words = [f"w{x}" for x in range(300)]
+            for _ in range(rng.randrange(1, 6)):
+                words[rng.randrange(300)] = f"new{rng.randrange(10**6)}"
+            rows.append((i, " ".join(words)))
+        found_links.clear()
+        groups = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85, 100, count_links=False)
+        assert len({r.component_id for r in groups.collect()}) < copies / 4
+        most.append(max(found_links))
+    assert most[1] < 7 * most[0]
+
+
 def test_table_of_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
