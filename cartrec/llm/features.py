@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrec.llm.text import record_batch
+from cartrec.session import join_dimension
 
 LETTER_DIMS = 4096
 SHAPE_DIMS = 4096
@@ -53,7 +54,7 @@ def label_sample(labels: DataFrame, per_label: int) -> DataFrame:
     """
     known = labels.filter("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label")
     share = (per_label + 8 * per_label**0.5 + 8) / F.col("size")
-    low = known.join(known.groupBy("label").agg(F.count("*").alias("size")), "label").filter(
+    low = join_dimension(known, known.groupBy("label").agg(F.count("*").alias("size")), ["label"]).filter(
         F.xxhash64("doc_id").cast("double") <= (2 * share - 1) * float(1 << 63)
     )
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
