@@ -4,10 +4,8 @@ Sets that reach the threshold share a shingle among the first few of both, in
 an order that puts frequent shingles last.  An index lists the sets under each
 of those shingles by size and position; whole blocks of a list whose sizes
 cannot match are skipped.  Within a list each set is first compared with the
-one before it and with the first one, and takes over what is known of a set it
-is similar to.  Rounds of one comparison with the nearest set of another group
-merge what belongs together, and only pairs that these leave open are compared
-afterwards.
+one before it, the first one and drawn ones, and takes over what is known of a
+set it is similar to, so only pairs that this leaves open are compared afterwards.
 Links are then counted by comparing all sets of a group, block by block.
 """
 
@@ -25,6 +23,7 @@ from cartrec.llm.text import keyed, mix, record_batch, shingles, stored, utf8
 
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
 FLIP_BITS = 1024  # in the smallest bitmaps
+DRAWN = 1  # sets of each list that a set is compared with early, whatever their order
 _CHUNK = 1 << 14
 BLOCK_SETS = 512  # sets of a group, and their members, that are compared with
 BLOCK_MEMBERS = 1 << 20  # as many others at once
@@ -91,19 +90,24 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
 
 
 def _index(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """The lists of tokens that several sets share, each entry with the set
-    before it and the first set of the list.
+    """The lists of tokens that several sets share.  Each entry has the set
+    before it, the first set of the list, and some drawn from its block of sizes.
 
     Lists are in order of size, so an entry whose neighbours are too small and
-    too large for it matches nothing in the list and is left out.
+    too large for it matches nothing in the list and is left out.  The drawn sets
+    differ from list to list, so the members of a large group of similar sets
+    meet enough others to become one group.
     """
     postings = sets.select(F.posexplode("tokens").alias("place", "token"), "set_id", "n")
+    block = F.floor(F.log(F.col("n").cast("double")) / float(np.log(den / num)) + 1e-9) if num < den else F.col("n")
     entry = F.struct("set_id", "n", "place")
     order = Window.partitionBy("token").orderBy("n", "set_id")
+    drawn = Window.partitionBy("token", "block").orderBy(F.xxhash64("token", "set_id"))
     return (
         postings.withColumn("before", F.lag(entry).over(order)).withColumn("after", F.lead("n").over(order))
         .withColumn("first", F.first(entry).over(order))
         .filter((F.col("before.n") * den >= F.col("n") * num) | (F.col("n") * den >= F.col("after") * num)).drop("after")
+        .withColumn("block", block.cast("long")).withColumn("drawn", F.array_compact(F.array(*[F.lag(entry, i).over(drawn) for i in range(1, DRAWN + 1)])))
     )
 
 
@@ -167,18 +171,6 @@ def _linked(
     return stored(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "similar-pairs"), found
 
 
-def _open_lists(index: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries of lists that hold sets of several groups, with their
-    ``component`` and, as ``other``, the last entry before them of another."""
-    entries = index.select("token", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    entries = entries.withColumn("component", F.coalesce("component", "set_id"))
-    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    order = Window.partitionBy("token").orderBy("n", "set_id")
-    changed = F.when(F.lag("component").over(order) != F.col("component"), F.lag(F.struct("set_id", "n", "place")).over(order))
-    entries = entries.join(mixed.select("token"), "token", "left_semi").withColumn("changed", changed)
-    return stored(entries.withColumn("other", F.last("changed", ignorenulls=True).over(order)).drop("changed"), "open-lists")
-
-
 def _linked_rows(groups: DataFrame, named: DataFrame, members: DataFrame, num: int, den: int) -> DataFrame:
     """For each set of a group, how many rows have another set that reaches
     the threshold with it (set_id, linked).
@@ -245,30 +237,22 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
     index = stored(_index(distinct, num, den), "shared-shingles")
 
-    def near(entries: DataFrame, other: str) -> DataFrame:
+    def near(index: DataFrame, other: str) -> DataFrame:
         possible = _possible(F.col("n"), F.col("place"), F.col(f"{other}.n"), F.col(f"{other}.place"), num, den)
-        pairs = entries.filter((F.col(f"{other}.set_id") != F.col("set_id")) & possible)
+        pairs = index.filter((F.col(f"{other}.set_id") != F.col("set_id")) & possible)
         return pairs.select(F.least("set_id", f"{other}.set_id").alias("a"), F.greatest("set_id", f"{other}.set_id").alias("b"))
 
-    tried = stored(near(index, "before").union(near(index, "first")).distinct(), "neighbour-pairs")
+    drawn = index.select("set_id", "n", "place", F.explode("drawn").alias("other"))
+    tried = stored(near(index, "before").union(near(index, "first")).union(near(drawn, "other")).distinct(), "neighbour-pairs")
     links, members = _linked(tried, rows, docs, size, num, den)
     groups = stored(components(links), "similar-groups")
-    # Each round compares every set with one set of another group in each of
-    # its lists, so the pairs of a large group are not all compared.
-    while True:
-        entries = _open_lists(index, groups)
-        fresh = stored(near(entries, "other").distinct().join(tried, ["a", "b"], "left_anti"), "neighbour-pairs")
-        more, members = _linked(fresh, rows, docs, size, num, den, members)
-        tried = tried.union(fresh)
-        if not more.limit(1).count():
-            break
-        links = links.union(more)
-        groups = stored(components(links), "similar-groups")
-
-    # What is still open: pairs in one list and of two groups, by blocks of
-    # sizes, as a set can only match sets of its own block and the next one.
-    block = F.floor(F.log(F.col("n").cast("double")) / float(np.log(den / num)) + 1e-9) if num < den else F.col("n")
-    entries = entries.withColumn("block", block.cast("long"))
+
+    # What is still open: pairs in one list and of two groups.  A set can only
+    # match sets of its own block of sizes and the next one.
+    entries = index.select("token", "block", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "set_id"))
+    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    entries = stored(entries.join(mixed.select("token"), "token", "left_semi"), "open-lists")
     left = entries.alias("l")
     right = entries.withColumn("block", F.explode(F.array("block", F.col("block") - 1, F.col("block") + 1))).alias("r")
     open_pairs = left.join(right, ["token", "block"]).filter(
@@ -277,7 +261,10 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more, members = _linked(open_pairs, rows, docs, size, num, den, members)
     if more.limit(1).count():
-        groups = stored(components(links.union(more)), "similar-groups")
+        # One link says as much as all those between the same two groups.
+        for side in ("a", "b"):
+            more = more.join(groups.toDF(side, "group"), side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
+        groups = stored(components(links.union(more.select("a", "b").distinct())), "similar-groups")
 
     grouped = named.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
