@@ -18,10 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from cartrec.plans import cart_jobs, cart_reports, document_jobs, rating_jobs, shopping_jobs
+from cartrec.plans import cart_jobs, cart_reports, catalogue_jobs, document_jobs, rating_jobs, reach_jobs, recommendation_jobs, shopping_jobs
 from cartrec.streaming import jobs as streaming_jobs
 
-JOB_MODULES = [cart_jobs, cart_reports, rating_jobs, document_jobs, shopping_jobs, streaming_jobs]
+JOB_MODULES = [
+    cart_jobs, cart_reports, catalogue_jobs, rating_jobs, reach_jobs, recommendation_jobs, document_jobs, shopping_jobs, streaming_jobs,
+]
 
 
 def available_jobs() -> dict[str, Callable]:

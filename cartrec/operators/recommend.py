@@ -14,6 +14,7 @@ read back from storage.
 
 from __future__ import annotations
 
+import math
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,9 @@ from cartrec.session import join_dimension, new_work_dir, write_and_reread
 # Row bound under which a factor table is broadcast to the scoring join.
 FACTOR_BROADCAST_ROWS = 500_000
 
+# Ratings that one pair of a user and an item block should hold at most.
+BLOCK_RATINGS = 2_000_000
+
 # Spare candidates asked of the blocked top-n search, so that ties at the
 # cut can be broken by the smaller item id; lists are widened further only
 # for users whose tie group runs past them.
@@ -51,17 +55,18 @@ def _als(
     )
 
 
-def _parallelism(df: DataFrame) -> int:
-    """Blocks of factors to train in: one for each task the cluster runs at
-    once.  Factors repeat exactly only with an equal number of blocks."""
-    return df.sparkSession.sparkContext.defaultParallelism
+def _blocks(ratings: DataFrame) -> int:
+    """Blocks of factors to train in: ten, and more only where a pair of user
+    and item blocks would hold over ``BLOCK_RATINGS`` ratings.  The number
+    depends on the ratings alone, so factors repeat on any cluster."""
+    return max(10, math.ceil(math.sqrt(ratings.count() / BLOCK_RATINGS)))
 
 
 def als_explicit(
     ratings: DataFrame, rank: int = 10, iterations: int = 2, reg: float = 0.01, blocks: int | None = None, seed: int = 42
 ) -> ALSModel:
     """Factorise observed ratings; every rating line counts, repeats too."""
-    return _als(rank, iterations, reg, False, 1.0, blocks or _parallelism(ratings), seed).fit(ratings)
+    return _als(rank, iterations, reg, False, 1.0, blocks or _blocks(ratings), seed).fit(ratings)
 
 
 def als_implicit(
@@ -74,7 +79,7 @@ def als_implicit(
     seed: int = 42,
 ) -> ALSModel:
     """Factorise ratings read as confidence-weighted preferences."""
-    return _als(rank, iterations, reg, True, alpha, blocks or _parallelism(ratings), seed).fit(ratings)
+    return _als(rank, iterations, reg, True, alpha, blocks or _blocks(ratings), seed).fit(ratings)
 
 
 def factor_tables(model: ALSModel) -> DataFrame:

@@ -64,3 +64,32 @@ def top_cart_variants(clicks: DataFrame, min_share: float = 0.01, oper_id: str =
         .where(F.col("clicks") >= F.col("n") * F.lit(min_share))
         .select("date_id", "product_skc", "clicks")
     )
+
+
+# Logarithm of a mergeable sketch's size: under 1% error, exact for small sets.
+REACH_SKETCH_SIZE = 14
+REACH_SCHEMA = "dimension string, value int, sketch binary, date_id bigint"
+
+
+def daily_reach(facts: DataFrame) -> DataFrame:
+    """Per day, in total and by brand, category and gender, a mergeable sketch
+    of the devices that added to the cart.
+
+    Rows are reduced to distinct (group, device) pairs first, so neither a hot
+    device nor a hot brand fills a task.
+    """
+    groups = {"all": F.lit(None).cast("int"), "brand": F.col("brand_id"), "category": F.col("small_sort_id"), "gender": F.col("gender")}
+    values = F.inline(F.array(*[F.struct(F.lit(k).alias("dimension"), c.alias("value")) for k, c in groups.items()]))
+    # Sketches skip empty text, which is a device here, so they take hashes.
+    device = F.when(F.col("browser_uniq_id").isNotNull(), F.xxhash64("browser_uniq_id")).alias("device")
+    pairs = facts.select("date_id", device, values).distinct()
+    return pairs.groupBy("dimension", "value", "date_id").agg(F.hll_sketch_agg("device", REACH_SKETCH_SIZE).alias("sketch")).select(
+        "dimension", "value", "sketch", "date_id"
+    )
+
+
+def reach_in_window(daily: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """Estimated distinct devices per group over all days from ``first_day`` to
+    ``last_day``, from daily sketches alone."""
+    merged = daily.where(F.col("date_id").between(first_day, last_day)).groupBy("dimension", "value").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("dimension", "value", F.hll_sketch_estimate("sketch").alias("devices"))

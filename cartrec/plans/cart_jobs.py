@@ -254,7 +254,7 @@ def cart_facts_compaction_job(
     """Gather the small files of each stored day from ``first_day`` to
     ``last_day`` into fewer, larger ones; returns the table."""
     table = maintained_table(spark, data_dir, table, location)
-    compact_days(spark, table, first_day, last_day, new_work_dir(spark, "compacted_facts"))
+    compact_days(spark, table, first_day, last_day)
     return spark.table(table)
 
 

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartrec.functions.columns import date_window
+from cartrec.operators.history import filter_date_window, filter_known_user
+from cartrec.plans.cart_jobs import fact_history
 from cartrec.session import new_work_dir
 from cartrec.sources import documents as docs
+from cartrec.sources import keyed_documents
 from cartrec.sources.tables import read_table
 
 PEOPLE_SCHEMA = "name string, age int"
@@ -223,3 +227,40 @@ def collection_materialize_job(
     replaced collection and read it back with a typed schema."""
     store = store or load_store(spark, data_dir, [source])
     return docs.materialize_collection(spark, store, source, target, "age", minimum, ["name", "age"], PEOPLE_SCHEMA)
+
+
+PROFILE_SCHEMA = "uid bigint, last_day bigint, products array<int>"
+
+CART_PROFILE_PUBLISH_SQL = """
+WITH f AS (
+  SELECT user_log_acct AS uid, date_id, product_skn, date_id > 20251031 AS late
+  FROM cart_fact_history WHERE date_id > 20251024 AND date_id <= 20251107 AND user_log_acct IS NOT NULL
+)
+SELECT uid, max(date_id) AS last_day, list_sort(list_distinct(list(product_skn))) AS products
+FROM f WHERE late OR uid NOT IN (SELECT uid FROM f WHERE late) GROUP BY uid
+"""
+
+
+def publish_profiles(facts: DataFrame, store: docs.DocumentStore, collection: str, as_of: str, window_days: int = 7) -> None:
+    """Write each account's last cart day and distinct products of the window
+    before ``as_of`` as its document; other accounts keep theirs."""
+    recent = filter_known_user(filter_date_window(facts, *date_window(as_of, 0, -window_days)))
+    profiles = recent.groupBy(F.col("user_log_acct").alias("uid")).agg(
+        F.max("date_id").alias("last_day"), F.array_sort(F.collect_set("product_skn")).alias("products")
+    )
+    keyed_documents.upsert_documents(profiles, store, collection, PROFILE_SCHEMA, "uid")
+
+
+def cart_profile_publish_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2025-11-01,2025-11-08",
+    collection: str = "cart_profiles",
+    store: docs.DocumentStore | None = None,
+) -> DataFrame:
+    """Publish the profiles of each day of ``as_of`` (comma-separated), one run
+    after the other, and return the collection."""
+    store = store or docs.open_store(new_work_dir(spark, "doc_store"))
+    for day in as_of.split(","):
+        publish_profiles(fact_history(spark, data_dir), store, collection, day)
+    return keyed_documents.read_keyed(spark, store, collection, PROFILE_SCHEMA, "uid")

@@ -137,6 +137,52 @@ def als_rank_sweep_job(
     return spark.createDataFrame(results, "rank int, reg double, mse double")
 
 
+TEST_CUTOFF = 1754006400  # 2025-08-01, in epoch seconds
+
+
+def als_model_selection_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: int = TEST_CUTOFF,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    regs: tuple[float, ...] = (0.01, 0.1),
+    model_path: str | None = None,
+    parallelism: int = 6,
+    blocks: int | None = None,
+) -> DataFrame:
+    """Choose rank and regularisation by the error on ratings from ``cutoff``
+    on, which no compared model has seen; lines without a time are trained on.
+    The chosen setting is trained again on all lines and saved to
+    ``model_path``, which must be new.  Returns one row per setting."""
+    lines = rating_lines(spark, data_dir)
+    time = F.get(F.split("line", RATING_SEPARATOR), 3).try_cast("bigint")
+    later = F.coalesce(time >= cutoff, F.lit(False))
+    train = parse_ratings(lines.where(~later)).persist()
+    test = parse_ratings(lines.where(later)).persist()
+
+    def evaluate(setting: tuple[int, float]) -> tuple:
+        rank, reg = setting
+        model = rec.als_explicit(train, rank=rank, reg=reg, blocks=blocks)
+        scored = rec.score_lines(test, model.userFactors, model.itemFactors, model.rank)
+        error = F.col("rating") - F.col("prediction")
+        return rank, float(reg), *scored.agg(F.count("*"), F.avg(error * error)).first()
+
+    try:
+        sizes = train.count(), test.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = sorted(pool.map(evaluate, [(r, g) for r in ranks for g in regs]))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    rank, reg, *_ = min(results, key=lambda r: (r[3] is None, r[3] or 0.0, r[0], r[1]))
+    final = rec.als_explicit(parse_ratings(lines), rank=rank, reg=reg, blocks=blocks)
+    rec.save_model(final, model_path or new_work_dir(spark, "chosen_model"))
+    rows = [(r, g, *sizes, n, mse, (r, g) == (rank, reg)) for r, g, n, mse in results]
+    return spark.createDataFrame(
+        rows, "rank int, reg double, train_lines bigint, test_lines bigint, scored_lines bigint, mse double, chosen boolean"
+    )
+
+
 def factor_tables_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an implicit model's factors as ``id,[f1, ...]`` lines to
     ``userFeatures/`` and ``productFeatures/`` and read them back."""

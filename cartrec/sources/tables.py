@@ -9,7 +9,9 @@ it was.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -187,26 +189,44 @@ def stored_days(spark: SparkSession, table: str, partition_col: str = "date_id")
     return {int(m.group(1)) for m in found if m}
 
 
-def compact_days(
-    spark: SparkSession, table: str, first_day: int, last_day: int, folder: str, small_file_bytes: int = 32 << 20
-) -> list[int]:
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's days."""
+    rows = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").collect()
+    return rows[0].data_type.rstrip("/")
+
+
+def _finish_compaction(spark: SparkSession, table: str, copies: str) -> None:
+    """Put back days that a stopped compaction had taken out of the table but
+    not yet replaced; their rows lie in ``copies``."""
+    schema = T.StructType([*spark.table(table).schema.fields, T.StructField("run", T.StringType())])
+    kept = read_if_present(spark, copies, schema=schema)
+    lost = kept.join(spark.table(table).select("date_id").distinct(), "date_id", "left_anti")
+    runs = {r.date_id: r.run for r in lost.groupBy("date_id").agg(F.max("run").alias("run")).collect()}
+    for day, run in sorted(runs.items()):
+        overwrite_partition(spark, kept.where((F.col("date_id") == day) & (F.col("run") == run)).drop("run"), table, day)
+
+
+def compact_days(spark: SparkSession, table: str, first_day: int, last_day: int, small_file_bytes: int = 32 << 20) -> list[int]:
     """Rewrite each day of a Parquet table, from ``first_day`` to
     ``last_day``, that lies in several files of less than
     ``small_file_bytes`` on average into fewer files; returns those days.
 
-    The new files go to ``folder``, which must not exist.  Only when all are
-    written is each day pointed at its new folder, so a stop at any moment
-    loses and repeats nothing.  The old files stay where they are.
+    The days stay in their folders below the table's location.  They are first
+    copied to a hidden folder there, which is emptied in the end, so the next
+    run can put back what a stopped one had not replaced yet.
     """
+    copies = f"{table_location(spark, table)}/_compaction"
+    _finish_compaction(spark, table, copies)
     stored = spark.table(table).where(F.col("date_id").between(first_day, last_day))
     files = stored.select("date_id", "_metadata.file_path", "_metadata.file_size").distinct()
     small = files.groupBy("date_id").agg(F.count("*").alias("n"), F.avg("file_size").alias("size"))
     days = sorted(r.date_id for r in small.where((F.col("n") > 1) & (F.col("size") < small_file_bytes)).collect())
     if days:
-        rows = by_partition(stored.where(F.col("date_id").isin(days)))
-        rows.write.mode("errorifexists").partitionBy("date_id").parquet(folder)
-    for d in days:
-        spark.sql(f"ALTER TABLE {table} PARTITION (date_id = {d}) SET LOCATION '{folder}/date_id={d}'")
+        copy = f"{copies}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        by_partition(stored.where(F.col("date_id").isin(days))).write.mode("errorifexists").partitionBy("date_id").parquet(copy)
+        schema = spark.table(table).schema
+        replace_days(spark, spark.read.schema(schema).parquet(copy), table, days)
+        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("date_id").parquet(copy)
     return days
 
 
@@ -241,6 +261,6 @@ def open_fact_table(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
-def stored_anything(spark: SparkSession, location: str) -> bool:
+def stored_anything(spark: SparkSession, location: str, schema: T.StructType = FACT_SCHEMA) -> bool:
     """Whether any day folder lies at ``location``."""
-    return bool(read_if_present(spark, location, schema=FACT_SCHEMA).inputFiles())
+    return bool(read_if_present(spark, location, schema=schema).inputFiles())

@@ -62,13 +62,37 @@ def test_compaction_gathers_small_files_of_chosen_days(spark, scratch):
     for run in range(3):
         T.append_partitions(spark, facts(spark, [("a", run, 1, 1, 1, 1, 10, d) for d in (1, 2, 5)]), name)
     before, files = rows_of(spark.table(name)), spark.table(name).inputFiles()
-    assert T.compact_days(spark, name, 1, 3, os.path.join(scratch, "first")) == [1, 2]
+    assert T.compact_days(spark, name, 1, 3) == [1, 2]
     assert rows_of(spark.table(name)) == before
     after = spark.table(name).inputFiles()
     assert len(after) == 5 and {f for f in files if "date_id=5" in f} <= set(after)
-    assert T.compact_days(spark, name, 1, 3, os.path.join(scratch, "second")) == []
+    assert T.compact_days(spark, name, 1, 3) == []
     T.replace_days(spark, facts(spark, [("new", 1, 1, 1, 1, 1, 10, 1)]), name, [1, 2])
     assert rows_of(spark.table(name).where("date_id < 5")) == [("new", 1, 1, 1, 1, 1, 10, 1)]
+    # Another session knows the files alone: no old row is back, none is lost.
+    again = T.open_fact_table(spark, unique_name("again"), os.path.join(scratch, "t"))
+    assert rows_of(spark.table(again)) == rows_of(spark.table(name))
+
+
+def test_compaction_puts_back_what_a_stopped_one_left(spark, scratch, monkeypatch):
+    """The second day is gone from the table when the first run stops."""
+    name = T.create_fact_table(spark, os.path.join(scratch, "t"))
+    for run in range(3):
+        T.append_partitions(spark, facts(spark, [("a", run, 1, 1, 1, 1, 10, d) for d in (1, 2)]), name)
+    before, replace = rows_of(spark.table(name)), T.replace_days
+
+    def stop(spark, df, table, days):
+        replace(spark, df, table, days[:1])
+        T.overwrite_partition(spark, df.limit(0), table, days[1])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(T, "replace_days", stop)
+    with pytest.raises(KeyboardInterrupt):
+        T.compact_days(spark, name, 1, 2)
+    monkeypatch.undo()
+    assert len(rows_of(spark.table(name))) == 3
+    T.compact_days(spark, name, 1, 2)
+    assert rows_of(spark.table(name)) == before
 
 
 def test_copy_partition_needs_no_change_elsewhere(spark, scratch):
