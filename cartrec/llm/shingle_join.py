@@ -66,10 +66,11 @@ def _chunks(items) -> Iterator[pa.RecordBatch]:
 def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     """Each row's set size, a 128-bit key of its set, the tokens among which it
     must share one with every set that reaches the threshold, and a bitmap of
-    at least as many bits as members in which each member flips one bit."""
+    at least as many bits as members in which each member flips one bit, also
+    folded to its smallest size as ``code``."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, size))
-    schema = "doc_id long, text_key long, n long, set_key binary, tokens array<long>, flips binary"
-    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64())), ("flips", pa.binary())])
+    schema = "doc_id long, text_key long, n long, set_key binary, tokens array<long>, flips binary, code array<long>"
+    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64())), ("flips", pa.binary()), ("code", pa.list_(pa.int64()))])
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +84,7 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
                 order.sort()
                 bits = max(FLIP_BITS, 1 << n.bit_length())
                 flips = np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2 == 1)
-                rows.append((n, key, order[: n + (num * n // -den) + 1 if n else 0].astype(np.int64), flips.tobytes()))
+                rows.append((n, key, order[: n + (num * n // -den) + 1 if n else 0].astype(np.int64), flips.tobytes(), np.bitwise_xor.reduce(flips.view(np.int64).reshape(-1, FLIP_BITS // 64))))
             yield record_batch(arrow, [batch["doc_id"], batch["text_key"], *zip(*rows)])
 
     return docs.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(fingerprint, schema)
@@ -248,16 +249,20 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     groups = stored(components(links), "similar-groups")
 
     # What is still open: pairs in one list and of two groups.  A set can only
-    # match sets of its own block of sizes and the next one.
+    # match sets of its own block of sizes and the next one, and the small
+    # bitmaps rule most pairs out within the join.
     entries = index.select("token", "block", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = entries.withColumn("component", F.coalesce("component", "set_id"))
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    entries = stored(entries.join(mixed.select("token"), "token", "left_semi"), "open-lists")
+    codes = distinct.select("set_id", "code")
+    entries = stored(entries.join(mixed.select("token"), "token", "left_semi").join(codes, "set_id"), "open-lists")
+    apart = sum((F.bit_count(F.get("l.code", F.lit(i)).bitwiseXOR(F.get("r.code", F.lit(i)))) for i in range(FLIP_BITS // 64)), F.lit(0))
     left = entries.alias("l")
     right = entries.withColumn("block", F.explode(F.array("block", F.col("block") - 1, F.col("block") + 1))).alias("r")
     open_pairs = left.join(right, ["token", "block"]).filter(
         (F.col("l.set_id") < F.col("r.set_id")) & (F.col("l.component") != F.col("r.component"))
         & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
+        & (apart * (num + den) <= (F.col("l.n") + F.col("r.n")) * (den - num))
     ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more, members = _linked(open_pairs, rows, docs, size, num, den, members)
     if more.limit(1).count():
