@@ -20,3 +20,19 @@ SELECT *, CASE WHEN {q.CLICK_SKC} IS NULL AND ({q.CLICK_TIME}) IS NULL THEN 'bot
 FROM mobile_clicks
 WHERE oper_id = {q.CART_CODE} AND ({q.CLICK_SKC} IS NULL OR ({q.CLICK_TIME}) IS NULL)
 """
+
+# Visits of every device: a pause of more than 1,800 seconds starts a new one.
+APP_VISITS_SQL = f"""
+WITH c AS (
+  SELECT udid, oper_id, {q.CLICK_SKC} AS skc, {q.CLICK_TIME} AS t FROM mobile_clicks WHERE udid IS NOT NULL
+), g AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY udid ORDER BY t) > 1800 AS starts FROM c WHERE t > 0
+), v AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY udid ORDER BY t) AS visit FROM g
+)
+SELECT udid AS browser_uniq_id, min(t) AS visit_start, max(t) AS visit_end,
+       coalesce(list_sort(list(DISTINCT skc) FILTER (skc IS NOT NULL AND oper_id = 'GDS_DT_VIEW')), []) AS viewed,
+       coalesce(list_sort(list(DISTINCT skc) FILTER (skc IS NOT NULL AND oper_id = {q.CART_CODE})), []) AS carted,
+       coalesce(bool_or(oper_id = 'ORDER_SUBMIT'), false) AS ordered
+FROM v GROUP BY udid, visit
+"""
