@@ -2,8 +2,9 @@
 
 Listed rules decide where one fits.  For all other urls the rules' verdicts
 are generalised: each host's paths form a tree of templates in which variable
-segments are wildcards, and a url is judged by the smoothed share of blocked
-pages along its branch.
+segments are wildcards, branches with similar verdicts are merged, and a url is
+blocked by the smoothed share of blocked pages among the labelled ones of its
+template.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VARIABLE_SHARE = 0.5  # a path position is variable if over this share of its segments differ
 VARIABLE_PAGES = 10  # ... on a host with at least this many pages
 SMOOTHING = 4.0  # pages that a parent branch's share counts for in a child's
-SIMILAR = 1.0  # standard errors within which a branch is merged with its parent
+SIMILAR = 1.0  # standard errors within which branches are merged
+SHARE_STEPS = 64  # branches of one parent are compared in this many steps of their share
 BLOCK_SHARE = 0.5
 
 Rule = tuple[str, str, str]  # host, path, verdict
@@ -56,14 +58,38 @@ def _branches(host: Column, template: Column) -> Column:
     return F.array_distinct(keys)
 
 
+def _merge_similar(nodes: DataFrame) -> DataFrame:
+    """Nodes with the counts of all similar branches of their parent.
+
+    Branches whose shares of blocked pages fall into the same step are merged,
+    then neighbouring steps that do not differ significantly.  A parent has few
+    steps, however many branches it has.
+    """
+    nodes = nodes.withColumn("step", F.expr(f"blocked * {SHARE_STEPS} div judged"))
+    steps = nodes.groupBy("parent", "step").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
+    by_share = Window.partitionBy("parent").orderBy("step")
+    judged, blocked = F.lag("judged").over(by_share), F.lag("blocked").over(by_share)
+    pooled = (F.col("blocked") + blocked) / (F.col("judged") + judged)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("judged") + 1 / judged))
+    differs = F.col("blocked") / F.col("judged") - blocked / judged > SIMILAR * error
+    similar = Window.partitionBy("parent", "kind")
+    merged = (
+        steps.withColumn("differs", F.coalesce(differs.cast("int"), F.lit(0)))
+        .withColumn("kind", F.sum("differs").over(by_share))
+        .select("parent", "step", F.sum("judged").over(similar).alias("judged"), F.sum("blocked").over(similar).alias("blocked"))
+    )
+    return nodes.select("branch", "parent", "step").join(merged, ["parent", "step"]).select("branch", "judged", "blocked")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A verdict for every page.
 
-    Where no rule fits, ``block`` if the page's branch has a smoothed share of
-    blocked pages of at least one half.  The share starts from that of all
-    pages with a rule; along the branch each template either is merged with its
-    parent, if their shares do not differ significantly, or corrects it by its
-    own pages.  NULL urls have an empty host and path and are judged alike; an
+    Where no rule fits, ``block`` if the page's template has pages that a rule
+    fits and a smoothed share of blocked ones of at least one half; a template
+    without such pages is allowed.  The share starts from that of all pages with
+    a rule; along the branch each template, merged with similar ones of the same
+    parent, either keeps its parent's share, if they do not differ significantly,
+    or corrects it by its own pages.  NULL urls have an empty host and path and are judged alike; an
     empty table gives no rows.  Columns: page_id, host, path, rule, verdict.
     """
     host, path = split_url(F.col("url").cast("string"))
@@ -86,10 +112,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     templates = counted.join(spread, "host", "left").withColumn(
         "branches", _branches(F.col("host"), F.when(F.col("variable").isNull(), F.col("segments")).otherwise(F.transform("segments", wildcard)))
     )
-    nodes = (
-        templates.select(F.explode("branches").alias("branch"), "judged", "blocked")
-        .groupBy("branch").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
-        .filter("judged > 0")
+    # A host's own branch has no parent; its key's complement keeps it apart from other branches.
+    parent = lambda b, i: F.coalesce(F.get("branches", i - 1), F.bitwise_not(b))
+    parents = F.transform("branches", lambda b, i: F.struct(b.alias("branch"), parent(b, i).alias("parent")))
+    nodes = _merge_similar(
+        templates.filter("judged > 0").select(F.inline(parents), "judged", "blocked")
+        .groupBy("branch", "parent").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
     )
     overall = counted.agg(F.sum("blocked") / F.greatest(F.sum("judged"), F.lit(1))).first()[0] or 0.0
 
@@ -101,12 +129,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
 
     shares = (
-        templates.select("host", "segments", F.posexplode("branches").alias("depth", "branch"))
+        templates.select("host", "segments", F.size("branches").alias("depths"), F.posexplode("branches").alias("depth", "branch"))
         .join(nodes, "branch")
-        .groupBy("host", "segments").agg(F.array_sort(F.collect_list(F.struct("depth", "judged", "blocked"))).alias("nodes"))
-        .select("host", "segments", F.aggregate("nodes", F.lit(float(overall)), correct).alias("share"))
+        .groupBy("host", "segments", "depths")
+        .agg(F.array_sort(F.collect_list(F.struct("depth", "judged", "blocked"))).alias("nodes"))
+        .select(
+            "host", "segments", F.aggregate("nodes", F.lit(float(overall)), correct).alias("share"),
+            (F.size("nodes") == F.col("depths")).alias("labelled"),
+        )
     )
-    method = F.when(F.col("share") >= BLOCK_SHARE, "block").otherwise("allow")
+    method = F.when(F.col("labelled") & (F.col("share") >= BLOCK_SHARE), "block").otherwise("allow")
     # Hosts without a page that a rule fits have only the share of all pages.
     judged = urls.join(shares, ["host", "segments"], "left").withColumn("share", F.coalesce("share", F.lit(float(overall))))
     return judged.select(

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import defaultdict
+
 from cartrec.llm import jobs
 from cartrec.llm.url_filter import judge_urls
 
@@ -48,8 +52,78 @@ def test_all_pages_get_a_verdict(spark, sf_mid, odd_dir):
         assert rows.filter("verdict IS NULL OR verdict NOT IN ('allow', 'block')").count() == 0
 
 
-def test_hosts_without_a_rule_follow_all_pages(spark):
-    urls = ["http://a.org/1", "http://a.org/2", "http://b.com/1", "http://new.net/x", None]
+def test_templates_without_labels_are_allowed(spark):
+    """Neither a host without a labelled page nor an unlabelled branch beside
+    blocked ones is blocked."""
+    urls = ["http://a.org/1", "http://a.org/2", "http://b.com/1", "http://new.net/x", None, "http://c.net/de/1", "http://c.net/en/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r.page_id: (r.verdict, r.share) for r in judge_urls(pages, [("org", "/", "block"), ("com", "/", "allow")]).collect()}
-    assert found[3] == found[4] == ("block", 2 / 3)
+    rules = [("org", "/", "block"), ("com", "/", "allow"), ("net", "/de/", "block")]
+    found = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert found == {0: "block", 1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
+
+
+def plain_verdicts(pages):
+    """(page_id, host, path, verdict of a rule or None) judged in plain Python."""
+    parts = {}
+    for i, host, path, _ in pages:
+        parts[i] = ["*" if any(c in "0123456789" for c in p) else p for p in path.split("/") if p]
+    places = defaultdict(list)
+    for i, host, _, _ in pages:
+        for depth, part in enumerate(parts[i]):
+            places[host, depth].append(part)
+    variable = {k for k, v in places.items() if len(v) >= 10 and len(set(v)) > len(v) / 2}
+    branches = {}
+    for i, host, _, _ in pages:
+        template = ["*" if (host, d) in variable else p for d, p in enumerate(parts[i])]
+        branches[i] = [(host, *template[:d]) for d in range(len(template) + 1)]
+    counts = defaultdict(lambda: [0, 0])
+    for i, _, _, verdict in pages:
+        for b in branches[i] if verdict else []:
+            counts[b][0] += 1
+            counts[b][1] += verdict == "block"
+    siblings = defaultdict(list)
+    for b in counts:
+        siblings[b[:-1] if len(b) > 1 else b, len(b)].append(b)
+    merged = {}
+    for found in siblings.values():
+        steps = defaultdict(list)
+        for b in found:
+            steps[counts[b][1] * 64 // counts[b][0]].append(b)
+        kinds, before = [], None
+        for step in sorted(steps):
+            n, k = (sum(counts[b][j] for b in steps[step]) for j in (0, 1))
+            if before:
+                share = (k + before[1]) / (n + before[0])
+                if k / n - before[1] / before[0] > math.sqrt(share * (1 - share) * (1 / n + 1 / before[0])):
+                    kinds.append([])
+            else:
+                kinds.append([])
+            kinds[-1] += steps[step]
+            before = n, k
+        for kind in kinds:
+            total = [sum(counts[b][j] for b in kind) for j in (0, 1)]
+            merged |= {b: total for b in kind}
+    labelled = [v for *_, v in pages if v]
+    verdicts = {}
+    for i, _, _, verdict in pages:
+        share = labelled.count("block") / max(len(labelled), 1)
+        for b in branches[i]:
+            if b in merged:
+                n, k = merged[b]
+                if abs(k / n - share) > math.sqrt(max(share * (1 - share), 1e-6) / n):
+                    share = (k + 4 * share) / (n + 4)
+        verdicts[i] = verdict or ("block" if branches[i][-1] in merged and share >= 0.5 else "allow")
+    return verdicts
+
+
+def test_equals_plain_python(spark):
+    r = random.Random(5)
+    urls = [
+        f"http://{r.choice(['a.org', 'b.org', 'c.net'])}/{r.choice(['x', 'y', 'z', 'w'])}/{r.choice(['', 'k/', 'm/'])}{r.choice('abcdefgh')}{r.choice(['', '1'])}"
+        for _ in range(900)
+    ]
+    rules = [(h, f"/{a}/{b}", r.choice(["allow", "block"])) for h in ("a.org", "b.org", "net") for a in "xyz" for b in ("a", "b", "k/c", "m/d")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    want = plain_verdicts([(x.page_id, x.host, x.path, x.verdict if x.rule else None) for x in rows])
+    assert {x.page_id: x.verdict for x in rows} == want
+    assert {x.verdict for x in rows if not x.rule} == {"allow", "block"}
