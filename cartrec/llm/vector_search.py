@@ -99,9 +99,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vector: str = "emb
     rows = stored(rows.filter("vec_id IS NOT NULL AND terms IS NOT NULL").withColumn("place", F.monotonically_increasing_id()), "whole-vectors")
     columns = ["vec_id", "place", "terms"]
     candidates = rows.select(*columns).mapInArrow(_blocks(CANDIDATE_ROWS), _BLOCK)
-    queries = rows.filter("is_query").select(*columns).coalesce(8).mapInArrow(_blocks(QUERY_ROWS), _BLOCK)
+    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
+    queries = rows.filter("is_query").select(*columns).repartition(n_queries // QUERY_ROWS + 1).mapInArrow(_blocks(QUERY_ROWS), _BLOCK)
     # Every query block visits every lane, every candidate block lies in one.
-    lanes = max(1, min(rows.count() // CANDIDATE_ROWS, 4 * vectors.sparkSession.sparkContext.defaultParallelism))
+    lanes = max(1, min(n_rows // CANDIDATE_ROWS, 4 * vectors.sparkSession.sparkContext.defaultParallelism))
     prefixed = lambda df, p: df.select("lane", *[F.col(c).alias(f"{p}_{c}") for c in ("ids", "places", "width", "terms")])
     pairs = prefixed(candidates.withColumn("lane", F.pmod(F.xxhash64("places"), F.lit(lanes))), "c").join(
         prefixed(queries.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))), "q"), "lane"
