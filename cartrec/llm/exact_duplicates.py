@@ -21,26 +21,47 @@ from cartrec.llm import fuse_filter
 from cartrec.llm.text import keyed, record_batch, stored, utf8
 
 FILTER_KEYS = 100_000
+SEEN_BYTES = 32 << 20
 
 
-def _digests(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """doc_id, text_key and the SHA-256 of the text with A-Z lower-cased, or
-    that digest with the lower-cased text."""
-    schema = "digest binary, folded binary" if with_text else "doc_id long, text_key long, in_batch boolean, digest binary"
-    arrow = pa.schema(
-        [("digest", pa.binary()), ("folded", pa.binary())]
-        if with_text
-        else [("doc_id", pa.int64()), ("text_key", pa.int64()), ("in_batch", pa.bool_()), ("digest", pa.binary())]
-    )
+def _digests(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key, in_batch and the SHA-256 of the text with A-Z
+    lower-cased."""
+    arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("in_batch", pa.bool_()), ("digest", pa.binary())])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folded = [t.lower() for t in utf8(batch["text"])]
-            hashes = [hashlib.sha256(t).digest() for t in folded]
-            yield record_batch(arrow, [hashes, folded] if with_text else [*batch.columns[1:], hashes])
+            hashes = [hashlib.sha256(t.lower()).digest() for t in utf8(batch["text"])]
+            yield record_batch(arrow, [*batch.columns[1:], hashes])
+
+    columns = ["text", F.col("doc_id").cast("long"), "text_key", "in_batch"]
+    return docs.select(*columns).mapInArrow(digest, "doc_id long, text_key long, in_batch boolean, digest binary")
+
 
-    columns = ["text"] if with_text else ["text", F.col("doc_id").cast("long"), "text_key", "in_batch"]
-    return docs.select(*columns).mapInArrow(digest, schema)
+def _folded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests with their lower-cased texts.
+
+    A text equal in every byte to one this task has passed on is left out, so
+    that few copies of a very common text meet in the task that compares them.
+    At most ``SEEN_BYTES`` of texts are remembered at a time.
+    """
+    arrow = pa.schema([("digest", pa.binary()), ("folded", pa.binary())])
+    seen: dict[bytes, bytes] = {}
+    size = 0
+    for batch in batches:
+        rows = []
+        for text in utf8(batch["text"]):
+            folded = text.lower()
+            digest = hashlib.sha256(folded).digest()
+            if seen.get(digest) == folded:
+                continue
+            rows.append((digest, folded))
+            if size + len(folded) > SEEN_BYTES:
+                seen, size = {}, 0
+            seen[digest] = folded
+            size += len(folded)
+        if rows:
+            yield record_batch(arrow, zip(*rows))
 
 
 def _keys(digests: pd.Series) -> np.ndarray:
@@ -95,7 +116,7 @@ def duplicate_groups(docs: DataFrame, in_batch: Column) -> DataFrame:
 
     # Equal digests are confirmed on the bytes themselves.  Repeated digests
     # grow with the table, so this join is a shuffled one at every size.
-    folded = _digests(docs, with_text=True).join(repeated.select("digest").hint("merge"), "digest", "left_semi")
+    folded = docs.select("text").mapInArrow(_folded_texts, "digest binary, folded binary").join(repeated.select("digest").hint("merge"), "digest", "left_semi")
     differing = folded.groupBy("digest").agg((F.min("folded") == F.max("folded")).alias("same")).filter(~F.col("same"))
     if differing.limit(1).count():
         raise ValueError("two different texts share a SHA-256 digest")

@@ -6,9 +6,10 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cartrec.llm import fuse_filter
+from cartrec.llm import exact_duplicates, fuse_filter
 from cartrec.llm.exact_duplicates import duplicate_groups, newer_half
 from cartrec.llm.text import only_rows
 
@@ -47,3 +48,14 @@ def test_groups_match_plain_grouping(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert duplicate_groups(docs, newer_half(docs)).count() == 0
+
+
+def test_few_copies_of_a_common_text_leave_a_task(monkeypatch):
+    """Equal texts are passed on once, or again after the memory is cleared."""
+    texts = ["Same text", "same TEXT", "other", None, ""] * 40
+    batches = [pa.record_batch([pa.array(texts[i : i + 30])], names=["text"]) for i in range(0, len(texts), 30)]
+    for room, most in ((1 << 20, 3), (10, len(texts))):
+        monkeypatch.setattr(exact_duplicates, "SEEN_BYTES", room)
+        found = [(r["digest"], r["folded"]) for b in exact_duplicates._folded_texts(iter(batches)) for r in b.to_pylist()]
+        assert len(found) <= most
+        assert set(found) == {(hashlib.sha256(t).digest(), t) for t in (b"same text", b"other", b"")}
