@@ -84,5 +84,8 @@ def training_counts(
         .groupBy("doc_id").agg(F.min(F.struct("label", "counts")).alias("row"))
         .select("row.*").toPandas().sort_values(["label", "counts"])
     )
-    counted = [np.frombuffer(c, "<u2") for c in rows["counts"]]
-    return np.array(counted, np.float32), rows["label"].to_numpy(object)
+    width = len(rows["counts"].iloc[0]) // 2 if len(rows) else 0
+    counted = np.zeros((len(rows), width), np.float32)
+    for i, c in enumerate(rows["counts"]):
+        counted[i] = np.frombuffer(c, "<u2")
+    return counted, rows["label"].to_numpy(object)

@@ -24,6 +24,11 @@ SHARPNESS = 4  # power of the cosine by which a neighbour's vote counts
 BLOCK_ROWS = 256
 
 
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    return rows
+
+
 @dataclass
 class QualityModel:
     """Term weights, the latent space's axes, and the labelled vectors."""
@@ -36,8 +41,7 @@ class QualityModel:
     prior: float
 
     def place(self, counts: np.ndarray) -> np.ndarray:
-        latent = (np.log1p(counts) * self.weights) @ self.axes
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        return _unit_rows((np.log1p(counts) * self.weights) @ self.axes)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """The weighted share of label 1 among the nearest labelled vectors;
@@ -73,16 +77,18 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -
         return QualityModel(empty, empty, empty, empty, empty, prior)
     good = (found == "1").astype(np.float32)
     share = np.array([sizes.get(k, 0) / max(1, (good == k).sum()) for k in (0, 1)], np.float32)
-    seen = (counts > 0).mean(axis=0)
+    seen = np.count_nonzero(counts, axis=0) / len(counts)
     weights = np.log(1 / np.maximum(seen, 1e-3)).astype(np.float32)
-    terms = np.log1p(counts) * weights
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+    # The sample's table of terms is the largest thing the driver holds, so it
+    # is weighted in place.
+    terms = np.log1p(counts, out=counts)
+    terms *= weights
+    _unit_rows(terms)
     values, vectors = np.linalg.eigh(terms @ terms.T)
     top = np.argsort(values)[::-1][:LATENT_DIMS]
     top = top[values[top] > 1e-6 * max(values.max(), 1e-9)]
-    model = QualityModel(weights, (terms.T @ vectors[:, top]) / np.sqrt(values[top]), good, good, share[good.astype(int)], prior)
-    model.vectors = model.place(counts)
-    return model
+    axes = (terms.T @ vectors[:, top]) / np.sqrt(values[top])
+    return QualityModel(weights, axes, _unit_rows(terms @ axes), good, share[good.astype(int)], prior)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

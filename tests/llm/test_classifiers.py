@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from cartrec.llm import jobs, language, quality
@@ -44,3 +46,35 @@ def test_codewords_differ_in_many_bits():
         codes = language.codewords(n)
         apart = (codes[:, None] != codes).sum(axis=2)[~np.eye(n, dtype=bool)].min()
         assert apart >= (codes.shape[1] / 4 if n > 5 else 2 ** (n - 2))
+
+
+def test_votes_equal_a_plain_search():
+    """Every text against every labelled vector, one by one."""
+    rng = np.random.default_rng(5)
+    counts = rng.poisson(0.5, (40, 30)).astype(np.float32)
+    counts[0] = 0
+    labels = (np.arange(25) % 3 == 0).astype(np.float32)
+    model = quality.QualityModel(np.ones(30, np.float32), rng.normal(size=(30, 8)), np.zeros(0), labels, 1 + labels, 0.4)
+    model.vectors = model.place(counts[:25])
+    latent = [[sum(math.log1p(c) * a for c, a in zip(row, axis)) for axis in model.axes.T] for row in counts]
+    cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / max(math.hypot(*a) * math.hypot(*b), 1e-9)
+    for row, got in zip(latent, model.scores(counts)):
+        near = sorted(((cosine(row, latent[i]), i) for i in range(25)), reverse=True)[: quality.NEIGHBOURS]
+        votes = [(max(c, 0) ** quality.SHARPNESS * (1 + labels[i]), labels[i]) for c, i in near]
+        total = sum(v for v, _ in votes)
+        want = sum(v * label for v, label in votes) / total if total > 1e-6 else 0.4
+        assert math.isclose(got, want, rel_tol=1e-4, abs_tol=1e-6)
+
+
+def test_decoding_equals_plain_losses():
+    rng = np.random.default_rng(6)
+    codes = language.codewords(7)
+    weights = rng.random(codes.shape[1])
+    model = language.LanguageModel(list("abcdefg"), codes, rng.normal(size=(21, codes.shape[1])), weights / weights.sum())
+    counts = rng.poisson(1.0, (30, 20)).astype(float)
+    for row, got in zip(counts, model.scores(counts)):
+        size = math.sqrt(sum(row)) or 1
+        margins = [sum(math.sqrt(c) / size * w for c, w in zip(row, bit)) + bit[-1] for bit in model.classifiers.T]
+        losses = [sum(r * max(0, 1 - m * b) for r, m, b in zip(model.reliability, margins, code)) for code in codes]
+        odds = [math.exp(-language.SHARPNESS * loss) for loss in losses]
+        assert np.allclose(got, np.array(odds) / sum(odds)) and got.argmax() == np.argmin(losses)
