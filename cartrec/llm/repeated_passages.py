@@ -3,9 +3,10 @@
 Every stretch of ``LENGTH`` bytes has an anchor: the smallest hash among its
 short runs of bytes.  Equal stretches have equal anchors, so only the text
 around anchors that several documents share has to be compared.  That text is
-dealt out by anchor, and each shard sorts its suffixes to find equal stretches
-and the earliest document that holds them.  Of equal texts only the earliest is
-compared; the others are repeated from end to end.
+dealt out by anchor, that of very common anchors by a second one too.  In each
+shard's suffix array equal stretches are neighbours with a long common prefix;
+the earliest document among them keeps its own.  Of equal texts only the
+earliest is compared; the others are repeated from end to end.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartrec.llm.text import keyed, prefix_sums, range_hashes, record_batch, utf8
+from cartrec.llm.text import keyed, mix, prefix_sums, range_hashes, record_batch, utf8
 
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 1 << 20
 KNOWN_PARTS = 500_000
+COMMON_DOCUMENTS = 8_192  # an anchor in more documents is split by a second one
+PIECE = 1 << 16
+LANE = 64
 _INDEX_BITS = 21
 
 
@@ -37,47 +41,86 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes) -> np.ndarray:
-    """The anchor of the stretch that starts at each position."""
+def anchors(text: bytes, common: np.ndarray | None = None) -> np.ndarray:
+    """The anchor of the stretch that starts at each position.
+
+    Stretches whose anchor is in ``common`` get another one that also depends
+    on the smallest hash in a second order of their runs.
+    """
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
     sums = prefix_sums(np.frombuffer(text, np.uint8))
     runs = range_hashes(sums, slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, None))
-    return (_slide(runs, LENGTH - ANCHOR + 1) >> np.uint64(16)).view(np.int64)
+    found = (_slide(runs, LENGTH - ANCHOR + 1) >> np.uint64(16)).view(np.int64)
+    if common is not None and len(common) and (split := np.isin(found, common)).any():
+        second = _slide(mix(runs), LENGTH - ANCHOR + 1)[split]
+        found[split] = (mix(second ^ found[split].view(np.uint64)) >> np.uint64(16)).view(np.int64)
+    return found
 
 
 def _differs(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([True], values[1:] != values[:-1]))
 
 
-def stretch_ranks(data: np.ndarray) -> np.ndarray:
-    """Ranks of all suffixes by their first ``LENGTH`` bytes; equal stretches
-    rank alike.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """The start of every suffix of ``data``, in the order of the suffixes.
 
-    Suffixes start sorted by four bytes.  Each round sorts only those that
-    still tie, by the rank of what follows, which doubles the compared length.
-    ``data`` must be shorter than 2^21 - 1 bytes.
+    Suffixes start sorted by as many bytes as fit into one number.  Each round
+    sorts only those that still tie, by the rank of what follows, which doubles
+    the compared length (Larsson and Sadakane).  ``data`` must be shorter than
+    2^21 - 1 bytes.
     """
     n, mask = len(data), (1 << _INDEX_BITS) - 1
-    padded = np.concatenate([data.astype(np.int64) + 1, np.zeros(3, np.int64)])
-    first = ((padded[:n] * 257 + padded[1 : n + 1]) * 257 + padded[2 : n + 2]) * 257 + padded[3 : n + 3]
+    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
+    base = int(codes[-1]) + 1
+    width = int(2 * _INDEX_BITS / np.log2(base + 0.01))
+    padded = np.concatenate([codes[data], np.zeros(width, np.int64)])
+    first = np.zeros(n, np.int64)
+    for i in range(width):
+        first = first * base + padded[i : i + n]
     packed = np.sort(first << _INDEX_BITS | np.arange(n))
-    tied, keys, group = packed & mask, packed >> _INDEX_BITS, np.ones(n, np.int64)
-    ranks, width = np.zeros(n + LENGTH, np.int64), 4
+    tied, keys, group = packed & mask, packed >> _INDEX_BITS, np.zeros(n, np.int64)
+    order, ranks = np.zeros(n, np.int64), np.zeros(n + 1, np.int64)
     while len(tied):
         place = np.arange(len(tied))
         new_group = _differs(group)
         new_key = new_group | _differs(keys)
-        earlier = [np.maximum.accumulate(np.where(new, place, 0)) for new in (new_key, new_group)]
-        ranks[tied] = group + earlier[0] - earlier[1]
+        key_start, group_start = (np.maximum.accumulate(np.where(new, place, 0)) for new in (new_key, new_group))
+        order[group + place - group_start] = tied
+        ranks[tied] = group + key_start - group_start + 1  # 0 is the end of the data
         tied = tied[~(new_key & np.append(new_key[1:], True))]
-        if width == LENGTH:
-            break
-        step = min(width, LENGTH - width)
-        packed = np.sort(ranks[tied] << 2 * _INDEX_BITS | ranks[tied + step] << _INDEX_BITS | tied)
+        packed = np.sort((ranks[tied] - 1) << 2 * _INDEX_BITS | ranks[np.minimum(tied + width, n)] << _INDEX_BITS | tied)
         tied, keys, group = packed & mask, packed >> _INDEX_BITS & mask, packed >> 2 * _INDEX_BITS
-        width += step
-    return ranks[:n]
+        width *= 2
+    return order
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many bytes, up to ``LENGTH``, each suffix shares with the one before
+    it in ``order``.
+
+    A suffix shares at most one byte less than the suffix that starts one byte
+    earlier, so comparing goes on from there (Kasai's pass).  Many stretches of
+    ``LANE`` bytes take this walk side by side, eight bytes at a time.
+    """
+    begins = np.arange(0, len(data), LANE)
+    before, shared = np.full((2, len(begins) * LANE), len(data))
+    before[order[1:]] = order[:-1]
+    padded = np.concatenate([data, np.zeros(LANE + LENGTH + 16, np.uint8)])
+    eights = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(np.uint64).ravel()
+    same = np.zeros(len(begins), np.int64)
+    for step in range(LANE):
+        here, there = begins + step, before[begins + step]
+        same = np.maximum(same - 1, 0)
+        going = np.arange(len(begins))
+        while len(going):
+            unlike = eights[here[going] + same[going]] ^ eights[there[going] + same[going]]
+            equal = np.bitwise_count(~unlike & (unlike - np.uint64(1))) >> 3
+            same[going] += equal
+            going = going[(equal == 8) & (same[going] < LENGTH)]
+        same = np.minimum(same, np.minimum(LENGTH, len(data) - np.maximum(here, there)))
+        shared[here] = same
+    return shared[order]
 
 
 class _Shard:
@@ -106,11 +149,16 @@ class _Shard:
         data = np.frombuffer(b"".join(texts), np.uint8)
         begins = np.cumsum(lengths) - lengths
         whole = np.flatnonzero(np.arange(len(data)) + LENGTH <= np.repeat(begins + lengths, lengths))
-        owners = np.repeat(np.array(doc_ids), lengths)[whole]
-        ranks = stretch_ranks(data)[whole]
-        holders = np.full(len(data) + 2, np.iinfo(np.int64).max)
-        np.minimum.at(holders, ranks, owners)
-        repeated = holders[ranks] < owners
+        owners = np.full(len(data), np.iinfo(np.int64).max)
+        owners[whole] = np.repeat(np.array(doc_ids), lengths)[whole]
+        # Equal stretches are neighbours in the suffix array.
+        order = suffix_array(data)
+        first = common_prefixes(data, order) < LENGTH
+        earliest = np.minimum.reduceat(owners[order], np.flatnonzero(first))
+        holders = np.empty_like(owners)
+        holders[order] = earliest[np.cumsum(first) - 1]
+        owners = owners[whole]
+        repeated = holders[whole] < owners
         if goes_on or len(self.stretches):
             windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[whole].copy().view(f"S{LENGTH}").ravel()
             if len(self.stretches):
@@ -170,7 +218,8 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
 
 def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of all stretches that share one of the listed anchors.
+    """The text of all stretches that share one of the listed anchors, in
+    pieces of bounded length.
 
     Text that an earlier document of the same task has too is known to be
     repeated; only its place is passed on, from ``start`` to ``stop``.
@@ -179,15 +228,18 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     known: dict[bytes, int] = {}
     for batch in batches:
         rows = []
-        for doc_id, text_no, text, shared in zip(batch["doc_id"].to_pylist(), batch["text_no"].to_pylist(), utf8(batch["text"]), batch["anchors"]):
+        for doc_id, text_no, text, shared, common in zip(
+            batch["doc_id"].to_pylist(), batch["text_no"].to_pylist(), utf8(batch["text"]), batch["anchors"], batch["common"]
+        ):
             own = anchors(text)
             if not len(own):
                 continue
-            begins = np.flatnonzero(_differs(own))
+            dealt = anchors(text, common.values.to_numpy()) if len(common) else own
+            begins = np.flatnonzero(_differs(dealt) | (np.arange(len(own)) % PIECE == 0))
             ends = np.append(begins[1:], len(own)) + LENGTH - 1
             kept = np.isin(own[begins], shared.values.to_numpy())
             place = None
-            for anchor, begin, end in zip(own[begins[kept]].tolist(), begins[kept].tolist(), ends[kept].tolist()):
+            for anchor, begin, end in zip(dealt[begins[kept]].tolist(), begins[kept].tolist(), ends[kept].tolist()):
                 part = text[begin:end]
                 if known.setdefault(part, doc_id) >= doc_id:
                     known[part] = doc_id
@@ -222,9 +274,10 @@ def remove_repeated(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     by_anchor = Window.partitionBy("anchor")
     shared = (
         _anchored(earliest).withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
-        .filter("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+        .withColumn("documents", F.count("*").over(by_anchor)).filter("low < high").groupBy("doc_id")
+        .agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("documents") > COMMON_DOCUMENTS, F.col("anchor"))).alias("common"))
     )
-    around = earliest.join(shared, "doc_id").select("doc_id", "text_no", "text", "anchors").mapInArrow(
+    around = earliest.join(shared, "doc_id").select("doc_id", "text_no", "text", "anchors", "common").mapInArrow(
         _around_anchors, "anchor long, doc_id long, text_no long, start long, stop long, part binary"
     )
     parts = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
 import numpy as np
 
 from cartrec.llm import repeated_passages
-from cartrec.llm.repeated_passages import remove_repeated, stretch_ranks
+from cartrec.llm.repeated_passages import common_prefixes, remove_repeated, suffix_array
 
 
 def plain(rows):
@@ -33,15 +34,15 @@ def found(df):
     return sorted((tuple(r)[:5] for r in df.collect()), key=repr)
 
 
-def test_ranks_order_suffixes():
+def test_suffixes_and_common_prefixes():
     rng = np.random.default_rng(1)
-    for data in (rng.integers(0, 2, 3000), np.zeros(500), np.tile(rng.integers(0, 256, 60), 20), np.zeros(1)):
+    for data in (rng.integers(0, 2, 3000), np.zeros(500), np.tile(rng.integers(0, 256, 60), 20), np.zeros(1), np.arange(256)):
         text = data.astype(np.uint8).tobytes()
-        ranks = stretch_ranks(np.frombuffer(text, np.uint8))
-        suffixes = [text[i : i + 50] for i in range(len(text))]
-        order = {s: r for s, r in zip(suffixes, ranks)}
-        assert [order[s] for s in suffixes] == ranks.tolist()
-        assert [order[s] for s in sorted(order)] == sorted(order.values()) and len(set(order.values())) == len(order)
+        order = suffix_array(np.frombuffer(text, np.uint8))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        suffixes = [text[i : i + 50] for i in order]
+        shared = [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
+        assert common_prefixes(np.frombuffer(text, np.uint8), order).tolist() == [0, *shared]
 
 
 def test_parts_removed_equal_the_rule(spark):
@@ -55,6 +56,27 @@ def test_parts_removed_equal_the_rule(spark):
     assert remove_repeated(docs.limit(0)).count() == 0
 
 
+def test_very_long_runs(spark):
+    """One letter for longer than a shard holds."""
+    rows = [(1, "y" + "z" * 70), (2, "z" * 3_000_000 + "end"), (3, "x" * 60), (4, "z" * 2_500_000)]
+    gone = {r.doc_id: (r.n_removed, r.n_spans) for r in remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert gone == {1: (0, 0), 2: (3_000_000, 1), 3: (0, 0), 4: (2_500_000, 1)}
+
+
+def test_common_anchors_are_split_by_content():
+    rng = random.Random(4)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(60)).encode()
+    texts = [bytes(rng.choices(b"abcdefgh ", k=80)) + passage + bytes(rng.choices(b"abcdefgh ", k=80)) for _ in range(50)]
+    common = np.unique(np.concatenate([repeated_passages.anchors(t) for t in texts[:25]]))
+    anchor_of = {}
+    for t in texts:
+        plain, split = repeated_passages.anchors(t), repeated_passages.anchors(t, common)
+        assert ((plain == split) == ~np.isin(plain, common)).all()
+        for i, anchor in enumerate(split.tolist()):
+            assert anchor_of.setdefault(t[i : i + 50], anchor) == anchor
+    assert len(set(anchor_of.values())) > len(common)
+
+
 def test_an_anchor_over_many_shards(monkeypatch):
     """One anchor's text spread over many small shards."""
     import pyarrow as pa
@@ -71,7 +93,8 @@ def test_an_anchor_over_many_shards(monkeypatch):
     assert sorted((i, int(g.sum())) for i, g in gone.items()) == sorted((w[0], w[2]) for w in want)
 
 
-def test_table_of_documents(spark, sf_small, odd_dir):
+def test_table_of_documents(spark, sf_small, odd_dir, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_DOCUMENTS", 5)
     for sf, most in ((sf_small, None), (odd_dir, 150)):
         docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text").orderBy("doc_id", "text")
         rows = [tuple(r) for r in (docs.limit(most) if most else docs).collect()]
