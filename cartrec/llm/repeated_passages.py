@@ -23,11 +23,11 @@ from cartrec.llm.text import keyed, mix, prefix_sums, range_hashes, record_batch
 
 LENGTH = 50
 ANCHOR = 16
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 17  # sorts fast, as its arrays stay in the processor's cache
 KNOWN_PARTS = 500_000
 COMMON_DOCUMENTS = 8_192  # an anchor in more documents is split by a second one
 PIECE = 1 << 16
-LANE = 64
+LANE = 16
 _INDEX_BITS = 21
 
 
@@ -196,7 +196,7 @@ def _repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if known.setdefault(text, doc_id) < doc_id:  # an earlier document has all of it
                 found.append((doc_id, text_no, start, start + len(text)))
                 continue
-            if shard.size + len(text) > 1.5 * SHARD_BYTES:
+            if shard.size + len(text) > 12 * SHARD_BYTES:  # one anchor's text stays together longer
                 found += shard.close(goes_on=True)
             shard.add(doc_id, text_no, start, text)
         if found:
