@@ -222,7 +222,8 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     pieces of bounded length.
 
     Text that an earlier document of the same task has too is known to be
-    repeated; only its place is passed on, from ``start`` to ``stop``.
+    repeated; only its place is passed on, from ``start`` to ``stop``.  Places
+    are dealt out by doc_id, as nothing has to be compared with them.
     """
     arrow = pa.schema([*[(c, pa.int64()) for c in ("anchor", "doc_id", "text_no", "start", "stop")], ("part", pa.binary())])
     known: dict[bytes, int] = {}
@@ -247,7 +248,7 @@ def _around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 elif place and begin <= place[4]:
                     place[4] = end
                 else:
-                    place = [anchor, doc_id, text_no, begin, end, None]
+                    place = [doc_id, doc_id, text_no, begin, end, None]
                     rows.append(place)
         if len(known) > KNOWN_PARTS:
             known.clear()
