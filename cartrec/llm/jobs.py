@@ -99,8 +99,8 @@ def sampled_segmentations_job(spark: SparkSession, data_dir: str, model_path: st
     of the text that its ids decode to."""
     path = model_path or tokenizer_file("piece_bpe_32k.model")
     samples = segmentation.sample_segmentations(_table(spark, data_dir, "documents"), path)
-    decoded = segmentation.decode(samples.withColumn("kept_ids", F.col("ids")), path)
-    return decoded.select("doc_id", "sample", F.col("kept_ids").alias("ids"), "log_prob", "inclusion", F.sha2("text", 256).alias("text_sha256"))
+    decoded = segmentation.decode(samples, path, keep_ids=True)
+    return decoded.select("doc_id", "sample", "ids", "log_prob", "inclusion", F.sha2("text", 256).alias("text_sha256"))
 
 
 def clustered_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

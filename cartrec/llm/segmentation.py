@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +19,41 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrec.llm.text import keyed, record_batch
+from cartrec.llm.text import in_parts, keyed, mix, record_batch
 
 SPACE = "▁"
-CACHED_EDGES = 2_000_000
-SHARED_END = 24  # longest end of a word that is kept for other words
+PART_CHARACTERS = 500_000  # about as many characters share one lattice
 RANK_OFFSET = 10.0  # pieces are as likely as 1 / (rank + RANK_OFFSET)
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Lattice(dict):
-    """The lattice of the words met so far: the node at which each word, or
-    end of a word, begins.  Words with the same end share its nodes.
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A random number above 0 and below 1 for each 64-bit key."""
+    return ((mix(keys) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
-    Edges lie in arrays, by node.  ``upto`` is the edge's node plus the share
-    of the node's segmentations that use this edge or one before it, so one
-    binary search follows a random number to an edge.
+
+def _spread(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """As many different keys for each key as ``sizes`` says."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return mix(np.repeat(keys, sizes) + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
+
+
+def _largest(before: np.ndarray, used: np.ndarray, bound: np.ndarray | float, keys: np.ndarray) -> np.ndarray:
+    """The largest sum, below ``bound``, of what leaves at each edge."""
+    with np.errstate(divide="ignore", over="ignore"):
+        size = before + np.log(np.where(used < 1 - 1e-12, 1 - used, 0))
+        return np.where(np.isfinite(size), size - np.log(np.exp(size - bound) - np.log(_uniform(keys))), -np.inf)
+
+
+class Lattice:
+    """All segmentations of the words that were read last.
+
+    A node is a character of a word, numbered by its distance from the word's
+    end; its edges are the pieces that begin there, the shortest first.
+    ``upto`` is the share of the node's segmentations that use this edge or one
+    before it, so a random number leads to an edge.
     """
 
     def __init__(self, model: bytes):
@@ -46,142 +63,194 @@ class Lattice(dict):
         ranks = np.argsort(np.argsort([-p.get_score(i) for i in pieces], kind="stable"))
         chances = -np.log(ranks + RANK_OFFSET)
         chances -= np.log(np.exp(chances).sum())
-        names = [p.id_to_piece(i) for i in pieces]
-        # Beginnings of pieces that are no pieces themselves have no number.
-        self.pieces = {name[:n]: (None, 0.0) for name in names for n in range(1, len(name))}
-        self.pieces.update(zip(names, zip(pieces, chances.tolist())))
-        self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.bytes = np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.rare = 4 * float(chances.min())
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.totals: list[float] = []
-        self.added: list[tuple[float, float, int, int]] = []
-        self.upto, self.chance = np.zeros(CACHED_EDGES), np.zeros(CACHED_EDGES)
-        self.target, self.piece = np.zeros(CACHED_EDGES, np.int64), np.zeros(CACHED_EDGES, np.int64)
-        self.edges = 0
-
-    def __missing__(self, word: str) -> int:
-        """Add the nodes of a word that are new, from its end.  A character
-        that is no piece becomes its bytes, kept here as the number of pieces
-        plus its code point."""
-        length, totals, pieces = len(word), self.totals, self.pieces
-        nodes = [-1] * (length + 1)
-        for i in range(length - 1, -1, -1):
-            end = word[i:] if length - i <= SHARED_END else None
-            node = self.get(end)
-            if node is None:
-                node, out = len(totals), []
-                for j in range(i + 1, length + 1):
-                    piece, own = pieces.get(word[i:j], (-1, 0.0))
-                    if piece == -1 and j > i + 1:
-                        break
-                    if j == i + 1 and (piece is None or piece == -1):
-                        known, piece, own = piece is None, len(self.processor) + ord(word[i]), self.rare
-                    else:
-                        known = True
-                    if piece is not None:
-                        out.append((own + (totals[nodes[j]] if j < length else 0.0), nodes[j], piece))
-                    if not known:
-                        break
-                best = max(out)[0]
-                weights = [exp(o[0] - best) for o in out]
-                whole, so_far = sum(weights), 0.0
-                for weight, (_, target, piece) in zip(weights, out):
-                    so_far += weight
-                    self.added.append((node + so_far / whole, weight / whole, target, piece))
-                totals.append(best + log(whole))
-                if end is not None:
-                    self[end] = node
-            nodes[i] = node
-        return nodes[0]
-
-    def _settle(self) -> None:
-        """Move newly added edges to the arrays."""
-        if not self.added:
+        # Beginnings of pieces are numbered; a beginning and one more character lead to the next.
+        names = [p.id_to_piece(i) for i in pieces]
+        letters = {c: i + 1 for i, c in enumerate(sorted(set("".join(names))))}
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(c) for c in letters]] = [*letters.values()]
+        longer: list[dict[int, int]] = [{}]
+        ends = []
+        for name in names:
+            beginning = 0
+            for c in name:
+                beginning = longer[beginning].setdefault(letters[c], len(longer))
+                if beginning == len(longer):
+                    longer.append({})
+            ends.append(beginning)
+        self.whole, self.own = np.full(len(longer), -1, np.int64), np.zeros(len(longer))
+        self.whole[ends], self.own[ends] = pieces, chances
+        self._arrange(longer, len(letters) + 1)
+
+    def _arrange(self, longer: list[dict[int, int]], letters: int) -> None:
+        """Put what follows each beginning into one table, at ``base`` plus the
+        letter, where ``before`` names the beginning that a place belongs to."""
+        rng, room = np.random.default_rng(0), 8 * len(longer)
+        self.base = np.zeros(len(longer), np.int32)
+        self.before, self.next = np.full(room + letters, -1, np.int32), np.zeros(room + letters, np.int32)
+        for beginning in sorted(range(len(longer)), key=lambda b: -len(longer[b])):
+            if not (follow := longer[beginning]):
+                break
+            places = np.array([*follow])
+            while (self.before[(base := int(rng.integers(room))) + places] >= 0).any():
+                pass
+            self.base[beginning] = base
+            self.before[base + places], self.next[base + places] = beginning, [*follow.values()]
+
+    def read(self, words: list[str]) -> None:
+        """Replace the lattice by that of distinct ``words``.  A character that
+        is no piece becomes its bytes, kept here as the number of pieces plus
+        its code point."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
+        order = np.argsort(left.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        node = np.full(len(codes) + 1, -1, np.int64)
+        node[order] = np.arange(len(codes))
+        self.begin = dict(zip(words, node[np.cumsum(lengths) - lengths].tolist()))
+
+        letter = self.letter[codes]
+        at, beginning, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int32), 0, []
+        alone = np.ones(len(codes), bool)
+        while len(at):
+            place = self.base[beginning] + letter[at + length]
+            known = self.before[place] == beginning
+            at, beginning, length = at[known], self.next[place[known]], length + 1
+            piece = self.whole[beginning]
+            start, own = at[piece >= 0], self.own[beginning[piece >= 0]]
+            found.append((node[start], np.where(left[start] > length, node[start + length], -1), piece[piece >= 0], own))
+            if length == 1:
+                alone[start] = False
+                start = np.flatnonzero(alone)
+                found.append((node[start], np.where(left[start] > 1, node[start + 1], -1), len(self.processor) + codes[start], np.full(len(start), self.rare)))
+            more = left[at] > length
+            at, beginning = at[more], beginning[more]
+        if not found:
             return
-        n = self.edges + len(self.added)
-        for name, values in zip(("upto", "chance", "target", "piece"), zip(*self.added)):
-            if n > len(getattr(self, name)):
-                setattr(self, name, np.resize(getattr(self, name), 2 * n))
-            getattr(self, name)[self.edges : n] = values
-        self.edges, self.added = n, []
-
-    def follow(self, nodes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        count = sum(np.bincount(f[0], minlength=len(codes)) for f in found)
+        self.first = np.concatenate([[0], np.cumsum(count)])
+        self.start = np.repeat(np.arange(len(codes)), count)
+        self.target, self.piece, own = np.empty_like(self.start), np.empty_like(self.start), np.empty(len(self.start))
+        free = self.first[:-1].copy()
+        for start, *edges in found:
+            place = free[start]
+            self.target[place], self.piece[place], own[place] = edges
+            free[start] += 1
+
+        totals, self.chance = np.zeros(len(codes) + 1), np.empty(len(own))
+        nodes = np.concatenate([[0], np.cumsum(np.bincount(left)[1:])]).tolist()
+        for a, b in zip(nodes, nodes[1:]):
+            edges = slice(self.first[a], self.first[b])
+            firsts, counts = self.first[a:b] - self.first[a], np.diff(self.first[a : b + 1])
+            size = own[edges] + totals[self.target[edges]]
+            best = np.maximum.reduceat(size, firsts)
+            weight = np.exp(size - np.repeat(best, counts))
+            whole = np.add.reduceat(weight, firsts)
+            totals[a:b] = best + np.log(whole)
+            self.chance[edges] = weight / np.repeat(whole, counts)
+        so_far, firsts = np.cumsum(self.chance), self.first[:-1]
+        self.upto = so_far - np.repeat(so_far[firsts] - self.chance[firsts], np.diff(self.first))
+        self.upto[self.first[1:] - 1] = 1
+
+    def follow(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random way from each node to the end of its word: the edges in
-        order, and for each edge which of ``nodes`` it belongs to."""
-        found, owners, owner = [], [], np.arange(len(nodes))
+        order, and how many each of ``nodes`` has."""
+        steps, owner, count = [], np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         while len(nodes):
-            edges = np.searchsorted(self.upto[: self.edges], nodes + rng.random(len(nodes)), "right")
-            found.append(edges)
-            owners.append(owner)
+            keys = keys + _STEP
+            edges, chosen = self.first[nodes], _uniform(keys)
+            short = np.flatnonzero(self.upto[edges] < chosen)
+            while len(short):
+                edges[short] += 1
+                short = short[self.upto[edges[short]] < chosen[short]]
+            steps.append((owner, edges))
+            count[owner] += 1
             nodes = self.target[edges]
-            owner, nodes = owner[nodes >= 0], nodes[nodes >= 0]
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(found)[order], owner[order]
+            on = nodes >= 0
+            owner, nodes, keys = owner[on], nodes[on], keys[on]
+        found, first = np.empty(count.sum(), np.int64), np.cumsum(count) - count
+        for n, (owner, edges) in enumerate(steps):
+            found[first[owner] + n] = edges
+        return found, count
 
-    def samples(self, text: str, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` distinct segmentations as (edges, log-probability,
-        inclusion score), the largest perturbed ones first."""
-        if self.edges > 0.9 * CACHED_EDGES:
-            self.forget()
-        words = np.array([self[w] for w in _WORDS(SPACE + text.replace(" ", SPACE))] if text else [], np.int64)
-        self._settle()
-        rng = np.random.default_rng(seed)
-
-        def largest(before: np.ndarray, used: np.ndarray, bound: float) -> np.ndarray:
-            """The largest sum, below ``bound``, of what leaves at each edge."""
-            with np.errstate(divide="ignore", over="ignore"):
-                size = before + np.log(np.where(used < 1 - 1e-12, 1 - used, 0))
-                return np.where(np.isfinite(size), size - np.log(np.exp(size - bound) + rng.exponential(size=len(size))), -np.inf)
-
-        def add(edges: np.ndarray, owner: np.ndarray, fixed: int, bound: float) -> None:
-            chances = self.chance[edges]
-            logs = np.cumsum(np.log(chances))
-            region = largest(logs - np.log(chances), chances, bound)
-            region[:fixed] = -np.inf
-            paths.append((edges, owner, region, chances.copy(), logs))
-
-        paths: list[tuple] = []
-        add(*self.follow(words, rng), 0, float(rng.gumbel()))
-        taken: dict[tuple[int, int], list[int]] = {}
-        while True:
-            tops = [p[2].max(initial=-np.inf) for p in paths]
-            path = int(np.argmax(tops))
-            bound = float(tops[path])
-            if len(paths) == k or bound == -np.inf:
-                break
-            edges, owner, region, used, logs = paths[path]
-            at = int(region.argmax())
-            gone = taken.setdefault((path, at), [int(edges[at])])
-            node = int(np.ceil(self.upto[edges[at]] - 1e-9)) - 1
-            first, last = np.searchsorted(self.upto[: self.edges], [node, node + 1], "right")
-            others = np.setdiff1d(np.arange(first, last), gone)
-            edge = int(rng.choice(others, p=self.chance[others] / self.chance[others].sum()))
-            gone.append(edge)
-            used[at] += self.chance[edge]
-            before = logs[at : at + 1] - np.log(self.chance[edges[at]])
-            region[at] = largest(before, used[at : at + 1], bound)[0] if len(others) > 1 else -np.inf
-            word, follow = owner[at], self.target[edge]
-            rest = words[word + 1 :] if follow < 0 else np.concatenate([[follow], words[word + 1 :]])
-            more, owners = self.follow(rest, rng)
-            add(np.concatenate([edges[:at], [edge], more]), np.concatenate([owner[: at + 1], owners + word + (follow < 0)]), at + 1, bound)
+    def samples_of(self, texts: list[str], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+        """For each text up to ``k`` distinct segmentations as (edges,
+        log-probability, inclusion score), the largest perturbed ones first."""
+        split = [_WORDS(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        self.read(list({w for words in split for w in words}))
+        words = [np.array([self.begin[w] for w in s], np.int64) for s in split]
+        keys = mix(np.array(seeds, np.uint64) + _STEP)
+        bounds = -np.log(-np.log(_uniform(keys)))
+        paths: list[list[tuple]] = [[] for _ in texts]
+        taken: list[dict[tuple[int, int], list[int]]] = [{} for _ in texts]
+        # Each open text has the beginning of its next segmentation and the nodes from which it goes on.
+        going = [(i, np.zeros(0, np.int64), w) for i, w in enumerate(words) if len(w)]
+        while going:
+            texts_open = np.array([i for i, _, _ in going])
+            keys[texts_open] = mix(keys[texts_open] + _STEP)
+            sizes = np.array([len(rest) for _, _, rest in going])
+            more, count = self.follow(np.concatenate([rest for _, _, rest in going]), _spread(keys[texts_open], sizes))
+            ends = np.concatenate([[0], np.cumsum(count)])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+            edges = [np.concatenate([begun, more[a:b]]) for (_, begun, _), a, b in zip(going, ends, ends[1:])]
+            sizes = np.array([len(e) for e in edges])
+            used = self.chance[np.concatenate(edges)]
+            own, cuts = np.log(used), np.cumsum(sizes)[:-1]
+            logs = np.concatenate([np.cumsum(x) for x in np.split(own, cuts)])
+            regions = _largest(logs - own, used, np.repeat(bounds[texts_open], sizes), _spread(~keys[texts_open], sizes))
+            again = []
+            for (i, begun, _), *path in zip(going, edges, np.split(regions, cuts), np.split(used, cuts), np.split(logs, cuts)):
+                path[1][: len(begun)] = -np.inf
+                paths[i].append(path)
+                tops = [p[1].max() for p in paths[i]]
+                top = int(np.argmax(tops))
+                bounds[i] = tops[top]
+                if len(paths[i]) < k and bounds[i] > -np.inf:
+                    again.append((i, *self._branch(words[i], top, paths[i][top], taken[i], bounds[i], keys[i : i + 1])))
+            going = again
         found = []
-        for edges, _, _, _, logs in paths:
-            own = float(logs[-1]) if len(logs) else 0.0
-            found.append((edges, own, 1.0 if bound == -np.inf else float(-np.expm1(-np.exp(min(own - bound, 50.0))))))
+        for own_paths, bound in zip(paths, bounds.tolist()):
+            sums = [(p[0], float(p[3][-1])) for p in own_paths]
+            found.append([(e, s, 1.0 if bound == -np.inf else float(-np.expm1(-np.exp(min(s - bound, 50.0))))) for e, s in sums] or [(np.zeros(0, np.int64), 0.0, 1.0)])
         return found
 
+    def _branch(self, words: np.ndarray, number: int, path: list, taken: dict, bound: float, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave ``path`` where its region is largest, by an edge not taken
+        there before: the edges so far, and the nodes from which to go on."""
+        edges, region, used, logs = path
+        at = int(region.argmax())
+        gone = taken.setdefault((number, at), [int(edges[at])])
+        node = self.start[edges[at]]
+        others = np.setdiff1d(np.arange(self.first[node], self.first[node + 1]), gone)
+        so_far = np.cumsum(self.chance[others])
+        edge = int(others[min(np.searchsorted(so_far, _uniform(key ^ _STEP)[0] * so_far[-1], "right"), len(others) - 1)])
+        gone.append(edge)
+        used[at] += self.chance[edge]
+        before = logs[at : at + 1] - np.log(self.chance[edges[at]])
+        region[at] = _largest(before, used[at : at + 1], bound, ~key ^ _STEP)[0] if len(others) > 1 else -np.inf
+        begun = np.append(edges[:at], edge)
+        done, follow = np.count_nonzero(self.target[begun] < 0), self.target[edge]
+        return begun, words[done:] if follow < 0 else np.concatenate([[follow], words[done + 1 :]])
+
+    def samples(self, text: str, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+        """The samples of one text."""
+        return self.samples_of([text], k, [seed])[0]
+
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids of a segmentation, with byte pieces for rare characters."""
+        if not len(edges):
+            return np.zeros(0, np.int32)
         ids, known = self.piece[edges], len(self.processor)
-        if not (ids >= known).any():
+        rare = ids >= known
+        if not rare.any():
             return ids.astype(np.int32)
-        return np.array([y for x in ids.tolist() for y in ([x] if x < known else [self.bytes[b] for b in chr(x - known).encode()])], np.int32)
+        codes = ids[rare] - known
+        sizes = np.ones(len(ids), np.int64)
+        sizes[rare] += (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+        spelled = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+        found = np.repeat(ids, sizes).astype(np.int32)
+        found[np.repeat(rare, sizes)] = self.bytes[np.frombuffer(spelled, np.uint8)]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -204,34 +273,32 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model.value)
-        for batch in batches:
-            rows, size = [], 0
-            for doc_id, row_seed, text in zip(batch["doc_id"].to_pylist(), batch["row_seed"].to_pylist(), batch["text"]):
-                for n, (edges, log_prob, inclusion) in enumerate(lattice.samples(text.as_py() or "", k, row_seed % (1 << 63))):
-                    rows.append((doc_id, n + 1, lattice.ids(edges), log_prob, inclusion))
-                    size += len(edges)
-                if size > 1_000_000:
-                    yield record_batch(arrow, zip(*rows))
-                    rows, size = [], 0
-            if rows:
-                yield record_batch(arrow, zip(*rows))
+        for part in in_parts(batches, "text", PART_CHARACTERS):
+            texts = [t or "" for t in part["text"].to_pylist()]
+            found = lattice.samples_of(texts, k, [s % (1 << 63) for s in part["row_seed"].to_pylist()])
+            rows = [
+                (doc_id, n + 1, lattice.ids(edges), log_prob, inclusion)
+                for doc_id, samples in zip(part["doc_id"].to_pylist(), found)
+                for n, (edges, log_prob, inclusion) in enumerate(samples)
+            ]
+            yield record_batch(arrow, zip(*rows))
 
     rows = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     rows = rows.select("doc_id", F.xxhash64("doc_id", "text_key", F.lit(seed)).alias("row_seed"), "text")
     return rows.mapInArrow(sample, "doc_id long, sample int, ids array<int>, log_prob double, inclusion double")
 
 
-def decode(rows: DataFrame, model_path: str) -> DataFrame:
+def decode(rows: DataFrame, model_path: str, keep_ids: bool = False) -> DataFrame:
     """``rows`` with the ``text`` that their ``ids`` stand for, in place of
-    the ids; NULL ids give NULL."""
+    the ids or, with ``keep_ids``, beside them; NULL ids give NULL."""
     with open(model_path, "rb") as f:
         model = rows.sparkSession.sparkContext.broadcast(f.read())
-    columns = [c for c in rows.columns if c not in ("ids", "text")]
+    columns = [c for c in rows.columns if c != "text" and (keep_ids or c != "ids")]
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _lattice(model.value).processor
-        for batch in batches:
+        for batch in in_parts(batches, "ids", PART_CHARACTERS):
             texts = [None if ids is None else processor.decode(ids) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in columns], pa.array(texts, pa.string())], names=[*columns, "text"])
 
-    return rows.select(*columns, "ids").mapInArrow(decoded, rows.select(*columns).withColumn("text", F.lit("").cast("string")).schema)
+    return rows.select(*columns, *["ids"] * (not keep_ids)).mapInArrow(decoded, rows.select(*columns).withColumn("text", F.lit("").cast("string")).schema)

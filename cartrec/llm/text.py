@@ -10,11 +10,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartrec.session import new_work_dir, write_and_reread
 
+PART_SIZE = 1 << 20
+PART_ROWS = 2_000
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -28,6 +32,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return write_and_reread(df, new_work_dir(df.sparkSession, label))
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: str, size: int = PART_SIZE) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, cut so that the values of ``column``
+    hold about ``size`` bytes or list items a part, or one row if it is longer.
+    What a task makes of a part then stays small, however many rows a batch has."""
+    for batch in batches:
+        values = batch[column]
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = min(max(int(np.searchsorted(ends, before + size, "right")), start + 1), start + PART_ROWS)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """Each text of an Arrow string column as bytes; NULL counts as empty."""
     for value in column.cast(pa.binary()):

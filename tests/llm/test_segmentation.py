@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -61,3 +62,17 @@ def test_job_decodes_every_sample(spark, sf_small):
     want = {(r.doc_id, digest(r.text)) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
     rows = jobs.sampled_segmentations_job(spark, sf_small, PATH).select("doc_id", "text_sha256").collect()
     assert {tuple(r) for r in rows} == want
+
+
+def test_texts_share_one_lattice(lattice):
+    """Texts sampled together give what each gives alone, and thousands of new
+    words take seconds; the words are made up for the test."""
+    rng = np.random.default_rng(5)
+    words = ["".join(chr(97 + c) for c in rng.integers(0, 26, n)) for n in rng.integers(3, 14, 60_000)]
+    texts = [" ".join(words[i : i + 300]) for i in range(0, len(words), 300)] + ["", "é\n\U0001f600 \x00", "the a"]
+    start = time.process_time()
+    together = [[(lattice.ids(e).tolist(), log, inclusion) for e, log, inclusion in s] for s in lattice.samples_of(texts, 2, range(len(texts)))]
+    assert time.process_time() - start < 6
+    for i in (0, 77, len(texts) - 3, len(texts) - 2, len(texts) - 1):
+        assert [(lattice.ids(e).tolist(), log, inclusion) for e, log, inclusion in lattice.samples(texts[i], 2, i)] == together[i]
+        assert all(lattice.processor.decode(ids) == texts[i] for ids, _, _ in together[i])
