@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartrec.llm.components import components
-from cartrec.llm.text import keyed, mix, record_batch, shingles, stored, utf8
+from cartrec.llm.text import in_parts, keyed, mix, record_batch, shingles, stored, utf8
 
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
 FLIP_BITS = 1024  # in the smallest bitmaps
@@ -73,7 +73,7 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("tokens", pa.list_(pa.int64())), ("flips", pa.binary()), ("code", pa.list_(pa.int64()))])
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, "text"):
             rows = []
             for text in utf8(batch["text"]):
                 own = shingles(text, size)
@@ -118,6 +118,13 @@ def _possible(n: Column, place: Column, m: Column, other_place: Column, num: int
     return (F.least(n, m) * den >= F.greatest(n, m) * num) & (most * (num + den) >= (n + m) * num)
 
 
+def _smaller(entries: DataFrame, num: int, den: int) -> DataFrame:
+    """The entries that can be the smaller set of a pair, once for each block
+    that the larger one may be in."""
+    early = entries.filter(_possible(F.col("n"), F.col("place"), F.col("n"), F.lit(0), num, den))
+    return early.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+
+
 def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFrame:
     """The pairs (a, b) whose bitmaps do not rule out the threshold: two sets
     differ in at least as many members as their bitmaps differ in bits."""
@@ -152,7 +159,7 @@ def _linked(
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = pa.schema([("row", pa.int64()), ("members", pa.binary())])
-        for batch in batches:
+        for batch in in_parts(batches, "text"):
             yield record_batch(arrow, [batch["row"], [shingles(t, size).tobytes() for t in utf8(batch["text"])]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,21 +256,20 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     groups = stored(components(links), "similar-groups")
 
     # What is still open: pairs in one list and of two groups.  A set can only
-    # match sets of its own block of sizes and the next one, and the small
-    # bitmaps rule most pairs out within the join.
+    # match larger ones of its own block of sizes and the next, by a shingle
+    # early in its own order, and the small bitmaps rule most pairs out within
+    # the join.
     entries = index.select("token", "block", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = entries.withColumn("component", F.coalesce("component", "set_id"))
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     codes = distinct.select("set_id", "code")
     entries = stored(entries.join(mixed.select("token"), "token", "left_semi").join(codes, "set_id"), "open-lists")
     apart = sum((F.bit_count(F.get("l.code", F.lit(i)).bitwiseXOR(F.get("r.code", F.lit(i)))) for i in range(FLIP_BITS // 64)), F.lit(0))
-    left = entries.alias("l")
-    right = entries.withColumn("block", F.explode(F.array("block", F.col("block") - 1, F.col("block") + 1))).alias("r")
-    open_pairs = left.join(right, ["token", "block"]).filter(
-        (F.col("l.set_id") < F.col("r.set_id")) & (F.col("l.component") != F.col("r.component"))
+    open_pairs = _smaller(entries, num, den).alias("l").join(entries.alias("r"), ["token", "block"]).filter(
+        (F.struct("l.n", "l.set_id") < F.struct("r.n", "r.set_id")) & (F.col("l.component") != F.col("r.component"))
         & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
         & (apart * (num + den) <= (F.col("l.n") + F.col("r.n")) * (den - num))
-    ).select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    ).select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more, members = _linked(open_pairs, rows, docs, size, num, den, members)
     if more.limit(1).count():
         # One link says as much as all those between the same two groups.

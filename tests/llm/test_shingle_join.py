@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -99,3 +100,18 @@ def test_components_of_chains_and_stars(spark):
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {300: 300, 301: 300}
     assert sorted(map(tuple, rows)) == sorted(want.items())
+
+
+def test_few_entries_can_be_the_smaller_set(spark):
+    """Every pair of sizes and places that may match is met from its smaller
+    set, and late entries of a list are not copied for it."""
+    num, den = 85, 100
+    block = lambda n: int(math.log(n) / math.log(den / num) + 1e-9)
+    entries = [(n, place, block(n)) for n in range(1, 70) for place in range(n - -(-num * n // den) + 1)]
+    rows = spark.createDataFrame(entries, "n long, place long, block long")
+    smaller = {tuple(r) for r in shingle_join._smaller(rows, num, den).collect()}
+    for m, q, _ in entries:
+        for n, p, other in entries:
+            if m <= n and m * den >= n * num and min(n - p, m - q) * (num + den) >= (n + m) * num:
+                assert (m, q, other) in smaller
+    assert len(smaller) < 1.5 * len(entries)
