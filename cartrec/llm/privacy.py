@@ -29,6 +29,7 @@ TERM = "term"
 
 GENERALISE_AT = 0.5  # share of an entity's information that a word gives away
 REMOVE_AT = 0.8
+WORD_CELLS = 1 << 20  # cells of hashed words; more leave fewer words to count
 CHUNK = 1_000  # characters of a text that are copied to reach one of them
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
@@ -144,14 +145,16 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     Every entity is judged with every word of its documents, and so is the
     wider one it belongs to, for which the evidence of several values adds up.
     Entities that occur in the same rows are judged as one, and copies of a text
-    are one piece of evidence.
+    are one piece of evidence.  One text alone never discloses ``GENERALISE_AT``,
+    so only entities of several texts are paired with words.
     """
     private = found.filter(F.size("spans") > 0)
     names = F.flatten(F.transform("spans", lambda s: F.array(F.concat_ws(":", s["kind"], F.lower(s["value"])), _circle(s))))
-    mentions = private.select("row", F.explode(F.array_distinct(names)).alias("entity"))
+    mentions = private.select("row", "text_key", F.explode(F.array_distinct(names)).alias("entity"))
     places = mentions.groupBy("entity").agg(
-        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")
-    )
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y"),
+        F.min("text_key").alias("one_text"), F.max("text_key").alias("other_text"),
+    ).filter("one_text <> other_text")
     places = places.select("entity", "with_entity", F.xxhash64("with_entity", "x", "y").alias("place"))
     placed = stored(mentions.join(places, "entity").select("row", "place", "with_entity").distinct(), "entity-places")
     words = private.select("row", "text_key", F.explode(_words(F.col("text"))).alias("word")).join(placed, "row")
@@ -165,7 +168,11 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     pairs = stored(pairs, "entity-words")
     if not pairs.limit(1).count():
         return words.select("row", "word", F.lit(0.0).alias("disclosure")).limit(0)
-    used = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    # Only words that share a cell with a word of the pairs are moved and counted.
+    cell = F.pmod(F.xxhash64("word"), F.lit(WORD_CELLS)).alias("cell")
+    cells = F.broadcast(pairs.select(cell).distinct())
+    used = docs.select(F.explode(_words(F.col("text"))).alias("word")).select("word", cell).join(cells, "cell", "left_semi")
+    used = used.groupBy("word").agg(F.count("*").alias("with_word"))
     terms = pairs.join(used, "word").select("place", "word", _disclosure(F.col("with_word"), total).alias("disclosure"))
     terms = stored(terms.filter(F.col("disclosure") >= GENERALISE_AT), "revealing-words")
     return words.join(terms, ["place", "word"]).select("row", "word", "disclosure")

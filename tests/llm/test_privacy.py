@@ -7,7 +7,7 @@ import hashlib
 import re
 import time
 
-from cartrec.llm import jobs
+from cartrec.llm import jobs, privacy
 from cartrec.llm.privacy import find_personal_data, redact
 
 PLAIN = {
@@ -93,3 +93,15 @@ def test_many_addresses_in_one_text(spark):
     start = time.monotonic()
     assert {r.doc_id: r.text for r in redact(docs).collect()} == {1: " ".join(["<email>"] * 100_000), 2: "nothing here"}
     assert time.monotonic() - start < 60
+
+
+def test_only_words_that_may_reveal_something_are_counted(spark, monkeypatch):
+    """Made-up addresses of one text are not paired with its words, as one text
+    never discloses enough."""
+    kept = {}
+    monkeypatch.setattr(privacy, "stored", lambda df, label: kept.setdefault(label, df.persist()))
+    rows = [(i, f"the letter {w} Zorblax to zor@mail.example") for i, w in enumerate(["red", "blue", "green"])]
+    rows += [(i, f"words of their own for a{i}@b{i}.example") for i in range(10, 40)] + [(i, f"nothing {i}") for i in range(50, 200)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.terms} == {0, 1, 2}
+    assert kept["entity-places"].count() == 3
