@@ -19,32 +19,21 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartrec.llm.text import in_parts, keyed, mix, record_batch
+from cartrec.llm.text import in_parts, keyed, record_batch
 
 SPACE = "▁"
 PART_CHARACTERS = 500_000  # about as many characters share one lattice
 RANK_OFFSET = 10.0  # pieces are as likely as 1 / (rank + RANK_OFFSET)
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _uniform(keys: np.ndarray) -> np.ndarray:
-    """A random number above 0 and below 1 for each 64-bit key."""
-    return ((mix(keys) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
-
-
-def _spread(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """As many different keys for each key as ``sizes`` says."""
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return mix(np.repeat(keys, sizes) + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
-
-
-def _largest(before: np.ndarray, used: np.ndarray, bound: np.ndarray | float, keys: np.ndarray) -> np.ndarray:
-    """The largest sum, below ``bound``, of what leaves at each edge."""
+def _largest(before: np.ndarray, used: np.ndarray, bound: np.ndarray | float, noise: np.ndarray) -> np.ndarray:
+    """The largest sum, below ``bound``, of what leaves at each edge, from
+    exponential ``noise``."""
     with np.errstate(divide="ignore", over="ignore"):
         size = before + np.log(np.where(used < 1 - 1e-12, 1 - used, 0))
-        return np.where(np.isfinite(size), size - np.log(np.exp(size - bound) - np.log(_uniform(keys))), -np.inf)
+        return np.where(np.isfinite(size), size - np.log(np.exp(size - bound) + noise), -np.inf)
 
 
 class Lattice:
@@ -153,22 +142,24 @@ class Lattice:
         self.upto = so_far - np.repeat(so_far[firsts] - self.chance[firsts], np.diff(self.first))
         self.upto[self.first[1:] - 1] = 1
 
-    def follow(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def follow(self, nodes: np.ndarray, sizes: np.ndarray, rngs: list[np.random.Generator]) -> tuple[np.ndarray, np.ndarray]:
         """A random way from each node to the end of its word: the edges in
-        order, and how many each of ``nodes`` has."""
+        order, and how many each of ``nodes`` has.  ``sizes`` says how many nodes
+        in turn draw from each of ``rngs``."""
+        text = np.repeat(np.arange(len(sizes)), sizes)
         steps, owner, count = [], np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         while len(nodes):
-            keys = keys + _STEP
-            edges, chosen = self.first[nodes], _uniform(keys)
-            short = np.flatnonzero(self.upto[edges] < chosen)
+            draws = np.bincount(text, minlength=len(sizes)).tolist()
+            edges, chosen = self.first[nodes], np.concatenate([rng.random(n) for rng, n in zip(rngs, draws) if n])
+            short = np.flatnonzero(self.upto[edges] <= chosen)
             while len(short):
                 edges[short] += 1
-                short = short[self.upto[edges[short]] < chosen[short]]
+                short = short[self.upto[edges[short]] <= chosen[short]]
             steps.append((owner, edges))
             count[owner] += 1
             nodes = self.target[edges]
             on = nodes >= 0
-            owner, nodes, keys = owner[on], nodes[on], keys[on]
+            owner, nodes, text = owner[on], nodes[on], text[on]
         found, first = np.empty(count.sum(), np.int64), np.cumsum(count) - count
         for n, (owner, edges) in enumerate(steps):
             found[first[owner] + n] = edges
@@ -180,24 +171,28 @@ class Lattice:
         split = [_WORDS(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.read(list({w for words in split for w in words}))
         words = [np.array([self.begin[w] for w in s], np.int64) for s in split]
-        keys = mix(np.array(seeds, np.uint64) + _STEP)
-        bounds = -np.log(-np.log(_uniform(keys)))
+        rngs = [np.random.default_rng(seed) for seed in seeds]
+        bounds = np.full(len(texts), np.nan)
         paths: list[list[tuple]] = [[] for _ in texts]
         taken: list[dict[tuple[int, int], list[int]]] = [{} for _ in texts]
         # Each open text has the beginning of its next segmentation and the nodes from which it goes on.
         going = [(i, np.zeros(0, np.int64), w) for i, w in enumerate(words) if len(w)]
         while going:
-            texts_open = np.array([i for i, _, _ in going])
-            keys[texts_open] = mix(keys[texts_open] + _STEP)
+            chosen = [i for i, _, _ in going]
+            drawing = [rngs[i] for i in chosen]
             sizes = np.array([len(rest) for _, _, rest in going])
-            more, count = self.follow(np.concatenate([rest for _, _, rest in going]), _spread(keys[texts_open], sizes))
+            more, count = self.follow(np.concatenate([rest for _, _, rest in going]), sizes, drawing)
             ends = np.concatenate([[0], np.cumsum(count)])[np.concatenate([[0], np.cumsum(sizes)])].tolist()
             edges = [np.concatenate([begun, more[a:b]]) for (_, begun, _), a, b in zip(going, ends, ends[1:])]
             sizes = np.array([len(e) for e in edges])
             used = self.chance[np.concatenate(edges)]
             own, cuts = np.log(used), np.cumsum(sizes)[:-1]
             logs = np.concatenate([np.cumsum(x) for x in np.split(own, cuts)])
-            regions = _largest(logs - own, used, np.repeat(bounds[texts_open], sizes), _spread(~keys[texts_open], sizes))
+            for i in chosen:
+                if not paths[i]:
+                    bounds[i] = rngs[i].gumbel()
+            noise = np.concatenate([rng.exponential(size=n) for rng, n in zip(drawing, sizes.tolist())])
+            regions = _largest(logs - own, used, np.repeat(bounds[chosen], sizes), noise)
             again = []
             for (i, begun, _), *path in zip(going, edges, np.split(regions, cuts), np.split(used, cuts), np.split(logs, cuts)):
                 path[1][: len(begun)] = -np.inf
@@ -206,7 +201,7 @@ class Lattice:
                 top = int(np.argmax(tops))
                 bounds[i] = tops[top]
                 if len(paths[i]) < k and bounds[i] > -np.inf:
-                    again.append((i, *self._branch(words[i], top, paths[i][top], taken[i], bounds[i], keys[i : i + 1])))
+                    again.append((i, *self._branch(words[i], top, paths[i][top], taken[i], bounds[i], rngs[i])))
             going = again
         found = []
         for own_paths, bound in zip(paths, bounds.tolist()):
@@ -214,7 +209,7 @@ class Lattice:
             found.append([(e, s, 1.0 if bound == -np.inf else float(-np.expm1(-np.exp(min(s - bound, 50.0))))) for e, s in sums] or [(np.zeros(0, np.int64), 0.0, 1.0)])
         return found
 
-    def _branch(self, words: np.ndarray, number: int, path: list, taken: dict, bound: float, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _branch(self, words: np.ndarray, number: int, path: list, taken: dict, bound: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Leave ``path`` where its region is largest, by an edge not taken
         there before: the edges so far, and the nodes from which to go on."""
         edges, region, used, logs = path
@@ -222,12 +217,11 @@ class Lattice:
         gone = taken.setdefault((number, at), [int(edges[at])])
         node = self.start[edges[at]]
         others = np.setdiff1d(np.arange(self.first[node], self.first[node + 1]), gone)
-        so_far = np.cumsum(self.chance[others])
-        edge = int(others[min(np.searchsorted(so_far, _uniform(key ^ _STEP)[0] * so_far[-1], "right"), len(others) - 1)])
+        edge = int(rng.choice(others, p=self.chance[others] / self.chance[others].sum()))
         gone.append(edge)
         used[at] += self.chance[edge]
         before = logs[at : at + 1] - np.log(self.chance[edges[at]])
-        region[at] = _largest(before, used[at : at + 1], bound, ~key ^ _STEP)[0] if len(others) > 1 else -np.inf
+        region[at] = _largest(before, used[at : at + 1], bound, rng.exponential(size=1))[0] if len(others) > 1 else -np.inf
         begun = np.append(edges[:at], edge)
         done, follow = np.count_nonzero(self.target[begun] < 0), self.target[edge]
         return begun, words[done:] if follow < 0 else np.concatenate([[follow], words[done + 1 :]])
