@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartrec.llm import fuse_filter
-from cartrec.llm.text import keyed, record_batch, stored, utf8
+from cartrec.llm.text import in_parts, keyed, record_batch, stored, utf8
 
 FILTER_KEYS = 100_000
 SEEN_BYTES = 32 << 20
@@ -30,7 +30,7 @@ def _digests(docs: DataFrame) -> DataFrame:
     arrow = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("in_batch", pa.bool_()), ("digest", pa.binary())])
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, "text"):
             hashes = [hashlib.sha256(t.lower()).digest() for t in utf8(batch["text"])]
             yield record_batch(arrow, [*batch.columns[1:], hashes])
 
@@ -48,7 +48,7 @@ def _folded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     arrow = pa.schema([("digest", pa.binary()), ("folded", pa.binary())])
     seen: dict[bytes, bytes] = {}
     size = 0
-    for batch in batches:
+    for batch in in_parts(batches, "text"):
         rows = []
         for text in utf8(batch["text"]):
             folded = text.lower()

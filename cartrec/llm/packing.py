@@ -13,7 +13,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartrec.llm.text import record_batch, stored
+from cartrec.llm.text import in_parts, record_batch, stored
 
 # How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -50,7 +50,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         symbols = _byte_symbols()
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
         ranks = {bytes(symbols[c] for c in t): i for t, i in vocabulary.items() if all(c in symbols for c in t)}
@@ -59,6 +59,11 @@ class Encoder:
         self.unusual = re.compile(UNUSUAL).search
         self.long_run = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}").search
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The full tokenizer, loaded when the first unusual text needs it."""
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def encode(self, text: str) -> np.ndarray:
         if self.unusual(text) or (len(text) > LONG_RUN and self.long_run(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -88,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
-        for batch in batches:
+        for batch in in_parts(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py() or "").tobytes() + end
