@@ -119,7 +119,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def only_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id and ``text_key`` are in ``chosen``,
-    once each, with the columns of ``docs``."""
-    left, right = keyed(docs).alias("d"), chosen.select("doc_id", "text_key").distinct().alias("c")
-    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key"))
-    return left.join(right, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    once each, with the columns of ``docs``.  Texts are dealt out by these keys
+    once, both to find the rows and to leave out repeated ones."""
+    same = {"no_id": F.isnull("doc_id"), "id_key": F.coalesce("doc_id", F.lit(0))}
+    keys = [*same, "text_key"]
+    found = keyed(docs).withColumns(same).join(chosen.withColumns(same).select(keys), keys, "left_semi")
+    return found.dropDuplicates(keys).select(docs.columns)

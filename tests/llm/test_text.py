@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from cartrec.llm.exact_duplicates import _folded_texts
-from cartrec.llm.text import in_parts
+from cartrec.llm.text import in_parts, keyed, only_rows
 
 
 def test_parts_keep_all_rows_in_order():
@@ -23,3 +23,21 @@ def test_large_batches_are_answered_in_small_parts():
     batch = pa.record_batch({"text": [f"{i} " + "long " * 2_000 for i in range(1_000)]})
     sizes = [b.nbytes for b in _folded_texts(iter([batch]))]
     assert len(sizes) > 5 and max(sizes) < 2 << 20
+
+
+def test_chosen_rows_are_dealt_out_once(spark):
+    """Texts move once to find the chosen rows, and repeated rows and missing
+    ids are told apart where they then are."""
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "a"), (0, "a"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    chosen = keyed(docs.filter("doc_id is null or text is null or text = 'b'"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = only_rows(docs, chosen)
+        assert found.columns == docs.columns
+        assert sorted(map(repr, map(tuple, found.collect()))) == ["(1, 'b')", "(2, None)", "(None, 'a')"]
+        plan = only_rows(docs, chosen)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2
