@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartrec.llm.components import components
 from cartrec.llm.text import in_parts, keyed, mix, record_batch, shingles, stored, utf8
+from cartrec.session import join_dimension
 
 FREQUENCY_CELLS = 1 << 20  # counters of shingle frequencies; more prune better
 FLIP_BITS = 1024  # in the smallest bitmaps
@@ -45,22 +46,27 @@ def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                sums[chunk] = sums.get(chunk, np.int64(0)) + _counts(counts.as_py())
         yield from _chunks(sums.items())
 
     schema = "chunk int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()
     counts = np.zeros((FREQUENCY_CELLS // _CHUNK, _CHUNK), np.int64)
     for row in rows:
-        counts[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
+        counts[row["chunk"]] = _counts(row["counts"])
     usual = 4 * (counts.mean() + 1)
     return np.log2(np.maximum(counts.ravel() / usual, 1)).astype(np.uint8)
 
 
 def _chunks(items) -> Iterator[pa.RecordBatch]:
+    """Each chunk of counters in as few bytes as its largest one needs."""
     arrow = pa.schema([("chunk", pa.int32()), ("counts", pa.binary())])
     for chunk, counts in items:
-        yield record_batch(arrow, [[chunk], [counts.tobytes()]])
+        yield record_batch(arrow, [[chunk], [counts.astype(np.min_scalar_type(counts.max())).tobytes()]])
+
+
+def _counts(chunk: bytes) -> np.ndarray:
+    return np.frombuffer(chunk, f"u{len(chunk) // _CHUNK}").astype(np.int64)
 
 
 def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
@@ -90,6 +96,15 @@ def _fingerprints(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(fingerprint, schema)
 
 
+def _numbered(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The ``rows`` whose number ``row`` is in ``numbers`` (row).  These are
+    passed on as one bit for each row, in words of 64, so that the wide rows can
+    stay where they are."""
+    word, bit = F.expr("shiftright(row, 6)").alias("word"), F.expr("shiftleft(1L, cast(row & 63 as int))")
+    words = numbers.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return join_dimension(rows.select("*", word), words, ["word"]).filter(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def _index(sets: DataFrame, num: int, den: int) -> DataFrame:
     """The lists of tokens that several sets share.  Each entry has the set
     before it, the first set of the list, and some drawn from its block of sizes.
@@ -242,7 +257,7 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     rows = stored(_fingerprints(docs, size, num, den).withColumn("row", F.monotonically_increasing_id()), "set-fingerprints")
     named = rows.filter("n > 0").groupBy("set_key").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("n").alias("n"))
     named = stored(named, "distinct-sets")
-    distinct = rows.join(named.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id")
+    distinct = _numbered(rows, named.select(F.col("set_id").alias("row"))).withColumnRenamed("row", "set_id")
     index = stored(_index(distinct, num, den), "shared-shingles")
 
     def near(index: DataFrame, other: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cartrec.llm import shingle_join
@@ -115,3 +116,27 @@ def test_few_entries_can_be_the_smaller_set(spark):
             if m <= n and m * den >= n * num and min(n - p, m - q) * (num + den) >= (n + m) * num:
                 assert (m, q, other) in smaller
     assert len(smaller) < 1.5 * len(entries)
+
+
+def test_rows_are_found_by_number_without_moving_them(spark):
+    """Wide rows stay where they are, also where numbers leave gaps."""
+    numbers = [0, 1, 63, 64, 65, 127, (5 << 33) + 62, (5 << 33) + 63, 1 << 40]
+    rows = spark.createDataFrame([(i, f"text {i}") for i in numbers], "row long, text string")
+    chosen = spark.createDataFrame([(i,) for i in (*numbers[::2], 2, 66)], "row long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shingle_join._numbered(rows, chosen)
+        assert sorted(map(tuple, found.collect())) == [(i, f"text {i}") for i in numbers[::2]]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_counters_take_few_bytes():
+    for most in (3, 255, 256, 70_000, 1 << 33):
+        counts = np.arange(shingle_join._CHUNK, dtype=np.int64) % 3
+        counts[5] = most
+        (batch,) = shingle_join._chunks([(0, counts)])
+        assert (shingle_join._counts(batch["counts"][0].as_py()) == counts).all()
+        assert len(batch["counts"][0].as_py()) == len(counts) * np.min_scalar_type(most).itemsize
