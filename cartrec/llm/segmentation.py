@@ -41,8 +41,8 @@ class Lattice:
 
     A node is a character of a word, numbered by its distance from the word's
     end; its edges are the pieces that begin there, the shortest first.
-    ``upto`` is the share of the node's segmentations that use this edge or one
-    before it, so a random number leads to an edge.
+    ``below`` is the share of the node's segmentations that use an edge before
+    this one, so a random number leads to an edge.
     """
 
     def __init__(self, model: bytes):
@@ -100,20 +100,22 @@ class Lattice:
         self.begin = dict(zip(words, node[np.cumsum(lengths) - lengths].tolist()))
 
         letter = self.letter[codes]
+        after = np.where(left > 1, node[1:], -1)
         at, beginning, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int32), 0, []
         alone = np.ones(len(codes), bool)
         while len(at):
             place = self.base[beginning] + letter[at + length]
-            known = self.before[place] == beginning
+            known = np.flatnonzero(self.before[place] == beginning)
             at, beginning, length = at[known], self.next[place[known]], length + 1
             piece = self.whole[beginning]
-            start, own = at[piece >= 0], self.own[beginning[piece >= 0]]
-            found.append((node[start], np.where(left[start] > length, node[start + length], -1), piece[piece >= 0], own))
+            whole = np.flatnonzero(piece >= 0)
+            start = at[whole]
+            found.append((node[start], after[start + length - 1], piece[whole], self.own[beginning[whole]]))
             if length == 1:
                 alone[start] = False
                 start = np.flatnonzero(alone)
-                found.append((node[start], np.where(left[start] > 1, node[start + 1], -1), len(self.processor) + codes[start], np.full(len(start), self.rare)))
-            more = left[at] > length
+                found.append((node[start], after[start], len(self.processor) + codes[start], np.full(len(start), self.rare)))
+            more = np.flatnonzero(left[at] > length)
             at, beginning = at[more], beginning[more]
         if not found:
             return
@@ -139,8 +141,9 @@ class Lattice:
             totals[a:b] = best + np.log(whole)
             self.chance[edges] = weight / np.repeat(whole, counts)
         so_far, firsts = np.cumsum(self.chance), self.first[:-1]
-        self.upto = so_far - np.repeat(so_far[firsts] - self.chance[firsts], np.diff(self.first))
-        self.upto[self.first[1:] - 1] = 1
+        self.below = np.zeros(len(so_far))
+        self.below[1:] = (so_far - np.repeat(so_far[firsts] - self.chance[firsts], np.diff(self.first)))[:-1]
+        self.below[firsts] = 0
 
     def follow(self, nodes: np.ndarray, sizes: np.ndarray, rngs: list[np.random.Generator]) -> tuple[np.ndarray, np.ndarray]:
         """A random way from each node to the end of its word: the edges in
@@ -150,11 +153,12 @@ class Lattice:
         steps, owner, count = [], np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         while len(nodes):
             draws = np.bincount(text, minlength=len(sizes)).tolist()
-            edges, chosen = self.first[nodes], np.concatenate([rng.random(n) for rng, n in zip(rngs, draws) if n])
-            short = np.flatnonzero(self.upto[edges] <= chosen)
-            while len(short):
-                edges[short] += 1
-                short = short[self.upto[edges[short]] <= chosen[short]]
+            # Most go on by the longest piece, so the search begins there.
+            edges, chosen = self.first[nodes + 1] - 1, np.concatenate([rng.random(n) for rng, n in zip(rngs, draws) if n])
+            long = np.flatnonzero(self.below[edges] > chosen)
+            while len(long):
+                edges[long] -= 1
+                long = long[self.below[edges[long]] > chosen[long]]
             steps.append((owner, edges))
             count[owner] += 1
             nodes = self.target[edges]
@@ -169,7 +173,7 @@ class Lattice:
         """For each text up to ``k`` distinct segmentations as (edges,
         log-probability, inclusion score), the largest perturbed ones first."""
         split = [_WORDS(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.read(list({w for words in split for w in words}))
+        self.read(list(dict.fromkeys(w for words in split for w in words)))
         words = [np.array([self.begin[w] for w in s], np.int64) for s in split]
         rngs = [np.random.default_rng(seed) for seed in seeds]
         bounds = np.full(len(texts), np.nan)
@@ -216,7 +220,7 @@ class Lattice:
         at = int(region.argmax())
         gone = taken.setdefault((number, at), [int(edges[at])])
         node = self.start[edges[at]]
-        others = np.setdiff1d(np.arange(self.first[node], self.first[node + 1]), gone)
+        others = np.array([e for e in range(self.first[node], self.first[node + 1]) if e not in gone])
         edge = int(rng.choice(others, p=self.chance[others] / self.chance[others].sum()))
         gone.append(edge)
         used[at] += self.chance[edge]
@@ -282,6 +286,11 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
     return rows.mapInArrow(sample, "doc_id long, sample int, ids array<int>, log_prob double, inclusion double")
 
 
+def texts_of(ids: pa.Array, processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
+    """The text of each list of piece ids; NULL gives NULL."""
+    return pa.array([processor.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids], pa.string())
+
+
 def decode(rows: DataFrame, model_path: str, keep_ids: bool = False) -> DataFrame:
     """``rows`` with the ``text`` that their ``ids`` stand for, in place of
     the ids or, with ``keep_ids``, beside them; NULL ids give NULL."""
@@ -292,7 +301,6 @@ def decode(rows: DataFrame, model_path: str, keep_ids: bool = False) -> DataFram
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = _lattice(model.value).processor
         for batch in in_parts(batches, "ids", PART_CHARACTERS):
-            texts = [None if ids is None else processor.decode(ids) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in columns], pa.array(texts, pa.string())], names=[*columns, "text"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in columns], texts_of(batch["ids"], processor)], names=[*columns, "text"])
 
     return rows.select(*columns, *["ids"] * (not keep_ids)).mapInArrow(decoded, rows.select(*columns).withColumn("text", F.lit("").cast("string")).schema)

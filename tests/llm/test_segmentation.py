@@ -8,10 +8,11 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartrec.llm import jobs
-from cartrec.llm.segmentation import Lattice, decode, sample_segmentations
+from cartrec.llm.segmentation import Lattice, decode, sample_segmentations, texts_of
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -76,3 +77,19 @@ def test_texts_share_one_lattice(lattice):
     for i in (0, 77, len(texts) - 3, len(texts) - 2, len(texts) - 1):
         assert [(lattice.ids(e).tolist(), log, inclusion) for e, log, inclusion in lattice.samples(texts[i], 2, i)] == together[i]
         assert all(lattice.processor.decode(ids) == texts[i] for ids, _, _ in together[i])
+
+
+def test_reading_ids_costs_less_than_decoding_them(lattice):
+    """Lists of ids reach the decoder without an object for each id in between."""
+    ids = lattice.processor.encode("some words and others " * 100)
+    lists = [ids, None, [], *[ids] * 1500]
+    column = pa.array(lists, pa.list_(pa.int32()))
+
+    def seconds(work):
+        start = time.process_time()
+        found = work()
+        return time.process_time() - start, found
+
+    alone, texts = seconds(lambda: [None if i is None else lattice.processor.decode(i) for i in lists])
+    whole, found = seconds(lambda: texts_of(column, lattice.processor))
+    assert found.to_pylist() == texts and whole < 3 * alone
