@@ -140,6 +140,24 @@ def _smaller(entries: DataFrame, num: int, den: int) -> DataFrame:
     return early.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
 
 
+def _open_pairs(entries: DataFrame, num: int, den: int) -> DataFrame:
+    """The pairs (a, b) of sets in one list and of two groups that neither
+    sizes and positions nor the smallest bitmaps rule out.
+
+    A set can only match larger ones of its own block of sizes and the next, by
+    a shingle early in its own order.  Each word of a bitmap is a column of its
+    own: compiled for arrays, this condition takes gigabytes beside the heap.
+    """
+    words = FLIP_BITS // 64
+    entries = entries.select("*", *[F.get("code", F.lit(i)).alias(f"code{i}") for i in range(words)]).drop("code")
+    apart = sum((F.bit_count(F.col(f"l.code{i}").bitwiseXOR(F.col(f"r.code{i}"))) for i in range(words)), F.lit(0))
+    return _smaller(entries, num, den).alias("l").join(entries.alias("r"), ["token", "block"]).filter(
+        (F.struct("l.n", "l.set_id") < F.struct("r.n", "r.set_id")) & (F.col("l.component") != F.col("r.component"))
+        & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
+        & (apart * (num + den) <= (F.col("l.n") + F.col("r.n")) * (den - num))
+    ).select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
+
+
 def _plausible(pairs: DataFrame, rows: DataFrame, num: int, den: int) -> DataFrame:
     """The pairs (a, b) whose bitmaps do not rule out the threshold: two sets
     differ in at least as many members as their bitmaps differ in bits."""
@@ -270,21 +288,13 @@ def similar_documents(docs: DataFrame, size: int = 5, num: int = 80, den: int =
     links, members = _linked(tried, rows, docs, size, num, den)
     groups = stored(components(links), "similar-groups")
 
-    # What is still open: pairs in one list and of two groups.  A set can only
-    # match larger ones of its own block of sizes and the next, by a shingle
-    # early in its own order, and the small bitmaps rule most pairs out within
-    # the join.
+    # What is still open: pairs in one list and of two groups.
     entries = index.select("token", "block", "set_id", "n", "place").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     entries = entries.withColumn("component", F.coalesce("component", "set_id"))
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     codes = distinct.select("set_id", "code")
     entries = stored(entries.join(mixed.select("token"), "token", "left_semi").join(codes, "set_id"), "open-lists")
-    apart = sum((F.bit_count(F.get("l.code", F.lit(i)).bitwiseXOR(F.get("r.code", F.lit(i)))) for i in range(FLIP_BITS // 64)), F.lit(0))
-    open_pairs = _smaller(entries, num, den).alias("l").join(entries.alias("r"), ["token", "block"]).filter(
-        (F.struct("l.n", "l.set_id") < F.struct("r.n", "r.set_id")) & (F.col("l.component") != F.col("r.component"))
-        & _possible(F.col("l.n"), F.col("l.place"), F.col("r.n"), F.col("r.place"), num, den)
-        & (apart * (num + den) <= (F.col("l.n") + F.col("r.n")) * (den - num))
-    ).select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    open_pairs = _open_pairs(entries, num, den).join(tried, ["a", "b"], "left_anti")
     more, members = _linked(open_pairs, rows, docs, size, num, den, members)
     if more.limit(1).count():
         # One link says as much as all those between the same two groups.

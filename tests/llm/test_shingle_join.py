@@ -8,10 +8,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartrec.llm import shingle_join
 from cartrec.llm.components import components
 from cartrec.llm.shingle_join import similar_documents
+from cartrec.llm.text import stored
 
 
 def plain(rows, size, num, den):
@@ -140,3 +142,26 @@ def test_counters_take_few_bytes():
         (batch,) = shingle_join._chunks([(0, counts)])
         assert (shingle_join._counts(batch["counts"][0].as_py()) == counts).all()
         assert len(batch["counts"][0].as_py()) == len(counts) * np.min_scalar_type(most).itemsize
+
+
+def test_bitmap_comparison_compiles_to_little_code(spark, capsys):
+    """Compiling a long condition takes gigabytes beside the heap.  Each set has
+    the bitmap of one other set in its list; the bitmaps are made up."""
+    half = 500
+    own = F.col("id") % half
+    code = F.array(*[F.xxhash64(own, F.lit(i)) for i in range(shingle_join.FLIP_BITS // 64)])
+    entries = spark.range(2 * half).select(
+        (F.col("id") % 10).alias("token"), F.lit(40).cast("long").alias("block"), F.col("id").alias("set_id"),
+        (own % 20 + 300).alias("n"), (own % 7).cast("int").alias("place"), F.col("id").alias("component"), code.alias("code"),
+    )
+    entries = stored(entries, "test-entries")
+    pairs = shingle_join._open_pairs(entries.hint("merge"), 80, 100)
+    assert sorted(map(tuple, pairs.collect())) == [(i, i + half) for i in range(half)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is not known before the run
+    try:
+        shingle_join._open_pairs(entries.hint("merge"), 80, 100).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 5000
